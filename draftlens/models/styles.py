@@ -1,0 +1,89 @@
+"""What team compositions reveal without any outcome: styles of teams, and heroes that fill the same role."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from draftlens.operators.records import ally_pair_records
+from draftlens.scaling.workspace import materialize, task_count
+
+MAX_ITERATIONS = 40
+CENTRE_TOLERANCE = 0.005
+RESTARTS = 10
+
+# Only teammates with at least this share of all picks describe a role, so there are at most 5,000 of them.
+CONTEXT_SHARE = 1 / 5_000
+
+
+def team_archetypes(teams: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:
+    """Add to ``teams`` the ``archetype``, from 0, that k-means gives their 0/1 vectors of heroes."""
+    teams = materialize(teams.drop("opponents"))
+    # Distinct line-ups in a fixed order give distinct starting centres that depend on nothing else.
+    lineups = teams.groupBy("heroes").count().repartition(task_count(teams.sparkSession), "heroes")
+    lineups = materialize(lineups.sortWithinPartitions("heroes"))
+    groups = min(groups, lineups.count())
+    if groups < 2:
+        return teams.withColumn("archetype", F.lit(0).cast("long"))
+
+    coder = CountVectorizer(inputCol="heroes", outputCol="features").fit(lineups)
+    model = _fit_all_groups(coder.transform(lineups), groups, seed)
+    labelled = model.transform(coder.transform(teams))
+    return labelled.select(*teams.columns, F.col("prediction").cast("long").alias("archetype"))
+
+
+def _fit_all_groups(lineups: DataFrame, groups: int, seed: int) -> KMeansModel:
+    """Fit k-means, starting afresh in the rare case that a group ends up empty."""
+    means = KMeans(k=groups, weightCol="count", initMode="random", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE)
+    for attempt in range(RESTARTS):
+        model = means.setSeed(seed + attempt).fit(lineups)
+        if min(model.summary.clusterSizes) > 0:
+            break
+    return model
+
+
+def substitute_heroes(teams: DataFrame, top: int = 5) -> DataFrame:
+    """``(hero, pos, substitute, similarity)``: for every hero, the commonly played ones most like it in role.
+
+    Heroes of one role join the same teammates and avoid each other. Each hero is described by how its
+    teammates deviate from those of the average hero, in the chi-square metric of correspondence
+    analysis, and ``similarity`` is the cosine of two such deviations.
+    """
+    pairs = materialize(ally_pair_records(teams).select("hero", "ally", "games"))
+    all_games = pairs.agg(F.sum("games")).scalar()
+    hero_share, ally_share = (F.sum("games").over(Window.partitionBy(role)) / all_games for role in ("hero", "ally"))
+    weight = F.col("games") / all_games / F.col("hero_share") / F.sqrt("ally_share")
+    profiles = (
+        pairs.withColumns({"hero_share": hero_share, "ally_share": ally_share})
+        .where(F.col("ally_share") >= CONTEXT_SHARE)
+        .select("hero", "hero_share", "ally", "ally_share", weight.alias("weight"))
+    )
+    # Deviations are dense, but their products follow from the sparse profiles and these sums.
+    own = Window.partitionBy("hero")
+    sums = {
+        "along_average": F.sum(F.col("weight") * F.sqrt("ally_share")).over(own),
+        "squared": F.sum(F.col("weight") * F.col("weight")).over(own),
+    }
+    profiles = materialize(profiles.withColumns(sums))
+    average = profiles.select("ally", "ally_share").distinct().agg(F.sum("ally_share")).first()[0]
+    length = F.sqrt(F.greatest(F.col("squared") - 2 * F.col("along_average") + average, F.lit(0.0)))
+    columns = ["ally", "hero", "weight", "along_average", length.alias("length")]
+    offered = profiles.where(F.col("hero_share") >= CONTEXT_SHARE).select(*columns)
+    offered = offered.toDF("ally", "substitute", "its_weight", "its_along_average", "its_length")
+
+    product = F.col("shared") - F.col("along_average") - F.col("its_along_average") + average
+    similarity = F.round(F.coalesce(F.try_divide(product, F.col("length") * F.col("its_length")), F.lit(0.0)), 6)
+    pos = F.row_number().over(own.orderBy(F.desc("similarity"), "substitute"))
+    return (
+        profiles.select(*columns)
+        .repartition(task_count(teams.sparkSession), "hero")
+        .join(offered, "ally")
+        .where(F.col("hero") != F.col("substitute"))
+        .groupBy("hero", "along_average", "length", "substitute", "its_along_average", "its_length")
+        .agg(F.sum(F.col("weight") * F.col("its_weight")).alias("shared"))
+        .withColumn("similarity", similarity)
+        .select("hero", pos.cast("long").alias("pos"), "substitute", "similarity")
+        .where(F.col("pos") <= top)
+    )

@@ -1,0 +1,21 @@
+"""Start a micro-batch job that resumes where it stopped."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+
+def start(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Call ``handle`` with each batch and a label that only a replay of that batch will have again."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{batch_id}")
+
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
