@@ -50,12 +50,18 @@ def marked_rows(html: Column, attribute: str, cell: int) -> Column:
     """
     next_cell = rf"{_content_before(f'<td{_NAME_END}|{_ROW_END}')}<td{_ATTRIBUTES}>"
     wanted_cell = rf"(?:(?:{next_cell}){{{cell + 1}}}({_content_before(_CELL_END)}))?+"
-    row = F.lit(_next_element("tr", attribute) + wanted_cell)
-    return F.zip_with(
-        F.regexp_extract_all(html, row, 1),
-        F.regexp_extract_all(html, row, 2),
-        lambda mark, content: F.struct(decode_entities(mark).alias("mark"), text_of(content).alias("text")),
-    )
+    # One pass rewrites the page as mark, cell, mark, cell and so on, parted by a character that HTML forbids.
+    page = F.replace(html, F.lit("\0"), F.lit(_REPLACEMENT_CHARACTER))
+    rewritten = F.regexp_replace(page, _next_element("tr", attribute) + wanted_cell, "$1\0$2\0")
+
+    def paired(pieces: Column) -> Column:
+        def row(_: Column, index: Column) -> Column:
+            mark, content = pieces[2 * index], pieces[2 * index + 1]
+            return F.struct(decode_entities(mark).alias("mark"), text_of(content).alias("text"))
+
+        return F.transform(F.slice(pieces, 1, F.shiftright(F.size(pieces), 1)), row)
+
+    return let(F.split(rewritten, "\0"), paired)
 
 
 def text_of(fragment: Column) -> Column:

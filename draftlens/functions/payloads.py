@@ -1,8 +1,8 @@
-"""Strict reading of the match service's JSON payloads.
+"""Strict reading of the match service's JSON payloads. The parser skips all but three fields.
 
-A typed ``from_json`` would turn the number 5 into the hero "5", and would lose a whole player list
-to one malformed player. The three wanted fields are therefore read as variants, which keep their
-JSON type. Every other field is skipped by the parser.
+A typed ``from_json`` is fast, but it turns the number 5 into the hero "5" and loses a whole player
+list to one malformed player. The few payloads that show any sign of either are read again as
+variants, which keep their JSON types.
 """
 
 from __future__ import annotations
@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.columns import let
 
-_ENVELOPE = """
-    match STRUCT<start_time: VARIANT, radiant_win: VARIANT, players: VARIANT>,
-    complete BOOLEAN,
-    malformed STRING
-"""
+_TYPED = "start_time: BIGINT, radiant_win: BOOLEAN, players: ARRAY<STRUCT<hero_name: STRING>>"
+_VARIANTS = "start_time: VARIANT, radiant_win: VARIANT, players: VARIANT"
+_LIKE_OTHER_JSON = r"^(?:[-0-9\[{]|true$|false$)"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,22 +29,33 @@ def read_payload(payload: Column) -> Column:
     payload is one complete JSON object. ``heroes`` holds the players' lower-cased names in order,
     with a null for a player who has none.
     """
+
+    def from_typed(match: Column) -> Column:
+        names = match["players"]["hero_name"]
+        doubtful = match.isNull() | F.exists(names, lambda name: name.rlike(_LIKE_OTHER_JSON))
+        typed = _fields(match["start_time"], match["radiant_win"], F.transform(names, F.lower))
+        return F.when(doubtful, let(_parse(payload, _VARIANTS), _from_variants)).otherwise(typed)
+
+    return let(_parse(payload, _TYPED), from_typed)
+
+
+def _parse(payload: Column, fields: str) -> Column:
+    """The payload as a struct of ``fields``, or null if anything in it does not fit."""
     # The parser stops after the first value it meets. Inside an envelope, trailing text is an error.
     enveloped = F.concat(F.lit('{"match":'), payload, F.lit(',"complete":true}'))
-    match = let(
-        F.from_json(enveloped, _ENVELOPE, _STRICT_JSON),
+    return let(
+        F.from_json(enveloped, f"match STRUCT<{fields}>, complete BOOLEAN, malformed STRING", _STRICT_JSON),
         lambda envelope: F.when(envelope["complete"] & envelope["malformed"].isNull(), envelope["match"]),
     )
-    return let(match, _typed_fields)
 
 
-def _typed_fields(match: Column) -> Column:
-    players = F.try_variant_get(match["players"], "$", "ARRAY<VARIANT>")
-    return F.struct(
-        _if_type(match["start_time"], "BIGINT").alias("start_time"),
-        _if_type(match["radiant_win"], "BOOLEAN").alias("radiant_win"),
-        F.transform(players, _hero_name).alias("heroes"),
-    )
+def _from_variants(match: Column) -> Column:
+    heroes = F.transform(F.try_variant_get(match["players"], "$", "ARRAY<VARIANT>"), _hero_name)
+    return _fields(_if_type(match["start_time"], "BIGINT"), _if_type(match["radiant_win"], "BOOLEAN"), heroes)
+
+
+def _fields(start_time: Column, radiant_win: Column, heroes: Column) -> Column:
+    return F.struct(start_time.alias("start_time"), radiant_win.alias("radiant_win"), heroes.alias("heroes"))
 
 
 def _hero_name(player: Column) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import hero_set
 from draftlens.functions.points import to_units
-from draftlens.operators.scoring import ALWAYS, best_first, cue, cues, sum_terms
+from draftlens.operators.rankings import collect_ranking
+from draftlens.operators.scoring import ALWAYS, ScoreSheet, cue, cues
 from draftlens.operators.sessions import ENEMY, LINE
-from draftlens.scaling.joins import answer_each_once, as_lookup
 from draftlens.scaling.workspace import materialize
 
 # What follows an enemy is smoothed towards overall popularity with the weight of this many lines.
@@ -25,14 +25,13 @@ def predict_next_enemies(lines: DataFrame, known: DataFrame, held_out: Column, g
     earlier = hero_set(F.slice("enemies", 1, F.size("enemies") - 1))
     picks = lines.where(F.isnotnull("hero")).select(*LINE, held_out.alias("held_out"), "hero", earlier.alias("earlier"))
     picks = materialize(picks)
-    terms = as_lookup(_log_likelihoods(picks.where(~F.col("held_out")), known))
-
-    def guess(questions: DataFrame) -> DataFrame:
-        asked = F.concat(F.lit([ALWAYS]), cues(ENEMY, "earlier"))
-        return best_first(sum_terms(questions, asked, F.col("earlier"), terms), guesses)
-
-    names = F.coalesce("ranking.name", F.array())
-    return answer_each_once(picks.where(F.size("earlier") > 0), ["earlier"], guess).select(
+    sheet = ScoreSheet(materialize(_log_likelihoods(picks.where(~F.col("held_out")), known)))
+    asked = F.concat(F.lit([ALWAYS]), cues(ENEMY, "earlier"))
+    ranked = sheet.rank(
+        picks.where(F.size("earlier") > 0), picks.columns, asked, F.col("earlier"), guesses, keep_unanswered=True
+    )
+    names = F.array_compact("ranking.name")
+    return collect_ranking(ranked, picks.columns, [F.col("pos"), F.col("name")]).select(
         *LINE,
         "held_out",
         F.col("hero").alias("actual"),

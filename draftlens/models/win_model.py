@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,9 @@ from draftlens.functions.heroes import TEAM_SIZE
 from draftlens.functions.points import to_points, to_units
 from draftlens.models.ratings import fit_ratings
 from draftlens.operators.picks import pick_sets
-from draftlens.operators.scoring import ALWAYS, cue, cues, ranking_rows, sum_terms
-from draftlens.operators.sessions import ALLY, ENEMY, LISTS
-from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, broadcast_if_small
+from draftlens.operators.scoring import ALWAYS, ScoreSheet, add_up, cue, cues
+from draftlens.operators.sessions import ALLY, ENEMY
+from draftlens.scaling.joins import broadcast_if_small
 from draftlens.scaling.workspace import materialize
 
 SIDE, HERO = "side", "hero"
@@ -88,51 +89,48 @@ class WinModel:
         ``p_win`` is the chance of the allies and that hero against the enemies, on an unknown side and
         with average heroes in the open places. ``p_gain`` is how much the hero adds to that chance.
         """
-        terms = as_lookup(self._advice_terms())
-        name = F.col("name")
-        is_ally, is_enemy = F.array_contains("allies", name), F.array_contains("enemies", name)
-        # Every pair is met from both its heroes, so the draft's own log odds are summed twice over.
-        twice_own = 2 * F.col("own")
-        twice_drafted = F.when(is_ally, twice_own + F.col("as_ally")).otherwise(0) - F.when(
-            is_enemy, twice_own + F.col("as_enemy")
-        ).otherwise(0)
-        candidate = F.when(~is_ally & ~is_enemy, F.struct((-F.col("own") - F.col("as_ally")).alias("minus_gain"), name))
-
-        def rank(questions: DataFrame) -> DataFrame:
-            asked = F.concat(F.lit([ALWAYS]), cues(ENEMY, "enemies"), cues(ALLY, "allies"))
-            return (
-                sum_terms(questions, asked, F.array().cast("ARRAY<STRING>"), terms)
-                .join(questions, QUESTION)
-                .groupBy(QUESTION)
-                .agg(
-                    (F.sum(twice_drafted) / 2).alias("drafted"),
-                    F.slice(F.sort_array(F.collect_list(candidate)), 1, top).alias("ranking"),
-                )
-            )
-
-        unfinished = pick_sets(drafts).where(F.size("allies") < TEAM_SIZE)
-        advice = ranking_rows(answer_each_once(unfinished, list(LISTS), rank), ["draft_id", "drafted"])
-        before, after = _probability(F.col("drafted")), _probability(F.col("drafted") - F.col("minus_gain"))
-        return advice.select("draft_id", "pos", name.alias("hero"), after.alias("p_win"), (after - before).alias("p_gain"))
+        sheet = ScoreSheet(self._advice_terms())
+        gathered = sheet.gather(
+            pick_sets(drafts).where(F.size("allies") < TEAM_SIZE),
+            ["draft_id"],
+            alone=F.lit([ALWAYS]),
+            ours=F.concat(cues(ALLY, "allies"), cues(ENEMY, "enemies")),
+            theirs=F.concat(cues(ALLY, "enemies"), cues(ENEMY, "allies")),
+            ally=F.col("allies"),
+            enemy=F.col("enemies"),
+        )
+        alone = F.get("alone_vectors", 0)
+        worth = gathered.withColumns({team: add_up(F.col(f"{team}_vectors"), alone) for team in ("ours", "theirs")})
 
-    def _advice_terms(self) -> DataFrame:
-        """What a hero brings by itself, and what a drafted hero adds to it on the allies' or enemies' team."""
-        kind, units = F.col("kind"), F.col("units")
-        effects = self.effects.withColumn("units", to_units(F.col("log_odds")))
-        own = effects.where(kind == HERO).select(F.lit(ALWAYS), "hero", units, F.lit(0), F.lit(0))
-        mirrored = F.when(kind == ALLY, units).otherwise(-units)
-        directed = effects.where(kind.isin(ALLY, ENEMY)).select(
-            kind, F.stack(F.lit(2), "hero", "other", units, "other", "hero", mirrored).alias("hero", "other", "units")
+        def twice_team(numbers: str, team: str) -> Column:
+            """A pair's effect is in the worth of both its heroes, so a hero's own is added a second time too."""
+            return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, at: total + F.col(team)[at] + alone[at])
+
+        drafted = (twice_team("ally_numbers", "ours") - twice_team("enemy_numbers", "theirs")) / 2
+        ranking = F.sort_array(sheet.standings(F.col("ours"), F.concat("ally_numbers", "enemy_numbers")))
+        advice = worth.select(
+            "draft_id", drafted.alias("drafted"), F.posexplode(F.slice(ranking, 1, top)).alias("index", "standing")
         )
-        role = F.col("role")
-        paired = directed.withColumn("role", F.explode(F.lit([ALLY, ENEMY]))).select(
-            F.when(role == ALLY, cue(ALLY, F.col("other"))).otherwise(cue(ENEMY, F.col("other"))),
+        before = _probability(F.col("drafted"))
+        after = _probability(F.col("drafted") + sheet.score(F.col("standing")))
+        return sheet.with_name(advice, sheet.number(F.col("standing")), "hero").select(
+            "draft_id",
+            (F.col("index") + 1).cast("long").alias("pos"),
             "hero",
-            F.lit(0),
-            F.when(role == kind, units).otherwise(0),
-            F.when(role != kind, units).otherwise(0),
+            after.alias("p_win"),
+            (after - before).alias("p_gain"),
         )
-        return own.union(paired).toDF("cue", "name", "own", "as_ally", "as_enemy")
+
+    def _advice_terms(self) -> DataFrame:
+        """What a hero is worth by itself, and what each ally or enemy adds to that."""
+        kind, units = F.col("kind"), to_units(F.col("log_odds"))
+        own = self.effects.where(kind == HERO).select(F.lit(ALWAYS), "hero", units)
+        terms = [own.toDF("cue", "name", "score")]
+        for role, mirrored in ((ALLY, units), (ENEMY, -units)):
+            pairs = self.effects.where(kind == role)
+            terms.append(pairs.select(cue(role, F.col("other")), "hero", units))
+            terms.append(pairs.select(cue(role, F.col("hero")), "other", mirrored))
+        return reduce(DataFrame.union, terms)
 
 
 def _match_terms(matches: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

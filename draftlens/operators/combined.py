@@ -12,9 +12,9 @@ from draftlens.operators.matches import teams, whole_matches
 from draftlens.operators.matchups import PAIR
 from draftlens.operators.picks import pick_sets
 from draftlens.operators.records import ally_pair_records
-from draftlens.operators.scoring import best_first, cue, cues, ranking_rows, sum_terms
+from draftlens.operators.scoring import ScoreSheet, cue, cues
 from draftlens.operators.sessions import ALLY, ENEMY, LISTS
-from draftlens.scaling.joins import answer_each_once, as_lookup, broadcast_if_small
+from draftlens.scaling.joins import as_lookup, broadcast_if_small
 
 
 def reconcile_advantages(matchups: DataFrame, observed: DataFrame) -> DataFrame:
@@ -63,25 +63,20 @@ def blended_advice(
     A pair's synergy is its win rate in points above 50. It counts from ``min_games`` games together.
     """
     candidates = match_heroes.select("hero").distinct().withColumn("name", slug(F.col("hero")))
-    counters = matchups.join(candidates, "name").select(
-        cue(ENEMY, F.col("other")), "hero", to_units(F.col("adv")), F.lit(0)
-    )
+    counters = matchups.join(candidates, "name").select(cue(ENEMY, F.col("other")), "hero", to_units(F.col("adv")))
     games, wins = (F.col(count).cast("decimal(19,0)") for count in ("games", "wins"))
-    synergy = to_units((100 * wins - 50 * games) / games)
     pairs = ally_pair_records(teams(whole_matches(match_heroes))).where(games >= min_games)
-    synergies = pairs.select(cue(ALLY, F.col("ally")), "hero", synergy, synergy)
-    terms = as_lookup(counters.union(synergies).toDF("cue", "name", "score", "synergy"))
-
-    def rank(questions: DataFrame) -> DataFrame:
-        asked = F.concat(cues(ENEMY, F.array_distinct(F.transform("enemies", slug))), cues(ALLY, "allies"))
-        return best_first(sum_terms(questions, asked, F.concat(*LISTS), terms), top, keep=["synergy"])
+    synergies = as_lookup(pairs.select("hero", "ally", to_units((100 * wins - 50 * games) / games).alias("units")))
+    terms = counters.union(synergies.select(cue(ALLY, F.col("ally")), "hero", "units")).toDF("cue", "name", "score")
 
-    score = -F.col("minus_score")
-    return ranking_rows(answer_each_once(pick_sets(drafts), list(LISTS), rank), ["draft_id"]).select(
-        "draft_id",
-        "pos",
-        F.col("name").alias("hero"),
-        to_points(score - F.col("synergy")).alias("s_adv"),
-        to_points(F.col("synergy")).alias("synergy"),
-        to_points(score).alias("score"),
+    asked = F.concat(cues(ENEMY, F.array_distinct(F.transform("enemies", slug))), cues(ALLY, "allies"))
+    best = ScoreSheet(terms).rank(pick_sets(drafts), ["draft_id", "allies"], asked, F.concat(*LISTS), top)
+    score, synergy = F.col("score"), F.col("synergy")
+    return (
+        best.select("draft_id", "pos", F.col("name").alias("hero"), score, F.explode_outer("allies").alias("ally"))
+        .join(synergies, ["hero", "ally"], "left")
+        .groupBy("draft_id", "pos", "hero", score)
+        .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("synergy"))
+        .withColumns({"s_adv": to_points(score - synergy), "synergy": to_points(synergy), "score": to_points(score)})
+        .select("draft_id", "pos", "hero", "s_adv", "synergy", "score")
     )

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import TEAM_SIZE, as_text, hero_set, slug
 from draftlens.functions.points import to_points, to_units
-from draftlens.operators.scoring import best_first, ranking_rows, sum_terms
-from draftlens.scaling.joins import QUESTION, answer_each_once, broadcast_if_small
-from draftlens.scaling.workspace import materialize
+from draftlens.operators.rankings import collect_ranking, ranking_rows
+from draftlens.operators.scoring import ScoreSheet
 
 
 def rank_counters(matchups: DataFrame, enemies: Iterable[str | None]) -> DataFrame:
@@ -26,20 +25,22 @@ def rank_counters(matchups: DataFrame, enemies: Iterable[str | None]) -> DataFra
         .groupBy("name")
         .agg(F.sum(to_units(F.col("adv"))).alias("score"))
     )
-    return counter_rows(best_first(totals.withColumn(QUESTION, F.lit(0))), [])
+    ranking = collect_ranking(totals, [], [-F.col("score"), F.col("name"), _s_adv()])
+    return ranking_rows(ranking, []).select("name", "s_adv", "pos")
 
 
 def rank_counters_batch(
     matchups: DataFrame, drafts: DataFrame, key: Sequence[str] = ("draft_id",), top: int | None = None
 ) -> DataFrame:
-    """``key`` plus ``(name, s_adv, pos)`` for the ``enemies`` of every draft."""
-    requests = drafts.select(*key, "enemies")
-    return counter_rows(_with_ranking(advantage_terms(matchups), requests, top), key)
+    """The unique ``key`` plus ``(name, s_adv, pos)`` for the ``enemies`` of every draft."""
+    ranked = advantage_sheet(matchups).rank(drafts, key, hero_set("enemies"), top=top)
+    return ranked.select(*key, "name", _s_adv(), "pos")
 
 
-def with_best_counter(terms: DataFrame, drafts: DataFrame) -> DataFrame:
-    """Add each draft's ``best_counter`` and its ``s_adv`` by ``advantage_terms``; null if there is none."""
-    return _with_ranking(terms, drafts, top=1).select(*drafts.columns, *_best_counter())
+def with_best_counter(sheet: ScoreSheet, drafts: DataFrame) -> DataFrame:
+    """Add to distinct drafts their ``best_counter`` and its ``s_adv``; both are null if there is none."""
+    best = sheet.rank(drafts, drafts.columns, hero_set("enemies"), top=1, keep_unanswered=True)
+    return best.select(*drafts.columns, F.col("name").alias("best_counter"), _s_adv())
 
 
 def popular_enemy_lineups(matchups: DataFrame, lines: DataFrame, top: int = 100) -> DataFrame:
@@ -51,10 +52,10 @@ def popular_enemy_lineups(matchups: DataFrame, lines: DataFrame, top: int = 100)
         .withColumn("lineup", as_text("enemies"))
     )
     order = [-F.col("sessions"), -F.col("rounds"), F.col("lineup")]
-    entry = F.struct(F.struct(*order).alias("order"), *counts.columns)
-    leaders = counts.orderBy(*order).limit(top).agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
-    countered = with_best_counter(advantage_terms(matchups), materialize(ranking_rows(leaders, [])))
-    return countered.select("pos", "lineup", "sessions", "rounds", "best_counter", "s_adv")
+    leaders = with_best_counter(advantage_sheet(matchups), counts.orderBy(*order).limit(top))
+    shown = ["sessions", "rounds", "best_counter", "s_adv"]
+    ranking = collect_ranking(leaders, [], [*order, *map(F.col, shown)])
+    return ranking_rows(ranking, []).select("pos", "lineup", *shown)
 
 
 def hindsight_counters(matchups: DataFrame, matches: DataFrame) -> DataFrame:
@@ -62,31 +63,14 @@ def hindsight_counters(matchups: DataFrame, matches: DataFrame) -> DataFrame:
     winners = F.when(F.col("radiant_win"), F.col("radiant")).otherwise(F.col("dire"))
     enemies = F.array_distinct(F.transform(winners, slug))
     played = F.transform(F.concat("radiant", "dire"), slug)
-    questions = matches.withColumnRenamed("match_id", QUESTION)
-    best = best_first(sum_terms(questions, enemies, played, advantage_terms(matchups)), top=1)
-    return questions.join(best, QUESTION, "left").select(F.col(QUESTION).alias("match_id"), *_best_counter())
+    best = advantage_sheet(matchups).rank(matches, ["match_id"], enemies, played, top=1, keep_unanswered=True)
+    return best.select("match_id", F.col("name").alias("best_counter"), _s_adv())
 
 
-def advantage_terms(matchups: DataFrame) -> DataFrame:
-    """The advantages as scoring terms whose cue is the enemy's slug."""
-    terms = matchups.select(F.col("other").alias("cue"), "name", to_units(F.col("adv")).alias("score"))
-    return broadcast_if_small(terms)
+def advantage_sheet(matchups: DataFrame) -> ScoreSheet:
+    """The advantages packed for scoring, with each opponent's slug as a cue."""
+    return ScoreSheet(matchups.select(F.col("other").alias("cue"), "name", to_units(F.col("adv")).alias("score")))
 
 
-def counter_rows(answered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Unpack ``best_first`` rankings into ``key`` plus ``(name, s_adv, pos)``."""
-    return ranking_rows(answered, key).select(*key, "name", to_points(-F.col("minus_score")).alias("s_adv"), "pos")
-
-
-def _with_ranking(terms: DataFrame, drafts: DataFrame, top: int | None) -> DataFrame:
-    enemies = F.col("enemy_set")
-    return answer_each_once(
-        drafts.withColumn("enemy_set", hero_set("enemies")),
-        ["enemy_set"],
-        lambda questions: best_first(sum_terms(questions, enemies, enemies, terms), top),
-    )
-
-
-def _best_counter() -> list[Column]:
-    best = F.get("ranking", 0)
-    return [best["name"].alias("best_counter"), to_points(-best["minus_score"]).alias("s_adv")]
+def _s_adv() -> Column:
+    return to_points(F.col("score")).alias("s_adv")

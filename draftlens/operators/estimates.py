@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.heroes import is_win
 from draftlens.operators.evidence import count_evidence
 from draftlens.operators.picks import WON, asks, pick_sets, qualifying_cue, unpicked
-from draftlens.operators.scoring import collect_ranking, ranking_rows
+from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
 from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup
 from draftlens.scaling.workspace import materialize, task_count
@@ -44,7 +44,8 @@ def estimate_best_picks(
         sample = sample.withColumns({"cue": cue_at_level, "kind": F.when(F.isnotnull("kind"), F.col("level"))})
         counts = count_evidence(materialize(sample), ["match_id", "level"], picks.withColumn("cue", cue_at_level))
         estimates = unpicked(counts, questions).withColumnRenamed("kind", "level")
-        return collect_ranking(estimates, [(-F.col("n") * _thinning()).alias("minus_wins"), F.col("hero")], top)
+        order = [(-F.col("n") * _thinning()).alias("minus_wins"), F.col("hero")]
+        return collect_ranking(estimates, [QUESTION], order, top)
 
     ranked = ranking_rows(answer_each_once(pick_sets(drafts), list(LISTS), rank), ["draft_id"])
     return ranked.select("draft_id", "pos", "hero", (-F.col("minus_wins")).cast("double").alias("est_wins"))

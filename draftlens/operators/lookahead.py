@@ -1,97 +1,70 @@
-"""Counter advice that plans beyond the next pick."""
+"""Counter advice that plans beyond the next pick. A missing pair counts as an advantage of 0."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.columns import let
+from draftlens.functions.columns import evaluate_once, let
 from draftlens.functions.heroes import TEAM_SIZE, hero_set
-from draftlens.functions.points import to_points, to_units
-from draftlens.operators.scoring import ALWAYS, cue, cues, meet_terms
-from draftlens.operators.sessions import ALLY, ENEMY, LISTS
-from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, broadcast_if_small
+from draftlens.functions.points import to_points
+from draftlens.operators.counters import advantage_sheet
+from draftlens.operators.scoring import ScoreSheet, add_up
+
+# How many of the most pressing replies every pick is tried against before it may be ruled out.
+PROBING_REPLIES = 4
 
 
 def safest_picks(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
     """Per unfinished draft, the ``pick`` whose ``gain`` most exceeds the ``threat`` of the best ``reply``.
 
     The gain is a hero's advantage over the enemies. The threat is a replying hero's advantage over the
-    allies and the pick; a full enemy team cannot reply. Missing pairs count as 0.
-    """
-    edges = _edges(matchups)
-    name, other, units, zero = F.col("name"), F.col("other"), F.col("units"), F.lit(0)
-    roster = (
-        edges.select(name, F.lit(True).alias("playable"), zero.alias("weakness"))
-        .union(edges.select(other, F.lit(False), units))
-        .groupBy(name)
-        .agg(F.max("playable").alias("playable"), F.max("weakness").alias("weakness"))
-        .where("playable")
-    )
-    terms = as_lookup(
-        edges.select(cue(ENEMY, other), name, units, zero, zero)
-        .union(edges.select(cue(ALLY, other), name, zero, units, zero))
-        .union(roster.select(F.lit(ALWAYS), name, zero, zero, "weakness"))
-        .toDF("cue", "name", "gain", "pressure", "weakness")
-    )
-    duels = broadcast_if_small(edges.select(name.alias("reply"), other.alias("pick"), units))
-
-    def choose(questions: DataFrame) -> DataFrame:
-        asked = F.concat(F.lit([ALWAYS]), cues(ENEMY, "enemies"), cues(ALLY, "allies"))
-        free_hero = F.struct((-F.sum("pressure")).alias("minus_pressure"), name, *map(_sum, ["gain", "weakness"]))
-        boards = (
-            meet_terms(questions, asked, F.concat(*LISTS), terms)
-            .groupBy(QUESTION, (F.size("enemies") < TEAM_SIZE).alias("may_reply"), name)
-            .agg(free_hero.alias("hero"))
-            .groupBy(QUESTION, "may_reply")
-            .agg(F.sort_array(F.collect_list("hero")).alias("free"))
-        )
-        return _minimax(boards, duels)
-
-    answered = answer_each_once(_unfinished(drafts), list(LISTS), choose).where(F.isnotnull("pick"))
-    gain, threat = (to_points(F.col(column)).alias(column) for column in ("gain", "threat"))
-    return answered.select("draft_id", "pick", gain, "reply", threat)
-
-
-def _minimax(boards: DataFrame, duels: DataFrame) -> DataFrame:
-    """The best pick of each board, exactly, without trying every pick against every reply.
+    allies and the pick; a full enemy team cannot reply.
 
-    A board lists the free heroes by their ``pressure`` on the allies, highest first. A pick's threat is
-    at least that of the first reply on the board, and at most the highest pressure plus the pick's
-    ``weakness``, the greatest advantage that anyone has over it. Picks that cannot beat another's
-    worst case are dropped, and so are replies that cannot beat the first.
+    The result is exact, yet few picks meet every reply. The pick with the highest gain does, which
+    assures some margin. Another pick follows only if the few replies that press the allies hardest
+    leave it that margin.
     """
-    may_reply = F.col("may_reply") & (F.size("free") > 1)
-    worst_cases = F.transform("free", lambda hero: hero["gain"] - hero["weakness"])
-    assured = F.when(may_reply, F.array_max(worst_cases) + F.col("free")[0]["minus_pressure"])
-    boards = boards.select(
-        QUESTION,
-        "free",
-        F.when(may_reply, F.col("free")).alias("replies"),
-        assured.otherwise(F.array_max("free.gain")).alias("assured"),
+    sheet = advantage_sheet(matchups)
+    sets = _unfinished(drafts).withColumn("may_reply", F.size("enemies") < TEAM_SIZE)
+    gathered = sheet.gather(sets, ["draft_id", "may_reply"], enemy=F.col("enemies"), ally=F.col("allies"))
+
+    def free_heroes_by(vectors: str) -> Column:
+        return F.sort_array(sheet.standings(add_up(F.col(vectors), sheet.zeros()), _taken()))
+
+    replies = F.when(F.col("may_reply") & (F.size("picks") > 1), free_heroes_by("ally_vectors"))
+    boards = gathered.withColumn("picks", evaluate_once(free_heroes_by("enemy_vectors")))
+    boards = boards.select("draft_id", "picks", evaluate_once(replies).alias("replies"))
+
+    def with_pick(rows: DataFrame, standing: Column) -> DataFrame:
+        rows = sheet.with_name(rows.withColumn("picked", standing), sheet.number(F.col("picked")), "pick")
+        return sheet.with_vector(rows, "pick", "against_pick").withColumn("gain", sheet.score(F.col("picked")))
+
+    def after_pick(reply: Column) -> Column:
+        """A reply's standing once its advantage over the pick is added; null for the pick itself."""
+        number = sheet.number(reply)
+        threat = sheet.score(reply) + F.coalesce(F.get("against_pick", number), F.lit(0))
+        return F.when(number != sheet.number(F.col("picked")), sheet.standing(threat, number))
+
+    def margin(strongest: Column) -> Column:
+        return F.col("gain") - F.coalesce(sheet.score(strongest), F.lit(0))
+
+    strongest = F.col("strongest")
+    of_all_replies = evaluate_once(F.array_min(F.transform("replies", after_pick)))
+    assured = with_pick(boards, F.get("picks", 0)).withColumn("strongest", of_all_replies)
+    boards = assured.select(*boards.columns, margin(strongest).alias("assured"))
+
+    probes = (margin(after_pick(F.get("replies", index))) for index in range(PROBING_REPLIES))
+    hopeful = with_pick(boards, F.explode("picks")).where(F.least(*probes) >= F.col("assured"))
+    best = (
+        hopeful.withColumn("strongest", of_all_replies)
+        .groupBy("draft_id")
+        .agg(F.min(F.struct(-margin(strongest), "pick", "gain", strongest)).alias("best"))
+        .select("draft_id", "best.*")
     )
-    picks = boards.select(QUESTION, "replies", "assured", F.posexplode("free").alias("place", "hero"))
-
-    def with_threat(rows: DataFrame, reply: Column) -> DataFrame:
-        rows = rows.withColumn("by", reply).withColumns({"pick": F.col("hero.name"), "reply": F.col("by.name")})
-        threat = F.coalesce("units", F.lit(0)) - F.coalesce("by.minus_pressure", F.lit(0))
-        return rows.join(duels, ["pick", "reply"], "left").withColumn("threat", threat).drop("units")
-
-    def could_be_worse(reply: Column) -> Column:
-        at_most = F.col("hero.weakness") - reply["minus_pressure"]
-        return (at_most >= F.col("threat")) & (reply["name"] != F.col("pick"))
-
-    first_reply = F.get("replies", (F.col("place") == 0).cast("int"))
-    hopeful = with_threat(picks, first_reply).where(F.col("hero.gain") - F.col("threat") >= F.col("assured"))
-    strongest = F.min(F.struct(-F.col("threat"), "reply", "threat"))
-    loss = F.col("worst.threat") - F.col("gain")
-    return (
-        with_threat(hopeful, F.explode_outer(F.filter("replies", could_be_worse)))
-        .groupBy(QUESTION, "pick", F.col("hero.gain").alias("gain"))
-        .agg(strongest.alias("worst"))
-        .groupBy(QUESTION)
-        .agg(F.min(F.struct(loss, "pick", "gain", "worst.reply", "worst.threat")).alias("best"))
-        .select(QUESTION, "best.pick", "best.gain", "best.reply", "best.threat")
+    threat = F.col("gain") - margin(strongest)
+    return sheet.with_name(best, sheet.number(strongest), "reply").select(
+        "draft_id", "pick", to_points(F.col("gain")).alias("gain"), "reply", to_points(threat).alias("threat")
     )
 
 
@@ -101,73 +74,61 @@ def greedy_teams(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
     A team's cover sums, over the enemies, the best positive advantage that any member has against
     each. Every step has a row, even one that gains nothing.
     """
-    edges = _edges(matchups)
-    roster = edges.select(F.lit(ALWAYS).alias("cue"), "name").distinct()
-    strengths = edges.where(F.col("units") > 0).withColumn("cue", cue(ENEMY, F.col("other")))
-    terms = as_lookup(strengths.unionByName(roster, allowMissingColumns=True))
-
-    def complete(questions: DataFrame) -> DataFrame:
-        asked = F.concat(F.lit([ALWAYS]), cues(ENEMY, "enemies"))
-        by_enemy = F.map_from_entries(F.collect_list(F.when(F.isnotnull("other"), F.struct("other", "units"))))
-        against = F.transform("enemies", lambda enemy: F.coalesce(F.try_element_at("by_enemy", enemy), F.lit(0)))
-        return (
-            meet_terms(questions, asked, F.array_except("enemies", "allies"), terms)
-            .groupBy(QUESTION, *LISTS, "name")
-            .agg(by_enemy.alias("by_enemy"))
-            .groupBy(QUESTION, *LISTS)
-            .agg(F.collect_list(F.struct("name", against.alias("against"))).alias("offers"))
-            .select(QUESTION, _greedy_steps().alias("steps"))
-        )
-
-    answered = answer_each_once(_unfinished(drafts).where(F.size("enemies") > 0), list(LISTS), complete)
-    return answered.select("draft_id", F.posexplode("steps").alias("index", "added")).select(
+    sheet = advantage_sheet(matchups)
+    sets = _unfinished(drafts).where(F.size("enemies") > 0).withColumn("places", TEAM_SIZE - F.size("allies"))
+    gathered = sheet.gather(sets, ["draft_id", "places"], enemy=F.col("enemies"), ally=F.col("allies"))
+    steps = gathered.select("draft_id", F.posexplode(_greedy_steps(sheet)).alias("index", "added"))
+    added = F.col("added")
+    return sheet.with_name(steps, sheet.number(added), "name").select(
         "draft_id",
         (F.col("index") + 1).cast("long").alias("step"),
-        F.col("added.names").alias("name"),
-        to_points(F.col("added.covers")).alias("cover"),
+        "name",
+        to_points(sheet.score(added)).alias("cover"),
     )
 
 
-def _greedy_steps() -> Column:
-    """The steps for one draft, whose ``offers`` hold each hero's advantages in the order of ``enemies``."""
+def _greedy_steps(sheet: ScoreSheet) -> Column:
+    """The standing of each added hero, with the cover after it as its score.
 
-    def joined_by(best: Column, offer: Column) -> Column:
-        return F.zip_with(best, offer["against"], lambda held, offered: F.greatest(held, offered))
+    A team keeps, per enemy, the vector of how much each hero would still ``improve`` on its members.
+    """
 
-    def team(names: Column, covers: Column, best: Column) -> Column:
-        return F.struct(names.alias("names"), covers.alias("covers"), best.alias("best"))
+    def team(cover: Column, improve: Column, taken: Column, steps: Column) -> Column:
+        return F.struct(cover.alias("cover"), improve.alias("improve"), taken.alias("taken"), steps.alias("steps"))
 
-    def add_one(so_far: Column, _: Column) -> Column:
-        def rated(offer: Column) -> Column:
-            cover = F.aggregate(joined_by(so_far["best"], offer), zero, lambda total, units: total + units)
-            is_free = ~F.array_contains("allies", offer["name"]) & ~F.array_contains(so_far["names"], offer["name"])
-            return F.when(is_free, F.struct((-cover).alias("minus_cover"), offer.alias("offer")))
+    def above(vector: Column, level: Column) -> Column:
+        return F.transform(vector, lambda units: F.greatest(units - level, F.lit(0)))
 
-        def extended(choice: Column) -> Column:
-            names = F.array_append(so_far["names"], choice["offer"]["name"])
-            covers = F.array_append(so_far["covers"], -choice["minus_cover"])
-            return F.when(choice.isNull(), so_far).otherwise(team(names, covers, joined_by(so_far["best"], choice["offer"])))
+    def joined_by(before: Column, number: Column) -> Column:
+        def gain(vector: Column) -> Column:
+            return F.coalesce(F.get(vector, number), F.lit(0))
 
-        return let(F.array_min(F.transform("offers", rated)), extended)
+        return team(
+            F.aggregate(before["improve"], before["cover"], lambda cover, vector: cover + gain(vector)),
+            F.transform(before["improve"], lambda vector: above(vector, gain(vector))),
+            F.array_append(before["taken"], number),
+            before["steps"],
+        )
 
-    zero = F.lit(0).cast("long")
-    by_allies = F.filter("offers", lambda offer: F.array_contains("allies", offer["name"]))
-    held = F.aggregate(by_allies, F.array_repeat(zero, F.size("enemies")), joined_by)
-    start = team(F.array().cast("ARRAY<STRING>"), F.array().cast("ARRAY<BIGINT>"), held)
-    open_places = F.array_repeat(zero, TEAM_SIZE - F.size("allies"))
-    return F.aggregate(
-        open_places, start, add_one, lambda done: F.arrays_zip(done["names"].alias("names"), done["covers"].alias("covers"))
-    )
+    def fill_place(before: Column, _place: Column) -> Column:
+        def add(best: Column) -> Column:
+            step = sheet.standing(before["cover"] + sheet.score(best), sheet.number(best))
+            after = joined_by(before, sheet.number(best)).withField("steps", F.array_append(before["steps"], step))
+            return F.when(best.isNull(), before).otherwise(after)
 
+        return let(F.array_min(sheet.standings(add_up(before["improve"], sheet.zeros()), before["taken"])), add)
 
-def _edges(matchups: DataFrame) -> DataFrame:
-    return matchups.select("name", "other", to_units(F.col("adv")).alias("units"))
+    zero = F.lit(0).cast("long")
+    positive = F.transform("enemy_vectors", lambda vector: above(vector, zero))
+    nobody = team(zero, positive, F.col("enemy_numbers"), F.array().cast("ARRAY<BIGINT>"))
+    allies = F.aggregate("ally_numbers", nobody, joined_by)
+    return F.aggregate(F.array_repeat(zero, F.col("places")), allies, fill_place)["steps"]
 
 
 def _unfinished(drafts: DataFrame) -> DataFrame:
-    sets = drafts.select("draft_id", *(hero_set(heroes).alias(heroes) for heroes in LISTS))
+    sets = drafts.select("draft_id", hero_set("enemies").alias("enemies"), hero_set("allies").alias("allies"))
     return sets.where(F.size("allies") < TEAM_SIZE)
 
 
-def _sum(column: str) -> Column:
-    return F.sum(column).alias(column)
+def _taken() -> Column:
+    return F.concat("enemy_numbers", "ally_numbers")

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.columns import floor_div
 from draftlens.functions.heroes import hero_set
-from draftlens.functions.points import to_units
-from draftlens.operators.counters import counter_rows
+from draftlens.functions.points import to_points, to_units
 from draftlens.operators.matchups import PAIR, page_rows, parse_pages
-from draftlens.operators.scoring import best_first
-from draftlens.scaling.joins import QUESTION, answer_each_once, salted_join
+from draftlens.scaling.joins import salted_join
 from draftlens.scaling.running import (
     Frame,
     running_max,
@@ -83,21 +81,20 @@ def counters_as_of_request(matchups: DataFrame, pages: DataFrame, drafts: DataFr
     epochs = F.sequence(floor_div(F.col("first"), epoch_ticks), floor_div(F.col("last"), epoch_ticks))
     spans = _valid_spans(values, last_tick).withColumn("epoch", F.explode(epochs))
 
-    def rank(questions: DataFrame) -> DataFrame:
-        facing = questions.withColumn("epoch", floor_div(F.least("tick", F.lit(last_tick)), epoch_ticks))
-        facing = facing.withColumn("other", F.explode("enemies"))
-        totals = (
-            salted_join(facing, spans, ["other", "epoch"])
-            .where(F.least("tick", F.lit(last_tick)).between(F.col("first"), F.col("last")))
-            .where(~F.array_contains("enemies", F.col("name")))
-            .groupBy(QUESTION, "name")
-            .agg(F.sum("score").alias("score"))
-        )
-        return best_first(totals, top)
-
-    requests = timeline.where("is_request").select("draft_id", "tick", "enemies")
-    ranked = counter_rows(answer_each_once(requests, ["tick", "enemies"], rank), ["draft_id"])
-    return ranked.select("draft_id", "pos", "name", "s_adv")
+    tick = F.least("tick", F.lit(last_tick))
+    facing = timeline.where("is_request").select(
+        "draft_id", "enemies", "tick", floor_div(tick, epoch_ticks).alias("epoch"), F.explode("enemies").alias("other")
+    )
+    pos = F.row_number().over(Window.partitionBy("draft_id").orderBy(F.desc("score"), "name"))
+    return (
+        salted_join(facing, spans, ["other", "epoch"])
+        .where(tick.between(F.col("first"), F.col("last")) & ~F.array_contains("enemies", F.col("name")))
+        .groupBy("draft_id", "name")
+        .agg(F.sum("score").alias("score"))
+        .withColumn("pos", pos)
+        .where(F.col("pos") <= top)
+        .select("draft_id", F.col("pos").cast("long"), "name", to_points(F.col("score")).alias("s_adv"))
+    )
 
 
 def _timeline(pages: DataFrame, drafts: DataFrame) -> DataFrame:

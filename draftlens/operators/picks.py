@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.heroes import hero_set, is_win
 from draftlens.operators.evidence import count_evidence
 from draftlens.operators.matches import broken_matches
-from draftlens.operators.scoring import collect_ranking, ranking_rows
+from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
 from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup
 
@@ -41,7 +41,7 @@ def rank_picks(match_heroes: DataFrame, enemies: Iterable[str | None], allies: I
         .groupBy("hero")
         .agg(F.count("*").alias("wins"))
     )
-    ranking = collect_ranking(wins.withColumn(QUESTION, F.lit(0)), [F.col("wins"), F.col("hero")])
+    ranking = collect_ranking(wins, [], [F.col("wins"), F.col("hero")])
     return ranking_rows(ranking, []).select("hero", "wins", "pos")
 
 
@@ -55,7 +55,7 @@ def with_pick_ranking(match_heroes: DataFrame, sets: DataFrame) -> DataFrame:
     """Add to ``pick_sets`` their ``ranking``, an array of ``(wins, hero)``; null without a qualifying match."""
 
     def rank(questions: DataFrame) -> DataFrame:
-        return collect_ranking(_wins(match_heroes, questions), [F.col("wins"), F.col("hero")])
+        return collect_ranking(_wins(match_heroes, questions), [QUESTION], [F.col("wins"), F.col("hero")])
 
     return answer_each_once(sets, list(LISTS), rank)
 
@@ -65,7 +65,7 @@ def best_picks(match_heroes: DataFrame, drafts: DataFrame, top: int = 5) -> Data
 
     def rank(questions: DataFrame) -> DataFrame:
         order = [(-F.col("wins")).alias("minus_wins"), F.col("hero")]
-        return collect_ranking(_wins(match_heroes, questions), order, top)
+        return collect_ranking(_wins(match_heroes, questions), [QUESTION], order, top)
 
     ranked = ranking_rows(answer_each_once(pick_sets(drafts), list(LISTS), rank), ["draft_id"])
     return ranked.select("draft_id", "pos", "hero", (-F.col("minus_wins")).alias("wins"))
@@ -91,7 +91,7 @@ def rank_picks_by_side(match_heroes: DataFrame, drafts: DataFrame) -> DataFrame:
             F.sum("n").alias("games"), F.sum(F.when(F.col("kind") == WON, F.col("n")).otherwise(0)).alias("wins")
         )
         order = [(-wins / games).alias("minus_rate"), (-games).alias("minus_games"), F.col("hero"), wins]
-        return collect_ranking(records, order)
+        return collect_ranking(records, [QUESTION], order)
 
     ranked = ranking_rows(answer_each_once(pick_sets(drafts), list(LISTS), rank), ["draft_id"])
     ranked = ranked.withColumn("games", -F.col("minus_games"))

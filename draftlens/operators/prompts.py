@@ -19,7 +19,7 @@ def counter_lines(index_pages: DataFrame, events: DataFrame) -> DataFrame:
 
 def answer_counter_lines(matchups: DataFrame, index_pages: DataFrame, events: DataFrame) -> DataFrame:
     """``(session_id, seq, name, s_adv, pos)``: the counters to each line's enemies so far."""
-    return rank_counters_batch(matchups, materialize(counter_lines(index_pages, events)), sessions.LINE)
+    return rank_counters_batch(matchups, counter_lines(index_pages, events), sessions.LINE)
 
 
 def answer_pick_lines(match_heroes: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Additive scoring of candidate heroes, shared by every kind of advice that sums up pairwise terms.
 
-A *question* is a distinct draft. Its *cues* say what it holds, such as "this hero is an enemy".
-A table of *terms* ``(cue, name, ...)`` says what each cue contributes to each candidate ``name``.
+A draft holds *cues*, such as "this hero is an enemy", and a table of *terms* says what each cue adds
+to each candidate. Joining the two directly gives a row per draft, cue and candidate. Instead, a cue's
+terms are packed into one vector over the numbered candidates: a draft then joins to one row per cue
+and adds up a few arrays. The work per draft is the same whichever heroes it holds, so nothing is hot.
 """
 
 from __future__ import annotations
@@ -11,15 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.scaling.joins import QUESTION
+from draftlens.functions.columns import floor_div, let
+from draftlens.scaling.joins import measured_lookup
 from draftlens.scaling.workspace import task_count
 
-# The cue that every question has. Its terms make a hero a candidate whatever the draft.
+# The cue that every draft may hold. Its terms make a hero a candidate whatever else is picked.
 ALWAYS = "always"
 
 
 def cue(role: str, hero: Column) -> Column:
-    """The cue for one hero in a role."""
+    """The cue for one hero in a role. Where there is only one role, the hero's name itself will do."""
     return F.concat(F.lit(f"{role}:"), hero)
 
 
@@ -28,42 +31,115 @@ def cues(role: str, heroes: Column | str) -> Column:
     return F.transform(heroes, lambda hero: cue(role, hero))
 
 
-def meet_terms(questions: DataFrame, asked: Column, taken: Column, terms: DataFrame) -> DataFrame:
-    """Join questions to the terms of their ``asked`` cues, for all candidates that are not ``taken``.
+class ScoreSheet:
+    """Terms ``(cue, name, score)`` with integer scores, packed for scoring. Each pair occurs at most once.
 
-    Questions are spread by id before they fan out. With broadcast terms, grouping the result by
-    question therefore needs no further shuffle, however popular a hero is.
+    Candidates are numbered from 0 in name order. A *standing* packs a candidate's total and number into
+    one integer, such that the lowest standing is the highest total, with ties going to the first name.
     """
-    return (
-        questions.repartition(task_count(questions.sparkSession), QUESTION)
-        .withColumn("taken", taken)
-        .withColumn("cue", F.explode(asked))
-        .join(terms, "cue")
-        .where(~F.array_contains("taken", F.col("name")))
-    )
 
-
-def sum_terms(questions: DataFrame, asked: Column, taken: Column, terms: DataFrame) -> DataFrame:
-    """Per question and candidate with any term, the sum of each value column of ``terms``."""
-    sums = (F.sum(column).alias(column) for column in terms.columns if column not in ("cue", "name"))
-    return meet_terms(questions, asked, taken, terms).groupBy(QUESTION, "name").agg(*sums)
-
-
-def collect_ranking(scores: DataFrame, order: Sequence[Column], top: int | None = None) -> DataFrame:
-    """``(question, ranking)``: each question's rows, one per hero, as an array ascending by ``order``.
-
-    The elements have just the fields of ``order``, so name every value that should be kept.
-    """
-    ranking = F.sort_array(F.collect_list(F.struct(*order)))
-    return scores.groupBy(QUESTION).agg((ranking if top is None else F.slice(ranking, 1, top)).alias("ranking"))
-
-
-def best_first(scores: DataFrame, top: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Rank by ``score`` descending, then ``name``. Elements hold ``minus_score``, ``name`` and ``keep``."""
-    return collect_ranking(scores, [(-F.col("score")).alias("minus_score"), *map(F.col, ["name", *keep])], top)
-
-
-def ranking_rows(answered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per element of ``ranking``, with its fields and its ``pos`` from 1."""
-    entries = answered.select(*key, F.posexplode("ranking").alias("index", "entry"))
-    return entries.select(*key, (F.col("index") + 1).cast("long").alias("pos"), "entry.*")
+    def __init__(self, terms: DataFrame) -> None:
+        pool = terms.agg(F.sort_array(F.collect_set("name")).alias("names"))
+        numbers = pool.select(F.posexplode("names").alias("number", "name"))
+        entries = terms.join(numbers, "name").select("cue", F.struct("number", "score").alias("entry"))
+        rows = (
+            entries.unionByName(numbers.withColumnRenamed("name", "cue"), allowMissingColumns=True)
+            .groupBy("cue")
+            .agg(F.max("number").alias("number"), let(F.sort_array(F.collect_list("entry")), _vector).alias("vector"))
+        )
+        self._rows, measures = measured_lookup(rows, candidates=F.count("number"))
+        self._size = max(measures["candidates"], 1)
+
+    def rank(
+        self,
+        drafts: DataFrame,
+        keep: Sequence[str],
+        asked: Column,
+        taken: Column | None = None,
+        top: int | None = None,
+        keep_unanswered: bool = False,
+    ) -> DataFrame:
+        """``keep`` plus ``(pos, name, score)`` for the candidates that have a term for an ``asked`` cue.
+
+        The ``keep`` columns must tell the drafts apart. Heroes in ``taken``, by default the cues
+        themselves, are no candidates. ``keep_unanswered`` gives a draft without any a row of nulls.
+        """
+        lists = {"asked": asked} if taken is None else {"asked": asked, "taken": taken}
+        taken_numbers = F.col("asked_numbers" if taken is None else "taken_numbers")
+        ranking = F.sort_array(self.standings(add_up(F.col("asked_vectors")), taken_numbers))
+        unpack = F.posexplode_outer if keep_unanswered else F.posexplode
+        ranked = self.gather(drafts, keep, **lists).select(
+            *keep, unpack(ranking if top is None else F.slice(ranking, 1, top)).alias("index", "standing")
+        )
+        standing = F.col("standing")
+        return self.with_name(ranked, self.number(standing), "name").select(
+            *keep, (F.col("index") + 1).cast("long").alias("pos"), "name", self.score(standing).alias("score")
+        )
+
+    def gather(self, drafts: DataFrame, keep: Sequence[str], **lists: Column) -> DataFrame:
+        """``keep`` plus, per list, the ``<list>_vectors`` of its cues and the ``<list>_numbers`` of its heroes."""
+        found = (
+            drafts.repartition(task_count(drafts.sparkSession), *keep)
+            .select(*keep, F.posexplode(F.array(*lists.values())).alias("list", "cues"))
+            .select(*keep, "list", F.explode_outer("cues").alias("cue"))
+            .join(self._rows, "cue", "left")
+        )
+        collected = [
+            F.collect_list(F.when(F.col("list") == index, F.col(column))).alias(f"{name}_{column}s")
+            for index, name in enumerate(lists)
+            for column in ("vector", "number")
+        ]
+        return found.groupBy(*keep).agg(*collected)
+
+    def with_name(self, rows: DataFrame, number: Column, column: str) -> DataFrame:
+        """Add the name of the candidate with this ``number`` as ``column``."""
+        names = self._rows.select(F.col("number").cast("long").alias("_number"), F.col("cue").alias(column))
+        return rows.withColumn("_number", number).join(names, "_number", "left").drop("_number")
+
+    def with_vector(self, rows: DataFrame, cue_column: str, column: str) -> DataFrame:
+        """Add the vector of the cue in ``cue_column`` as ``column``."""
+        return rows.join(self._rows.select("cue", "vector").toDF(cue_column, column), cue_column, "left")
+
+    def zeros(self) -> Column:
+        """The vector that gives every candidate a score of 0."""
+        return F.array_repeat(F.lit(0).cast("long"), self._size)
+
+    def standings(self, totals: Column, taken_numbers: Column) -> Column:
+        """The standings, unsorted, of the candidates that have a total and are not taken."""
+
+        def free(standings: Column) -> Column:
+            taken = F.transform(taken_numbers, lambda number: F.get(standings, number))
+            return F.array_except(standings, F.array_append(taken, F.lit(None)))
+
+        return let(F.transform(totals, lambda total, number: self.standing(total, number)), free)
+
+    def standing(self, score: Column, number: Column) -> Column:
+        """Pack a candidate's total and number."""
+        return number - score * self._size
+
+    def score(self, standing: Column) -> Column:
+        """The total in a standing."""
+        return -floor_div(standing, self._size)
+
+    def number(self, standing: Column) -> Column:
+        """The candidate's number in a standing."""
+        return F.pmod(standing, F.lit(self._size)).cast("int")
+
+
+def add_up(vectors: Column, start: Column | None = None) -> Column:
+    """The sum of an array of vectors. A candidate is null in it only if it is null in all, and in ``start``."""
+
+    def add(total: Column, vector: Column) -> Column:
+        return F.zip_with(total, vector, lambda left, right: F.coalesce(left + right, left, right))
+
+    return F.aggregate(vectors, F.array().cast("ARRAY<BIGINT>") if start is None else start, add)
+
+
+def _vector(entries: Column) -> Column:
+    """Spread sorted ``(number, score)`` entries over an array indexed by number, with nulls between them."""
+
+    def padded(entry: Column, index: Column) -> Column:
+        gap = entry["number"] - F.coalesce(F.get(entries, index - 1)["number"], F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(None).cast("long"), gap), entry["score"].cast("long"))
+
+    return F.flatten(F.transform(entries, padded))

@@ -6,10 +6,10 @@ import operator
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from draftlens.scaling.workspace import materialize, task_count
+from draftlens.scaling.workspace import materialize_measured, task_count
 
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
@@ -31,14 +31,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     Measuring runs the plan of ``lookup``, so use ``as_lookup`` for an expensive one.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
-    rows, size = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
-    return F.broadcast(lookup) if rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES else lookup
+    size = lookup.agg(*(measure.alias(name) for name, measure in _size(lookup).items())).first()
+    return F.broadcast(lookup) if _fits(size.asDict()) else lookup
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for use as the lookup side of any number of joins."""
-    return broadcast_if_small(materialize(rows))
+    """Compute ``rows`` once, as the lookup side of any number of joins; it is broadcast only if small."""
+    return measured_lookup(rows)[0]
+
+
+def measured_lookup(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
+    """``as_lookup``, with its ``rows``, its ``bytes`` and any further aggregates."""
+    lookup, measured = materialize_measured(rows, **_size(rows), **measures)
+    return (F.broadcast(lookup) if _fits(measured) else lookup), measured
 
 
 def salted_join(
@@ -83,20 +88,21 @@ def answer_each_once(
     ``answer`` receives those values with a BIGINT ``question`` id, and returns at most one row per
     id. Requests without an answer get nulls. ``requests`` is read twice.
     """
-    questions = materialize(
-        requests.groupBy(*on).count().withColumn(QUESTION, F.monotonically_increasing_id())
+    questions, measured = materialize_measured(
+        requests.groupBy(*on).count().withColumn(QUESTION, F.monotonically_increasing_id()), most=F.max("count")
     )
     answers = answer(questions.drop("count"))
-    answered = answers.join(questions.drop("count").hint("shuffle_hash"), QUESTION).drop(QUESTION)
-    return salted_join(requests, answered.hint("merge"), on, "left", key_counts=questions)
+    answered = answers.join(questions.drop("count").hint("shuffle_hash"), QUESTION).drop(QUESTION).hint("merge")
+    if measured["most"] <= ROWS_PER_SALT:
+        return requests.join(answered, list(on), "left")
+    return salted_join(requests, answered, on, "left", key_counts=questions)
 
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups small enough to collect into arrays, and those of the others if there are any."""
-    large = rows.groupBy(*keys).count().where(F.col("count") > COLLECTED_ROWS).drop("count")
-    if not large.count():
+    large, measured = measured_lookup(rows.groupBy(*keys).count().where(F.col("count") > COLLECTED_ROWS))
+    if not measured["rows"]:
         return rows, None
-    large = as_lookup(large)
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
 
@@ -108,8 +114,8 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     """
     ids = wanted.select(column).distinct()
     blocks = (
-        ids.groupBy(F.shiftright(column, ID_BLOCK_BITS))
-        .agg(F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("ids"))
+        wanted.groupBy(F.shiftright(column, ID_BLOCK_BITS))
+        .agg(F.min(column).alias("low"), F.max(column).alias("high"), F.count("*").alias("rows"))
         .limit(ID_BLOCKS + 1)
         .collect()
     )
@@ -117,10 +123,18 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame
         return table.join(broadcast_if_small(ids), column, "left_semi")
     in_range = (F.col(column).between(low, high) for low, high in _covering_ranges(blocks))
     near = table.where(reduce(operator.or_, in_range, F.lit(False)))
-    few = sum(block.ids for block in blocks) <= BROADCAST_ROWS
+    few = sum(min(block.rows, block.high - block.low + 1) for block in blocks) <= BROADCAST_ROWS
     return near.join(F.broadcast(ids) if few else ids, column, "left_semi")
 
 
+def _size(rows: DataFrame) -> dict[str, Column]:
+    return {"rows": F.count("*"), "bytes": F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))}
+
+
+def _fits(size: dict[str, float]) -> bool:
+    return size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES
+
+
 def _covering_ranges(blocks: list[Row]) -> list[tuple[int, int]]:
     """At most ``ID_RANGES`` ranges that cover all blocks, cut at the widest gaps between them."""
     if not blocks:

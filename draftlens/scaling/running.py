@@ -15,7 +15,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from draftlens.scaling.workspace import materialize
+from draftlens.scaling.workspace import materialize_measured
 
 SLICE = "_slice"
 
@@ -75,8 +75,13 @@ def running_set(value: Column) -> Running:
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``SLICE`` number that never decreases along a group and cuts large groups into even parts."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    """Add a ``SLICE`` number that never decreases along a group and cuts large groups into even parts.
+
+    If Spark finds that all rows fit one partition, no group is cut and the column is left out.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    sliced, measured = materialize_measured(ranged, last=F.max(SLICE))
+    return sliced if measured["last"] else sliced.drop(SLICE)
 
 
 def scan_slices(
@@ -92,10 +97,20 @@ def scan_slices(
     not be null, and ``order`` must be unique within a group. Without keys, all rows are one group.
     """
     direction = F.desc if frame is Frame.LATER else F.asc
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*map(direction, order))
+    is_cut = SLICE in sliced.columns
+    in_slice = Window.partitionBy([*keys, SLICE] if is_cut else [*keys]).orderBy(*map(direction, order))
     in_slice = in_slice.rowsBetween(Window.unboundedPreceding, 0 if frame is Frame.SO_FAR else -1)
     local = sliced.select("*", *(running.of_rows.over(in_slice).alias(name) for name, running in columns.items()))
 
+    def finished(rows: DataFrame, carried: Callable[[str], Column]) -> DataFrame:
+        return rows.select(
+            *sliced.columns,
+            *(running.combine(carried(name), F.col(name)).alias(name) for name, running in columns.items()),
+        )
+
+    if not is_cut:
+        return finished(local, lambda _name: F.lit(None))
+
     slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
     passed = slices.rowsBetween(Window.unboundedPreceding, -1)
     totals = [running.of_slices(F.col(name), passed).alias(name) for name, running in columns.items()]
@@ -105,8 +120,7 @@ def scan_slices(
         .select(*keys, SLICE, F.struct(*totals).alias("_carried"), F.row_number().over(slices).alias("_nth"))
         .where(F.col("_nth") > 1)
     )
-    combined = [running.combine(F.col("_carried")[name], F.col(name)).alias(name) for name, running in columns.items()]
-    return local.join(carried, [*keys, SLICE], "left").select(*sliced.columns, *combined)
+    return finished(local.join(carried, [*keys, SLICE], "left"), F.col("_carried").getField)
 
 
 def with_running(

@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
+    """``materialize``, taking numeric aggregates on the way instead of in a second pass. Nulls become 0."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return saved, {name: value or 0 for name, value in observation.get.items()}
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use ahead of a step that does far more work than its input size suggests.
 
