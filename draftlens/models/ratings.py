@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from draftlens.scaling.workspace import materialize
+from draftlens.scaling.workspace import cached, materialize
 
 RATINGS = "hero STRING, rating DOUBLE, side_bonus DOUBLE"
 
@@ -40,9 +40,11 @@ def fit_ratings(matches: DataFrame, penalty: float = 1.0, tolerance: float = TOL
         F.col("radiant_win").cast("double").alias("label"),
         _difference(F.col("radiant_vector"), F.col("dire_vector"), len(heroes)).alias("features"),
     )
-    fitted = LogisticRegression(
+    regression = LogisticRegression(
         family="binomial", regParam=penalty / count, standardization=False, tol=tolerance, maxIter=MAX_ITERATIONS
-    ).fit(examples)
+    )
+    with cached(examples):
+        fitted = regression.fit(examples)
 
     # Shifting all ratings alike changes no prediction, so at the minimum they average exactly zero.
     ratings = fitted.coefficients.toArray()

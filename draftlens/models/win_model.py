@@ -13,10 +13,10 @@ from draftlens.functions.heroes import TEAM_SIZE
 from draftlens.functions.points import to_points, to_units
 from draftlens.models.ratings import fit_ratings
 from draftlens.operators.picks import pick_sets
-from draftlens.operators.scoring import ALWAYS, ScoreSheet, add_up, cue, cues
+from draftlens.operators.scoring import ALWAYS, ScoreSheet, cue, cues
 from draftlens.operators.sessions import ALLY, ENEMY
 from draftlens.scaling.joins import broadcast_if_small
-from draftlens.scaling.workspace import materialize
+from draftlens.scaling.workspace import materialize, task_count
 
 SIDE, HERO = "side", "hero"
 EFFECTS = "kind STRING, hero STRING, other STRING, log_odds DOUBLE"
@@ -74,6 +74,7 @@ class WinModel:
     def score(self, matches: DataFrame, kinds: tuple[str, ...] = (SIDE, HERO, ALLY, ENEMY)) -> DataFrame:
         """Add ``p_radiant`` to ``whole_matches``. Effects are summed exactly, so equal teams score equally."""
         units = broadcast_if_small(self.effects.withColumn("log_odds", to_units(F.col("log_odds"))))
+        matches = matches.repartition(task_count(matches.sparkSession), "match_id")
         total = F.coalesce(F.sum(F.col("sign") * F.col("log_odds")), F.lit(0))
         scores = (
             _match_terms(matches, kinds)
@@ -81,7 +82,7 @@ class WinModel:
             .groupBy("match_id")
             .agg(_probability(total).alias("p_radiant"))
         )
-        return matches.join(scores, "match_id")
+        return matches.join(scores.hint("merge"), "match_id")
 
     def advise(self, drafts: DataFrame, top: int = 5) -> DataFrame:
         """``(draft_id, pos, hero, p_win, p_gain)``: the best next picks of every draft with room for an ally.
@@ -89,36 +90,18 @@ class WinModel:
         ``p_win`` is the chance of the allies and that hero against the enemies, on an unknown side and
         with average heroes in the open places. ``p_gain`` is how much the hero adds to that chance.
         """
-        sheet = ScoreSheet(self._advice_terms())
-        gathered = sheet.gather(
-            pick_sets(drafts).where(F.size("allies") < TEAM_SIZE),
-            ["draft_id"],
-            alone=F.lit([ALWAYS]),
-            ours=F.concat(cues(ALLY, "allies"), cues(ENEMY, "enemies")),
-            theirs=F.concat(cues(ALLY, "enemies"), cues(ENEMY, "allies")),
-            ally=F.col("allies"),
-            enemy=F.col("enemies"),
+        terms = self._advice_terms()
+        unfinished = pick_sets(drafts).where(F.size("allies") < TEAM_SIZE)
+        ranked = ScoreSheet(terms).rank(
+            _with_own_log_odds(unfinished, broadcast_if_small(terms)),
+            ["draft_id", "drafted"],
+            _seen_by("allies", "enemies"),
+            F.concat("allies", "enemies"),
+            top,
         )
-        alone = F.get("alone_vectors", 0)
-        worth = gathered.withColumns({team: add_up(F.col(f"{team}_vectors"), alone) for team in ("ours", "theirs")})
-
-        def twice_team(numbers: str, team: str) -> Column:
-            """A pair's effect is in the worth of both its heroes, so a hero's own is added a second time too."""
-            return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, at: total + F.col(team)[at] + alone[at])
-
-        drafted = (twice_team("ally_numbers", "ours") - twice_team("enemy_numbers", "theirs")) / 2
-        ranking = F.sort_array(sheet.standings(F.col("ours"), F.concat("ally_numbers", "enemy_numbers")))
-        advice = worth.select(
-            "draft_id", drafted.alias("drafted"), F.posexplode(F.slice(ranking, 1, top)).alias("index", "standing")
-        )
-        before = _probability(F.col("drafted"))
-        after = _probability(F.col("drafted") + sheet.score(F.col("standing")))
-        return sheet.with_name(advice, sheet.number(F.col("standing")), "hero").select(
-            "draft_id",
-            (F.col("index") + 1).cast("long").alias("pos"),
-            "hero",
-            after.alias("p_win"),
-            (after - before).alias("p_gain"),
+        before, after = _probability(F.col("drafted")), _probability(F.col("drafted") + F.col("score"))
+        return ranked.select(
+            "draft_id", "pos", F.col("name").alias("hero"), after.alias("p_win"), (after - before).alias("p_gain")
         )
 
     def _advice_terms(self) -> DataFrame:
@@ -133,6 +116,29 @@ class WinModel:
         return reduce(DataFrame.union, terms)
 
 
+def _seen_by(team: str, opponents: str) -> Column:
+    """A draft's cues for a hero on ``team``."""
+    return F.concat(F.lit([ALWAYS]), cues(ALLY, team), cues(ENEMY, opponents))
+
+
+def _with_own_log_odds(drafts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``drafted``, the allies' log odds before any further pick, in exact units."""
+    teams = [
+        F.struct(F.lit(sign).alias("sign"), F.col(team).alias("names"), _seen_by(team, opponents).alias("cues"))
+        for sign, team, opponents in ((1, "allies", "enemies"), (-1, "enemies", "allies"))
+    ]
+    # A pair's effect is met from both its heroes, and a hero's own only once.
+    halves = F.when(F.col("cue") == ALWAYS, 2).otherwise(1) * F.col("sign") * F.coalesce("score", F.lit(0))
+    return (
+        drafts.select("*", F.inline(F.array(*teams)))
+        .withColumn("name", F.explode_outer("names"))
+        .withColumn("cue", F.explode("cues"))
+        .join(terms, ["cue", "name"], "left")
+        .groupBy(*drafts.columns)
+        .agg(F.shiftright(F.sum(halves), 1).alias("drafted"))
+    )
+
+
 def _match_terms(matches: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """One row per effect at work in a match, with ``sign`` 1 if it works for radiant and -1 if for dire."""
     places = [(SIDE, 0, 0)] + [

@@ -62,7 +62,7 @@ def blended_advice(
 
     A pair's synergy is its win rate in points above 50. It counts from ``min_games`` games together.
     """
-    candidates = match_heroes.select("hero").distinct().withColumn("name", slug(F.col("hero")))
+    candidates = as_lookup(match_heroes.select("hero").distinct().withColumn("name", slug(F.col("hero"))))
     counters = matchups.join(candidates, "name").select(cue(ENEMY, F.col("other")), "hero", to_units(F.col("adv")))
     games, wins = (F.col(count).cast("decimal(19,0)") for count in ("games", "wins"))
     pairs = ally_pair_records(teams(whole_matches(match_heroes))).where(games >= min_games)

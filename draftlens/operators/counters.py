@@ -69,7 +69,12 @@ def hindsight_counters(matchups: DataFrame, matches: DataFrame) -> DataFrame:
 
 def advantage_sheet(matchups: DataFrame) -> ScoreSheet:
     """The advantages packed for scoring, with each opponent's slug as a cue."""
-    return ScoreSheet(matchups.select(F.col("other").alias("cue"), "name", to_units(F.col("adv")).alias("score")))
+    return ScoreSheet(advantage_terms(matchups))
+
+
+def advantage_terms(matchups: DataFrame) -> DataFrame:
+    """The advantages as scoring terms."""
+    return matchups.select(F.col("other").alias("cue"), "name", to_units(F.col("adv")).alias("score"))
 
 
 def _s_adv() -> Column:

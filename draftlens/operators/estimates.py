@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.functions.heroes import is_win
-from draftlens.operators.evidence import count_evidence
-from draftlens.operators.picks import WON, asks, pick_sets, qualifying_cue, unpicked
+from draftlens.functions.heroes import TEAM_SIZE
+from draftlens.operators.evidence import Evidence
+from draftlens.operators.picks import AS_ALLY, AS_ENEMY, asks, pick_sets, unpicked, win_facts
 from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
-from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup
+from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, measured_lookup
 from draftlens.scaling.workspace import materialize, task_count
 
-# With this many sampled matches, an estimate's standard error is below 0.8% of the qualifying matches.
-SAMPLED_MATCHES = 16_384
+# With this many sampled matches, an estimate's standard error is at most 1% of the qualifying matches.
+SAMPLED_MATCHES = 10_000
+
+# Drawing a sample pays only if it is at most this share of the store.
+MAX_SAMPLE_SHARE = 0.5
 
 # HyperLogLog sizes as powers of two. Their standard errors are about 1.1% and 0.4%.
 MATCH_SKETCH_BITS = 13
@@ -28,33 +31,50 @@ def estimate_best_picks(
 
     Matches are thinned by a hash of their id, to one in ``2 ** level``. A draft uses the highest level
     that leaves ``sampled_matches`` for its most played pick, so drafts of rare heroes are exact. The
-    whole sample is bounded by the hero pool, not by the store.
+    whole sample is bounded by the hero pool, not by the store. A small store is counted in full.
     """
-    facts = match_heroes.select("match_id", "hero", qualifying_cue().alias("cue"), F.when(is_win(), WON).alias("kind"))
-    level = F.greatest(F.floor(F.log2(F.count("*") / sampled_matches)), F.lit(0)).cast("int")
-    pick_levels = as_lookup(facts.groupBy("hero", "cue").agg(level.alias("level")))
-    cue_at_level = 2 * F.col("level") + F.col("cue")
+    facts = win_facts(match_heroes)
+    level = F.greatest(F.floor(F.log2(F.col("count") / sampled_matches)), F.lit(0)).cast("int")
+    pick_levels = facts.groupBy("hero", "cue").count().withColumn("level", level)
+    pick_levels, measured = measured_lookup(pick_levels, matches=F.sum("count") / (2 * TEAM_SIZE))
 
     def rank(questions: DataFrame) -> DataFrame:
         picks = asks(questions).join(pick_levels, ["hero", "cue"])
         picks = materialize(picks.withColumn("level", F.max("level").over(Window.partitionBy(QUESTION))))
-        wanted = as_lookup(picks.select("hero", "cue", "level").distinct())
-        drawn = facts.join(wanted, ["hero", "cue"]).where(F.pmod(F.xxhash64("match_id"), _thinning()) == 0)
-        sample = facts.join(as_lookup(drawn.select("match_id", "level").distinct()), "match_id")
-        sample = sample.withColumns({"cue": cue_at_level, "kind": F.when(F.isnotnull("kind"), F.col("level"))})
-        counts = count_evidence(materialize(sample), ["match_id", "level"], picks.withColumn("cue", cue_at_level))
-        estimates = unpicked(counts, questions).withColumnRenamed("kind", "level")
-        order = [(-F.col("n") * _thinning()).alias("minus_wins"), F.col("hero")]
-        return collect_ranking(estimates, [QUESTION], order, top)
+        wanted = picks.drop(QUESTION).distinct()
+        drawn = F.least(F.sum("count"), F.lit(measured["matches"])) / _thinning()
+        sample_size = sum(size for _, size in wanted.groupBy("level").agg(drawn).collect())
+        if sample_size <= MAX_SAMPLE_SHARE * measured["matches"]:
+            counts = _count_in_sample(facts, picks, as_lookup(wanted))
+        else:
+            counts = Evidence(facts, ["match_id"]).count(picks)
+        order = [(-F.col("n")).alias("minus_wins"), F.col("hero")]
+        return collect_ranking(unpicked(counts, questions), [QUESTION], order, top)
 
     ranked = ranking_rows(answer_each_once(pick_sets(drafts), list(LISTS), rank), ["draft_id"])
     return ranked.select("draft_id", "pos", "hero", (-F.col("minus_wins")).cast("double").alias("est_wins"))
 
 
+def _count_in_sample(facts: DataFrame, picks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Scaled counts over the matches that a level's thinning keeps and that hold a pick ``wanted`` there."""
+    drawn = facts.join(wanted, ["hero", "cue"]).where(F.pmod(F.xxhash64("match_id"), _thinning()) == 0)
+    sample = facts.join(as_lookup(drawn.select("match_id", "level").distinct()), "match_id")
+    cue_at_level = 2 * F.col("level") + F.col("cue")
+    sample = sample.withColumns({"cue": cue_at_level, "kind": F.when(F.isnotnull("kind"), F.col("level"))})
+    evidence = Evidence(materialize(sample.hint("rebalance", "match_id")), ["match_id", "level"])
+    counts = evidence.count(picks.select(QUESTION, "hero", cue_at_level.alias("cue")))
+    return counts.withColumnRenamed("kind", "level").withColumn("n", F.col("n") * _thinning())
+
+
 def estimate_qualifying_matches(match_heroes: DataFrame, drafts: DataFrame) -> DataFrame:
     """``(draft_id, est_matches)`` from the union of one sketch of match ids per pick; 0 only if none qualifies."""
-    sketch = F.hll_sketch_agg("match_id", MATCH_SKETCH_BITS).alias("sketch")
-    sketches = as_lookup(match_heroes.groupBy("hero", qualifying_cue().alias("cue")).agg(sketch))
+
+    def sketch(cue: int) -> Column:
+        matches = F.hll_sketch_agg(F.when(F.col("cue") == cue, F.col("match_id")), MATCH_SKETCH_BITS)
+        return F.struct(F.lit(cue).alias("cue"), matches.alias("sketch"))
+
+    by_hero = win_facts(match_heroes).groupBy("hero").agg(F.array(sketch(AS_ALLY), sketch(AS_ENEMY)).alias("both"))
+    sketches = as_lookup(by_hero.select("hero", F.inline("both")))
 
     def estimate(questions: DataFrame) -> DataFrame:
         picks = asks(questions.repartition(task_count(questions.sparkSession), QUESTION))

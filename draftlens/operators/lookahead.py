@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.columns import evaluate_once, let
+from draftlens.functions.columns import let
 from draftlens.functions.heroes import TEAM_SIZE, hero_set
 from draftlens.functions.points import to_points
-from draftlens.operators.counters import advantage_sheet
-from draftlens.operators.scoring import ScoreSheet, add_up
+from draftlens.operators.counters import advantage_terms
+from draftlens.operators.scoring import ALWAYS, ScoreSheet, cue, cues
+from draftlens.scaling.workspace import task_count
+
+AGAINST = "against"
 
 # How many of the most pressing replies every pick is tried against before it may be ruled out.
 PROBING_REPLIES = 4
@@ -25,20 +28,13 @@ def safest_picks(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
     assures some margin. Another pick follows only if the few replies that press the allies hardest
     leave it that margin.
     """
-    sheet = advantage_sheet(matchups)
-    sets = _unfinished(drafts).withColumn("may_reply", F.size("enemies") < TEAM_SIZE)
-    gathered = sheet.gather(sets, ["draft_id", "may_reply"], enemy=F.col("enemies"), ally=F.col("allies"))
-
-    def free_heroes_by(vectors: str) -> Column:
-        return F.sort_array(sheet.standings(add_up(F.col(vectors), sheet.zeros()), _taken()))
-
-    replies = F.when(F.col("may_reply") & (F.size("picks") > 1), free_heroes_by("ally_vectors"))
-    boards = gathered.withColumn("picks", evaluate_once(free_heroes_by("enemy_vectors")))
-    boards = boards.select("draft_id", "picks", evaluate_once(replies).alias("replies"))
+    sheet = _sheet_of_all_heroes(matchups)
+    against_pick = sheet.vectors().select("cue", F.col("vector").alias("against_pick"))
 
     def with_pick(rows: DataFrame, standing: Column) -> DataFrame:
         rows = sheet.with_name(rows.withColumn("picked", standing), sheet.number(F.col("picked")), "pick")
-        return sheet.with_vector(rows, "pick", "against_pick").withColumn("gain", sheet.score(F.col("picked")))
+        rows = rows.withColumns({"cue": cue(AGAINST, F.col("pick")), "gain": sheet.score(F.col("picked"))})
+        return rows.join(against_pick, "cue", "left")
 
     def after_pick(reply: Column) -> Column:
         """A reply's standing once its advantage over the pick is added; null for the pick itself."""
@@ -49,35 +45,72 @@ def safest_picks(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
     def margin(strongest: Column) -> Column:
         return F.col("gain") - F.coalesce(sheet.score(strongest), F.lit(0))
 
-    strongest = F.col("strongest")
-    of_all_replies = evaluate_once(F.array_min(F.transform("replies", after_pick)))
-    assured = with_pick(boards, F.get("picks", 0)).withColumn("strongest", of_all_replies)
-    boards = assured.select(*boards.columns, margin(strongest).alias("assured"))
+    boards = _boards(sheet, _unfinished(drafts))
+    assured = margin(F.array_min(F.transform("replies", after_pick)))
+    boards = with_pick(boards, F.get("picks", 0)).select(*boards.columns, assured.alias("assured"))
 
-    probes = (margin(after_pick(F.get("replies", index))) for index in range(PROBING_REPLIES))
-    hopeful = with_pick(boards, F.explode("picks")).where(F.least(*probes) >= F.col("assured"))
+    probed = F.least(*(after_pick(F.get("replies", index)) for index in range(PROBING_REPLIES)))
+    hopeful = with_pick(boards, F.explode("picks")).where(margin(probed) >= F.col("assured"))
+    strongest = F.col("strongest")
     best = (
-        hopeful.withColumn("strongest", of_all_replies)
+        hopeful.withColumn("replied", F.explode_outer("replies"))
+        .groupBy("draft_id", "picked", "gain")
+        .agg(F.min(after_pick(F.col("replied"))).alias("strongest"))
         .groupBy("draft_id")
-        .agg(F.min(F.struct(-margin(strongest), "pick", "gain", strongest)).alias("best"))
+        .agg(F.min(F.struct(-margin(strongest), sheet.number(F.col("picked")).alias("number"), "gain", strongest)).alias("best"))
         .select("draft_id", "best.*")
     )
     threat = F.col("gain") - margin(strongest)
-    return sheet.with_name(best, sheet.number(strongest), "reply").select(
+    return sheet.with_name(sheet.with_name(best, F.col("number"), "pick"), sheet.number(strongest), "reply").select(
         "draft_id", "pick", to_points(F.col("gain")).alias("gain"), "reply", to_points(threat).alias("threat")
     )
 
 
+def _boards(sheet: ScoreSheet, drafts: DataFrame) -> DataFrame:
+    """Each draft's free heroes ranked as ``picks`` against the enemies and as ``replies`` against the allies."""
+    is_reply = F.col("is_reply")
+    turns = drafts.withColumn("is_reply", F.explode(F.lit([False, True])))
+    turns = turns.where(~is_reply | (F.size("enemies") < TEAM_SIZE))
+    opposed = F.when(is_reply, F.col("allies")).otherwise(F.col("enemies"))
+    asked = F.array_append(cues(AGAINST, opposed), ALWAYS)
+    return (
+        sheet.rankings(turns, ["draft_id", "is_reply"], asked, F.concat("enemies", "allies"))
+        .repartition(task_count(drafts.sparkSession), "draft_id")
+        .groupBy("draft_id")
+        .agg(
+            F.max(F.when(~is_reply, F.col("ranking"))).alias("picks"),
+            F.max(F.when(is_reply, F.col("ranking"))).alias("replies"),
+        )
+    )
+
+
 def greedy_teams(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
     """Fill each draft's team step by step with the ``name`` that raises its ``cover`` most.
 
     A team's cover sums, over the enemies, the best positive advantage that any member has against
     each. Every step has a row, even one that gains nothing.
     """
-    sheet = advantage_sheet(matchups)
-    sets = _unfinished(drafts).where(F.size("enemies") > 0).withColumn("places", TEAM_SIZE - F.size("allies"))
-    gathered = sheet.gather(sets, ["draft_id", "places"], enemy=F.col("enemies"), ally=F.col("allies"))
-    steps = gathered.select("draft_id", F.posexplode(_greedy_steps(sheet)).alias("index", "added"))
+    sheet = _sheet_of_all_heroes(matchups)
+    wanted = F.create_map(
+        F.lit("vectors"), F.array_append(cues(AGAINST, "enemies"), ALWAYS),
+        F.lit("enemies"), "enemies",
+        F.lit("allies"), "allies",
+    )
+
+    def collected(name: str, column: str) -> Column:
+        return F.collect_list(F.when(F.col("list") == name, F.col(column))).alias(name)
+
+    steps = (
+        _unfinished(drafts)
+        .where(F.size("enemies") > 0)
+        .repartition(task_count(drafts.sparkSession), "draft_id")
+        .select("draft_id", (TEAM_SIZE - F.size("allies")).alias("places"), F.explode(wanted).alias("list", "cues"))
+        .withColumn("cue", F.explode("cues"))
+        .join(sheet.vectors(), "cue")
+        .groupBy("draft_id", "places")
+        .agg(collected("vectors", "vector"), collected("enemies", "number"), collected("allies", "number"))
+        .select("draft_id", F.posexplode(_greedy_steps(sheet)).alias("index", "added"))
+    )
     added = F.col("added")
     return sheet.with_name(steps, sheet.number(added), "name").select(
         "draft_id",
@@ -99,13 +132,16 @@ def _greedy_steps(sheet: ScoreSheet) -> Column:
     def above(vector: Column, level: Column) -> Column:
         return F.transform(vector, lambda units: F.greatest(units - level, F.lit(0)))
 
+    def lowered(vector: Column, level: Column) -> Column:
+        return F.when(level == 0, vector).otherwise(above(vector, level))
+
     def joined_by(before: Column, number: Column) -> Column:
         def gain(vector: Column) -> Column:
             return F.coalesce(F.get(vector, number), F.lit(0))
 
         return team(
             F.aggregate(before["improve"], before["cover"], lambda cover, vector: cover + gain(vector)),
-            F.transform(before["improve"], lambda vector: above(vector, gain(vector))),
+            F.transform(before["improve"], lambda vector: let(gain(vector), lambda level: lowered(vector, level))),
             F.array_append(before["taken"], number),
             before["steps"],
         )
@@ -116,19 +152,28 @@ def _greedy_steps(sheet: ScoreSheet) -> Column:
             after = joined_by(before, sheet.number(best)).withField("steps", F.array_append(before["steps"], step))
             return F.when(best.isNull(), before).otherwise(after)
 
-        return let(F.array_min(sheet.standings(add_up(before["improve"], sheet.zeros()), before["taken"])), add)
+        gains = F.aggregate(before["improve"], no_numbers, add_vector)
+        standings = F.transform(gains, lambda gain, number: sheet.standing(gain, number))
+        return let(let(standings, lambda of_all: best_free(of_all, before["taken"])), add)
+
+    def add_vector(total: Column, vector: Column) -> Column:
+        return F.when(F.size(total) == 0, vector).otherwise(F.zip_with(total, vector, lambda left, right: left + right))
 
-    zero = F.lit(0).cast("long")
-    positive = F.transform("enemy_vectors", lambda vector: above(vector, zero))
-    nobody = team(zero, positive, F.col("enemy_numbers"), F.array().cast("ARRAY<BIGINT>"))
-    allies = F.aggregate("ally_numbers", nobody, joined_by)
+    def best_free(standings: Column, taken: Column) -> Column:
+        return F.array_min(F.array_except(standings, F.transform(taken, lambda number: standings[number])))
+
+    zero, no_numbers = F.lit(0).cast("long"), F.array().cast("ARRAY<BIGINT>")
+    nobody = team(zero, F.transform("vectors", lambda vector: above(vector, zero)), F.col("enemies"), no_numbers)
+    allies = F.aggregate("allies", nobody, joined_by)
     return F.aggregate(F.array_repeat(zero, F.col("places")), allies, fill_place)["steps"]
 
 
+def _sheet_of_all_heroes(matchups: DataFrame) -> ScoreSheet:
+    """A sheet in which ``ALWAYS`` makes every hero a candidate, with a score of 0."""
+    against = advantage_terms(matchups).withColumn("cue", cue(AGAINST, F.col("cue")))
+    return ScoreSheet(against.union(matchups.select(F.lit(ALWAYS), "name", F.lit(0))))
+
+
 def _unfinished(drafts: DataFrame) -> DataFrame:
     sets = drafts.select("draft_id", hero_set("enemies").alias("enemies"), hero_set("allies").alias("allies"))
     return sets.where(F.size("allies") < TEAM_SIZE)
-
-
-def _taken() -> Column:
-    return F.concat("enemy_numbers", "ally_numbers")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.heroes import TEAM_SIZE, is_win
 from draftlens.operators.deliveries import Direction
 from draftlens.scaling.joins import rows_with_ids, split_large_groups
+from draftlens.scaling.workspace import use_all_cores
 
 HERO_ROW = ["match_id", "radiant_win", "hero", "radiant_team"]
 
@@ -74,7 +75,12 @@ def distinct_heroes(match_heroes: DataFrame) -> DataFrame:
 
 def broken_matches(match_heroes: DataFrame) -> DataFrame:
     """The matches that are not whole, with their rows per side and whether they hold both outcomes."""
-    return match_heroes.groupBy("match_id").agg(*_shape()).where(~_is_whole())
+    shapes = match_heroes.groupBy("match_id").agg(
+        F.count_if("radiant_team").alias("n_radiant"),
+        F.count_if(~F.col("radiant_team")).alias("n_dire"),
+        (F.min("radiant_win") != F.max("radiant_win")).alias("mixed_outcome"),
+    )
+    return shapes.where((F.col("n_radiant") != TEAM_SIZE) | (F.col("n_dire") != TEAM_SIZE) | F.col("mixed_outcome"))
 
 
 def whole_matches(match_heroes: DataFrame) -> DataFrame:
@@ -83,15 +89,18 @@ def whole_matches(match_heroes: DataFrame) -> DataFrame:
     The two teams are sorted arrays. An id with a runaway number of rows cannot be whole, and is set
     aside before any list is collected.
     """
-    hero, side = F.col("hero"), F.col("radiant_team")
     ordinary, _ = split_large_groups(match_heroes, ["match_id"])
-    matches = ordinary.groupBy("match_id").agg(
-        *_shape(),
-        F.max("radiant_win").alias("radiant_win"),
-        F.sort_array(F.collect_list(F.when(side, hero))).alias("radiant"),
-        F.sort_array(F.collect_list(F.when(~side, hero))).alias("dire"),
+    players = ordinary.select("match_id", F.struct("radiant_team", "radiant_win", "hero").alias("player"))
+    matches = use_all_cores(players, "match_id").groupBy("match_id")
+    matches = matches.agg(F.sort_array(F.collect_list("player")).alias("players"))
+    five_a_side = F.col("players.radiant_team") == F.lit([False] * TEAM_SIZE + [True] * TEAM_SIZE)
+    radiant_win = F.array_min("players.radiant_win")
+    return matches.where(five_a_side & (radiant_win == F.array_max("players.radiant_win"))).select(
+        "match_id",
+        radiant_win.alias("radiant_win"),
+        F.slice("players.hero", TEAM_SIZE + 1, TEAM_SIZE).alias("radiant"),
+        F.slice("players.hero", 1, TEAM_SIZE).alias("dire"),
     )
-    return matches.where(_is_whole()).select("match_id", "radiant_win", "radiant", "dire")
 
 
 def teams(matches: DataFrame) -> DataFrame:
@@ -104,15 +113,3 @@ def teams(matches: DataFrame) -> DataFrame:
         F.when(side, F.col("radiant")).otherwise(F.col("dire")).alias("heroes"),
         F.when(side, F.col("dire")).otherwise(F.col("radiant")).alias("opponents"),
     )
-
-
-def _shape() -> list[Column]:
-    return [
-        F.count_if("radiant_team").alias("n_radiant"),
-        F.count_if(~F.col("radiant_team")).alias("n_dire"),
-        (F.min("radiant_win") != F.max("radiant_win")).alias("mixed_outcome"),
-    ]
-
-
-def _is_whole() -> Column:
-    return (F.col("n_radiant") == TEAM_SIZE) & (F.col("n_dire") == TEAM_SIZE) & ~F.col("mixed_outcome")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import hero_set, is_win
-from draftlens.operators.evidence import count_evidence
+from draftlens.operators.evidence import Evidence
 from draftlens.operators.matches import broken_matches
 from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
@@ -47,15 +47,15 @@ def rank_picks(match_heroes: DataFrame, enemies: Iterable[str | None], allies: I
 
 def rank_picks_batch(match_heroes: DataFrame, drafts: DataFrame, key: Sequence[str] = ("draft_id",)) -> DataFrame:
     """``key`` plus the rows of ``rank_picks`` for the ``enemies`` and ``allies`` of every draft."""
-    answered = with_pick_ranking(match_heroes, pick_sets(drafts, key))
+    answered = with_pick_ranking(win_evidence(match_heroes), pick_sets(drafts, key))
     return ranking_rows(answered, key).select(*key, "hero", "wins", "pos")
 
 
-def with_pick_ranking(match_heroes: DataFrame, sets: DataFrame) -> DataFrame:
+def with_pick_ranking(evidence: Evidence, sets: DataFrame) -> DataFrame:
     """Add to ``pick_sets`` their ``ranking``, an array of ``(wins, hero)``; null without a qualifying match."""
 
     def rank(questions: DataFrame) -> DataFrame:
-        return collect_ranking(_wins(match_heroes, questions), [QUESTION], [F.col("wins"), F.col("hero")])
+        return collect_ranking(_wins(evidence, questions), [QUESTION], [F.col("wins"), F.col("hero")])
 
     return answer_each_once(sets, list(LISTS), rank)
 
@@ -65,7 +65,7 @@ def best_picks(match_heroes: DataFrame, drafts: DataFrame, top: int = 5) -> Data
 
     def rank(questions: DataFrame) -> DataFrame:
         order = [(-F.col("wins")).alias("minus_wins"), F.col("hero")]
-        return collect_ranking(_wins(match_heroes, questions), [QUESTION], order, top)
+        return collect_ranking(_wins(win_evidence(match_heroes), questions), [QUESTION], order, top)
 
     ranked = ranking_rows(answer_each_once(pick_sets(drafts), list(LISTS), rank), ["draft_id"])
     return ranked.select("draft_id", "pos", "hero", (-F.col("minus_wins")).alias("wins"))
@@ -86,7 +86,7 @@ def rank_picks_by_side(match_heroes: DataFrame, drafts: DataFrame) -> DataFrame:
     games, wins = F.col("games"), F.col("wins")
 
     def rank(questions: DataFrame) -> DataFrame:
-        counts = unpicked(count_evidence(facts, ["match_id", "side"], asks(questions)), questions)
+        counts = unpicked(Evidence(facts, ["match_id", "side"]).count(asks(questions)), questions)
         records = counts.groupBy(QUESTION, "hero").agg(
             F.sum("n").alias("games"), F.sum(F.when(F.col("kind") == WON, F.col("n")).otherwise(0)).alias("wins")
         )
@@ -110,9 +110,15 @@ def asks(questions: DataFrame) -> DataFrame:
     return lists.select(QUESTION, "cue", F.explode("heroes").alias("hero"))
 
 
-def qualifying_cue() -> Column:
-    """The role in which a stored row's hero makes its match qualify."""
-    return F.when(F.col("radiant_win"), AS_ENEMY).otherwise(AS_ALLY)
+def win_facts(match_heroes: DataFrame) -> DataFrame:
+    """Stored rows as facts: the ``cue`` is the role in which the hero makes its match qualify, and wins count."""
+    cue = F.when(F.col("radiant_win"), AS_ENEMY).otherwise(AS_ALLY)
+    return match_heroes.select("match_id", "hero", cue.alias("cue"), F.when(is_win(), WON).alias("kind"))
+
+
+def win_evidence(match_heroes: DataFrame, reuse: bool = False) -> Evidence:
+    """The stored matches, prepared for counting wins."""
+    return Evidence(win_facts(match_heroes), ["match_id"], reuse)
 
 
 def unpicked(counts: DataFrame, questions: DataFrame) -> DataFrame:
@@ -121,9 +127,8 @@ def unpicked(counts: DataFrame, questions: DataFrame) -> DataFrame:
     return counts.join(picked, QUESTION).where(~F.array_contains("picked", F.col("hero"))).drop("picked")
 
 
-def _wins(match_heroes: DataFrame, questions: DataFrame) -> DataFrame:
-    facts = match_heroes.withColumns({"cue": qualifying_cue(), "kind": F.when(is_win(), WON)})
-    return unpicked(count_evidence(facts, ["match_id"], asks(questions)), questions).withColumnRenamed("n", "wins")
+def _wins(evidence: Evidence, questions: DataFrame) -> DataFrame:
+    return unpicked(evidence.count(asks(questions)), questions).withColumnRenamed("n", "wins")
 
 
 def _names(heroes: Iterable[str | None]) -> list[str]:

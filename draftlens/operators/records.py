@@ -94,7 +94,8 @@ def similar_lineup_records(teams: DataFrame) -> DataFrame:
     Another line-up shares at most one of a line-up's five cores of four heroes, while the line-up itself
     is in all five. So the near record is the sum over the cores, less four times its own.
     """
-    same_core = Window.partitionBy("core")
+    # The leading hash lets the window's sort compare numbers instead of arrays of names.
+    same_core = Window.partitionBy(F.xxhash64("core"), "core")
     cores = lineup_records(teams).withColumn("core", F.explode(subsets("heroes", TEAM_SIZE, TEAM_SIZE - 1)))
     counts = ["games", "wins"]
     near = (

@@ -1,9 +1,9 @@
 """Additive scoring of candidate heroes, shared by every kind of advice that sums up pairwise terms.
 
 A draft holds *cues*, such as "this hero is an enemy", and a table of *terms* says what each cue adds
-to each candidate. Joining the two directly gives a row per draft, cue and candidate. Instead, a cue's
-terms are packed into one vector over the numbered candidates: a draft then joins to one row per cue
-and adds up a few arrays. The work per draft is the same whichever heroes it holds, so nothing is hot.
+to each candidate. Joining the two directly gives a row per draft, cue and candidate. Instead, the terms
+are pivoted into blocks of sixteen candidates, so one joined row feeds sixteen sums in generated code.
+Drafts are shuffled once, by their own key, and cost the same whichever heroes they hold.
 """
 
 from __future__ import annotations
@@ -13,13 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.columns import floor_div, let
-from draftlens.scaling.joins import measured_lookup
+from draftlens.functions.columns import floor_to
+from draftlens.scaling.joins import as_lookup, measured_lookup
 from draftlens.scaling.workspace import task_count
 
 # The cue that every draft may hold. Its terms make a hero a candidate whatever else is picked.
 ALWAYS = "always"
 
+BLOCK = 16
+
+# Stands for "no candidate" where a null would force Spark to box an array before sorting it.
+_ABSENT = 2**63 - 1
+
 
 def cue(role: str, hero: Column) -> Column:
     """The cue for one hero in a role. Where there is only one role, the hero's name itself will do."""
@@ -32,7 +37,7 @@ def cues(role: str, heroes: Column | str) -> Column:
 
 
 class ScoreSheet:
-    """Terms ``(cue, name, score)`` with integer scores, packed for scoring. Each pair occurs at most once.
+    """Terms ``(cue, name, score)`` with integer scores, packed for scoring. A repeated term counts once.
 
     Candidates are numbered from 0 in name order. A *standing* packs a candidate's total and number into
     one integer, such that the lowest standing is the highest total, with ties going to the first name.
@@ -40,15 +45,20 @@ class ScoreSheet:
 
     def __init__(self, terms: DataFrame) -> None:
         pool = terms.agg(F.sort_array(F.collect_set("name")).alias("names"))
-        numbers = pool.select(F.posexplode("names").alias("number", "name"))
-        entries = terms.join(numbers, "name").select("cue", F.struct("number", "score").alias("entry"))
-        rows = (
-            entries.unionByName(numbers.withColumnRenamed("name", "cue"), allowMissingColumns=True)
-            .groupBy("cue")
-            .agg(F.max("number").alias("number"), let(F.sort_array(F.collect_list("entry")), _vector).alias("vector"))
+        numbers = pool.select(F.posexplode("names").alias("candidate", "name"))
+        own_numbers = numbers.select(F.col("name").alias("cue"), "candidate", F.col("candidate").alias("number"))
+        blocks = (
+            terms.join(numbers, "name")
+            .unionByName(own_numbers, allowMissingColumns=True)
+            .groupBy("cue", floor_to(F.col("candidate"), BLOCK).alias("block"))
+            .agg(
+                F.max("number").alias("number"),
+                *(F.expr(f"max(score) FILTER (WHERE candidate % {BLOCK} = {at}) AS s{at}") for at in range(BLOCK)),
+            )
         )
-        self._rows, measures = measured_lookup(rows, candidates=F.count("number"))
-        self._size = max(measures["candidates"], 1)
+        self._blocks, measured = measured_lookup(blocks, candidates=F.count("number"))
+        self._candidates = measured["candidates"]
+        self._bits = self._candidates.bit_length()
 
     def rank(
         self,
@@ -59,87 +69,81 @@ class ScoreSheet:
         top: int | None = None,
         keep_unanswered: bool = False,
     ) -> DataFrame:
-        """``keep`` plus ``(pos, name, score)`` for the candidates that have a term for an ``asked`` cue.
+        """``rankings`` as rows of ``keep`` plus ``(pos, name, score)``.
 
-        The ``keep`` columns must tell the drafts apart. Heroes in ``taken``, by default the cues
-        themselves, are no candidates. ``keep_unanswered`` gives a draft without any a row of nulls.
+        ``keep_unanswered`` gives a draft without candidates one row of nulls.
         """
-        lists = {"asked": asked} if taken is None else {"asked": asked, "taken": taken}
-        taken_numbers = F.col("asked_numbers" if taken is None else "taken_numbers")
-        ranking = F.sort_array(self.standings(add_up(F.col("asked_vectors")), taken_numbers))
         unpack = F.posexplode_outer if keep_unanswered else F.posexplode
-        ranked = self.gather(drafts, keep, **lists).select(
-            *keep, unpack(ranking if top is None else F.slice(ranking, 1, top)).alias("index", "standing")
-        )
+        ranked = self.rankings(drafts, keep, asked, taken, top).select(*keep, unpack("ranking").alias("index", "standing"))
         standing = F.col("standing")
         return self.with_name(ranked, self.number(standing), "name").select(
             *keep, (F.col("index") + 1).cast("long").alias("pos"), "name", self.score(standing).alias("score")
         )
 
-    def gather(self, drafts: DataFrame, keep: Sequence[str], **lists: Column) -> DataFrame:
-        """``keep`` plus, per list, the ``<list>_vectors`` of its cues and the ``<list>_numbers`` of its heroes."""
-        found = (
+    def rankings(
+        self,
+        drafts: DataFrame,
+        keep: Sequence[str],
+        asked: Column,
+        taken: Column | None = None,
+        top: int | None = None,
+    ) -> DataFrame:
+        """``keep`` plus ``ranking``: the sorted standings of the candidates with a term for an ``asked`` cue.
+
+        The ``keep`` columns must tell the drafts apart. Heroes in ``taken``, by default the cues
+        themselves, are no candidates.
+        """
+        all_cues = F.col("asked") if taken is None else F.concat("asked", taken)
+        listed = (
             drafts.repartition(task_count(drafts.sparkSession), *keep)
-            .select(*keep, F.posexplode(F.array(*lists.values())).alias("list", "cues"))
-            .select(*keep, "list", F.explode_outer("cues").alias("cue"))
-            .join(self._rows, "cue", "left")
+            .withColumn("asked", asked)
+            .select(*keep, F.size("asked").alias("asked"), F.posexplode_outer(all_cues).alias("index", "listed"))
         )
-        collected = [
-            F.collect_list(F.when(F.col("list") == index, F.col(column))).alias(f"{name}_{column}s")
-            for index, name in enumerate(lists)
-            for column in ("vector", "number")
-        ]
-        return found.groupBy(*keep).agg(*collected)
+        is_asked = F.col("index") < F.col("asked")
+        is_taken = F.lit(True) if taken is None else ~is_asked
+        matters = (F.col("listed") == F.col("cue")) & (is_asked | F.isnotnull("number"))
+        totals = (
+            listed.join(self._blocks, matters, "left")
+            .groupBy(*keep, "block")
+            .agg(
+                F.bit_or(F.when(is_taken, F.expr("shiftleft(1, number - block)"))).alias("taken"),
+                *(F.expr(f"sum(if(index < asked, s{at}, NULL)) AS s{at}") for at in range(BLOCK)),
+            )
+        )
+        standings = F.array(*map(self._standing_in_block, range(BLOCK)))
+        if top == 1:
+            ordered = F.array(F.min(F.array_min(standings)))
+        else:
+            ordered = F.slice(F.sort_array(F.flatten(F.collect_list(standings))), 1, top or self._candidates)
+        return totals.groupBy(*keep).agg(F.array_remove(ordered, _ABSENT).alias("ranking"))
+
+    def vectors(self) -> DataFrame:
+        """A lookup of each ``cue`` with its own ``number`` and its ``vector`` of scores by number, 0 if absent."""
+        scores = F.expr(f"array({', '.join(f'coalesce(s{at}, 0L)' for at in range(BLOCK))})")
+        by_block = F.map_from_entries(F.collect_list(F.struct("block", scores)))
+        zeros = F.array_repeat(F.lit(0).cast("long"), BLOCK)
+        starts = F.sequence(F.lit(0), F.lit(self._candidates), F.lit(BLOCK))
+        padded = F.flatten(F.transform(starts, lambda block: F.coalesce(F.try_element_at("by_block", block), zeros)))
+        packed = self._blocks.groupBy("cue").agg(F.max("number").alias("number"), by_block.alias("by_block"))
+        return as_lookup(packed.select("cue", "number", F.slice(padded, 1, self._candidates).alias("vector")))
 
     def with_name(self, rows: DataFrame, number: Column, column: str) -> DataFrame:
         """Add the name of the candidate with this ``number`` as ``column``."""
-        names = self._rows.select(F.col("number").cast("long").alias("_number"), F.col("cue").alias(column))
+        names = self._blocks.select("number", "cue").toDF("_number", column)
         return rows.withColumn("_number", number).join(names, "_number", "left").drop("_number")
 
-    def with_vector(self, rows: DataFrame, cue_column: str, column: str) -> DataFrame:
-        """Add the vector of the cue in ``cue_column`` as ``column``."""
-        return rows.join(self._rows.select("cue", "vector").toDF(cue_column, column), cue_column, "left")
-
-    def zeros(self) -> Column:
-        """The vector that gives every candidate a score of 0."""
-        return F.array_repeat(F.lit(0).cast("long"), self._size)
-
-    def standings(self, totals: Column, taken_numbers: Column) -> Column:
-        """The standings, unsorted, of the candidates that have a total and are not taken."""
-
-        def free(standings: Column) -> Column:
-            taken = F.transform(taken_numbers, lambda number: F.get(standings, number))
-            return F.array_except(standings, F.array_append(taken, F.lit(None)))
-
-        return let(F.transform(totals, lambda total, number: self.standing(total, number)), free)
-
     def standing(self, score: Column, number: Column) -> Column:
         """Pack a candidate's total and number."""
-        return number - score * self._size
+        return number - score * 2**self._bits
 
     def score(self, standing: Column) -> Column:
         """The total in a standing."""
-        return -floor_div(standing, self._size)
+        return -F.shiftright(standing, self._bits)
 
     def number(self, standing: Column) -> Column:
         """The candidate's number in a standing."""
-        return F.pmod(standing, F.lit(self._size)).cast("int")
-
-
-def add_up(vectors: Column, start: Column | None = None) -> Column:
-    """The sum of an array of vectors. A candidate is null in it only if it is null in all, and in ``start``."""
-
-    def add(total: Column, vector: Column) -> Column:
-        return F.zip_with(total, vector, lambda left, right: F.coalesce(left + right, left, right))
-
-    return F.aggregate(vectors, F.array().cast("ARRAY<BIGINT>") if start is None else start, add)
-
-
-def _vector(entries: Column) -> Column:
-    """Spread sorted ``(number, score)`` entries over an array indexed by number, with nulls between them."""
-
-    def padded(entry: Column, index: Column) -> Column:
-        gap = entry["number"] - F.coalesce(F.get(entries, index - 1)["number"], F.lit(-1)) - 1
-        return F.array_append(F.array_repeat(F.lit(None).cast("long"), gap), entry["score"].cast("long"))
+        return standing.bitwiseAND(2**self._bits - 1).cast("int")
 
-    return F.flatten(F.transform(entries, padded))
+    def _standing_in_block(self, at: int) -> Column:
+        is_free = f"coalesce(taken, 0) & {2**at} = 0"
+        return F.expr(f"coalesce(if({is_free}, block + {at} - s{at} * {2**self._bits}, NULL), {_ABSENT})")

@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -49,6 +51,24 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return saved, {name: value or 0 for name, value in observation.get.items()}
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in memory for a few passes. Their lineage stays, so a lost executor costs only time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that would leave most cores idle, by ``keys`` if any. Larger scans are left alone.
+
+    These tables compress so well that a single split can hold minutes of work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use ahead of a step that does far more work than its input size suggests.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from draftlens import schemas
+from draftlens.scaling.workspace import use_all_cores
 from draftlens.sources.folders import Folder
 
 
@@ -24,15 +25,6 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_all_cores(read_input(spark, data_dir, name))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle. Larger scans are never shuffled.
-
-    Markup and JSON compress so well that a single split can hold minutes of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def follow(spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of the Parquet files that keep arriving in a folder or its subfolders."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import json
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -53,3 +56,32 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         elif not left.equals(right):
             at = next(at for at, pair in enumerate(zip(left, right)) if pair[0] != pair[1])
             raise AssertionError(f"{actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}")
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def index_page(*heroes: str) -> str:
+    """A made-up index page: ten menu links, then the heroes."""
+    return "".join(f'<a href="/heroes/{link}">x</a>' for link in [*(f"menu{n}" for n in range(10)), *heroes])
+
+
+def matchup_page(*cells: tuple[str, str]) -> str:
+    """A made-up matchup page with a row for each ``(opponent, text of the advantage cell)``."""
+    row = '<tr data-link-to="/heroes/{}"><td></td><td>x</td><td>{}</td></tr>'
+    return f"<table>{''.join(row.format(*cell) for cell in cells)}</table>"
+
+
+def payload(heroes: Iterable[str | None] = "ABCDEFGHIJ", without: str = "", **fields: object) -> str:
+    """A made-up payload of a long-finished radiant win, with ``fields`` changed and one left out."""
+    match = {"start_time": 0, "radiant_win": True, "players": [{"hero_name": hero} for hero in heroes], **fields}
+    return json.dumps({name: value for name, value in match.items() if name != without})
+
+
+def match_rows(match_id: int, radiant: Iterable[str], dire: Iterable[str], radiant_win: bool) -> list[tuple]:
+    """The ``match_heroes`` rows of one match."""
+    return [(match_id, radiant_win, hero, side) for side, team in ((True, radiant), (False, dire)) for hero in team]
