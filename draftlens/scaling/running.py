@@ -30,11 +30,21 @@ class Frame(Enum):
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate that can be computed slice by slice."""
+    """An aggregate that can be computed slice by slice.
+
+    ``of_rows`` aggregates rows, ``of_slices`` aggregates the totals of slices over a window, and
+    ``combine`` joins what was carried in with a slice's own part. Grouping keeps no row order, so an
+    aggregate that needs one also has ``of_unordered_rows``, given a row's position and whether to ascend.
+    """
 
     of_rows: Column
     of_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    of_unordered_rows: Callable[[Column, bool], Column] | None = None
+
+    def of_slice(self, position: Column, ascending: bool) -> Column:
+        """The total of a slice, as a grouped aggregate."""
+        return self.of_unordered_rows(position, ascending) if self.of_unordered_rows else self.of_rows
 
 
 def running_sum(value: Column) -> Running:
@@ -58,10 +68,16 @@ def running_min(value: Column) -> Running:
 
 def running_list(value: Column) -> Running:
     """The non-null values, ending with the one nearest to the current row."""
+
+    def sorted_by(position: Column, ascending: bool) -> Column:
+        placed = F.when(value.isNotNull(), F.struct(position, value.alias("value")))
+        return F.sort_array(F.collect_list(placed), ascending)["value"]
+
     return Running(
         F.collect_list(value),
         lambda total, slices: F.flatten(F.collect_list(total).over(slices)),
         lambda carried, local: F.concat(F.coalesce(carried, F.array()), local),
+        sorted_by,
     )
 
 
@@ -69,7 +85,7 @@ def running_set(value: Column) -> Running:
     """The distinct non-null values, sorted."""
     return Running(
         F.collect_set(value),
-        lambda total, slices: F.array_distinct(F.flatten(F.collect_list(total).over(slices))),
+        lambda total, slices: F.array_distinct(F.flatten(F.collect_set(F.sort_array(total)).over(slices))),
         lambda carried, local: F.sort_array(F.array_union(F.coalesce(carried, F.array()), local)),
     )
 
@@ -96,31 +112,29 @@ def scan_slices(
     The same slices serve any number of scans, also by finer ``keys`` than they were cut by. Keys must
     not be null, and ``order`` must be unique within a group. Without keys, all rows are one group.
     """
-    direction = F.desc if frame is Frame.LATER else F.asc
-    is_cut = SLICE in sliced.columns
-    in_slice = Window.partitionBy([*keys, SLICE] if is_cut else [*keys]).orderBy(*map(direction, order))
-    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, 0 if frame is Frame.SO_FAR else -1)
-    local = sliced.select("*", *(running.of_rows.over(in_slice).alias(name) for name, running in columns.items()))
+    ascending, is_cut = frame is not Frame.LATER, SLICE in sliced.columns
+    direction = F.asc if ascending else F.desc
 
-    def finished(rows: DataFrame, carried: Callable[[str], Column]) -> DataFrame:
-        return rows.select(
-            *sliced.columns,
-            *(running.combine(carried(name), F.col(name)).alias(name) for name, running in columns.items()),
-        )
+    def each(expression: Callable[[str, Running], Column]) -> list[Column]:
+        return [expression(name, running).alias(name) for name, running in columns.items()]
 
+    in_slice = Window.partitionBy([*keys, SLICE] if is_cut else [*keys]).orderBy(*map(direction, order))
+    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, 0 if frame is Frame.SO_FAR else -1)
+    local = sliced.select("*", *each(lambda _, running: running.of_rows.over(in_slice)))
     if not is_cut:
-        return finished(local, lambda _name: F.lit(None))
+        return local.select(*sliced.columns, *each(lambda name, running: running.combine(F.lit(None), F.col(name))))
 
     slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
     passed = slices.rowsBetween(Window.unboundedPreceding, -1)
-    totals = [running.of_slices(F.col(name), passed).alias(name) for name, running in columns.items()]
     carried = (
         sliced.groupBy(*keys, SLICE)
-        .agg(*(running.of_rows.alias(name) for name, running in columns.items()))
-        .select(*keys, SLICE, F.struct(*totals).alias("_carried"), F.row_number().over(slices).alias("_nth"))
+        .agg(*each(lambda _, running: running.of_slice(F.struct(*order), ascending)))
+        .withColumn("_carried", F.struct(*each(lambda name, running: running.of_slices(F.col(name), passed))))
+        .select(*keys, SLICE, "_carried", F.row_number().over(slices).alias("_nth"))
         .where(F.col("_nth") > 1)
     )
-    return finished(local.join(carried, [*keys, SLICE], "left"), F.col("_carried").getField)
+    combined = each(lambda name, running: running.combine(F.col("_carried")[name], F.col(name)))
+    return local.join(carried, [*keys, SLICE], "left").select(*sliced.columns, *combined)
 
 
 def with_running(

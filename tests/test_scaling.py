@@ -21,7 +21,8 @@ def test_running_aggregates_cross_slices(frame, as_if_huge, keys, window):
     value = F.col("value")
     kinds = (running.running_sum, running.running_max, running.running_min, running.running_list, running.running_set)
     columns = {kind.__name__: kind(value) for kind in kinds}
-    result = running.with_running(frame("key STRING, at BIGINT, value BIGINT", table), keys, ["at"], columns, window)
+    shuffled = frame("key STRING, at BIGINT, value BIGINT", chance.sample(table, len(table)))
+    result = running.with_running(shuffled, keys, ["at"], columns, window)
 
     expected = []
     for index, row in enumerate(table):
