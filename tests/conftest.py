@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from draftlens.operators import bitmaps, evidence
 from draftlens.scaling import joins
 from draftlens.session import build_session
 from draftlens.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import arrow_table
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # The tests run many short jobs, which end before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # Far from UTC, so that any dependence on the session's zone shows.
@@ -31,14 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def frame(spark):
-    """Build a DataFrame from tuples. Columns that a tuple leaves out at its end are null."""
-
-    def build(schema: str, rows):
-        struct = StructType.fromDDL(schema)
-        table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-        return spark.createDataFrame(table, struct)
-
-    return build
+    """Build a DataFrame from a schema and tuples, as ``arrow_table`` reads them."""
+    return lambda schema, tuples: spark.createDataFrame(arrow_table(schema, tuples))
 
 
 @pytest.fixture

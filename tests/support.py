@@ -12,6 +12,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from draftlens import schemas
 from draftlens.plans import sql
@@ -22,6 +24,12 @@ def sample_dir(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
+def arrow_table(schema: str, tuples: Iterable[tuple]) -> pa.Table:
+    """A table with a Spark schema. Columns that a tuple leaves out at its end are null."""
+    struct = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in tuples], to_arrow_schema(struct))
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of its columns, as sorted tuples with nulls first."""
     collected = (frame.select(*columns) if columns else frame).collect()
