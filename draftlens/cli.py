@@ -66,7 +66,7 @@ def _matches(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.mode is not MatchMode.QUERY:
         print(f"Appended {result.count()} rows.")
     elif not options.output:
-        result.show(SHOWN_ROWS, truncate=False)
+        _deliver(result)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -80,13 +80,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _counter(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rank the counters to one list of enemies, best first."""
-    rank_counters(Store(spark, options.store).matchups.read(), options.enemies).show(SHOWN_ROWS, truncate=False)
+    _deliver(rank_counters(Store(spark, options.store).matchups.read(), options.enemies))
 
 
 def _pick(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rank the picks for one draft, best last."""
     enemies, allies = ([name.lower() for name in names] for names in (options.enemies, options.allies))
-    rank_picks(Store(spark, options.store).match_heroes.read(), enemies, allies).show(SHOWN_ROWS, truncate=False)
+    _deliver(rank_picks(Store(spark, options.store).match_heroes.read(), enemies, allies))
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,9 +112,24 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or write the result of a ready-made run over a folder of input tables."""
-    result = ready_made_runs()[options.name](spark, options.input)
-    if options.output:
-        publish(result, options.output)
+    _deliver(ready_made_runs()[options.name](spark, options.input), options.output)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show one of a store's tables, or write it as plain Parquet."""
+    _deliver(Store(spark, options.store).table(options.table).read(), options.output)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the many small writes of a store's tables. No other job may be writing meanwhile."""
+    store = Store(spark, options.store)
+    for name in options.tables:
+        store.table(name).compact()
+
+
+def _deliver(result: DataFrame, output: str | None = None) -> None:
+    if output:
+        publish(result, output)
     else:
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -171,4 +186,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "input")
     run.add_argument("name", choices=ready_made_runs(), metavar="name", help="one of: %(choices)s")
     run.add_argument("--output", help=folders["output"])
+
+    export = command("export", _export, "store")
+    export.add_argument("table", choices=Store.table_names(), metavar="table", help="one of: %(choices)s")
+    export.add_argument("--output", help=folders["output"])
+
+    compact = command("compact", _compact, "store")
+    compact.add_argument("--tables", nargs="+", choices=Store.table_names(), metavar="table", help="default: all")
+    compact.set_defaults(tables=Store.table_names())
     return parser

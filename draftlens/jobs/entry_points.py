@@ -1,6 +1,7 @@
 """The two end-to-end jobs, from a folder of input tables and a store to a folder of answers.
 
-A store that lacks its main table starts from the input folder's copy of it, or else empty.
+A store that lacks its main table starts from the input folder's table of that name, or else empty.
+A run that only answers writes nothing to the store.
 Output folders must not exist yet; nothing is overwritten.
 """
 
@@ -15,7 +16,7 @@ from draftlens.operators import prompts
 from draftlens.operators.deliveries import Direction
 from draftlens.sources.inputs import has_input, read_documents, read_input
 from draftlens.sources.store import Store
-from draftlens.sources.tables import Table, publish
+from draftlens.sources.tables import publish
 
 
 class MatchMode(str, Enum):
@@ -30,12 +31,12 @@ class MatchMode(str, Enum):
 def run_counter_job(input_dir: str, store: Store, output_dir: str, update: bool = False) -> DataFrame:
     """Answer every line of ``counter_events`` from the stored advantages, refreshed first if ``update``."""
     spark = store.spark
-    import_if_absent(store, store.matchups, input_dir, "matchups")
     index_pages = read_documents(spark, input_dir, "index_pages")
     if update:
+        store.matchups.create_if_absent(_current(store, input_dir, "matchups"))
         refresh.refresh(store, index_pages, read_documents(spark, input_dir, "matchup_pages"))
-    events = read_input(spark, input_dir, "counter_events")
-    return publish(prompts.answer_counter_lines(store.matchups.read(), index_pages, events), output_dir)
+    matchups, events = _current(store, input_dir, "matchups"), read_input(spark, input_dir, "counter_events")
+    return publish(prompts.answer_counter_lines(matchups, index_pages, events), output_dir)
 
 
 def run_match_job(
@@ -51,18 +52,20 @@ def run_match_job(
     Returns the appended rows or the answers, and also writes them if there is an ``output_dir``.
     """
     spark, mode = store.spark, MatchMode(mode)
-    if mode is not MatchMode.QUERY and now is None:
-        raise ValueError("A load needs `now` to tell which matches are old enough.")
-    import_if_absent(store, store.match_heroes, input_dir, "match_heroes")
+    match_heroes = _current(store, input_dir, "match_heroes")
     if mode is MatchMode.QUERY:
-        result = prompts.answer_pick_lines(store.match_heroes.read(), read_input(spark, input_dir, "pick_events"))
+        result = prompts.answer_pick_lines(match_heroes, read_input(spark, input_dir, "pick_events"))
+    elif now is None:
+        raise ValueError("A load needs `now` to tell which matches are old enough.")
     else:
+        store.match_heroes.create_if_absent(match_heroes)
         directions = list(Direction) if mode is MatchMode.BOTH else [mode.value]
         result = ingest.walk(store, read_documents(spark, input_dir, "raw_matches"), directions, now, seed_id)
     return publish(result, output_dir) if output_dir else result
 
 
-def import_if_absent(store: Store, table: Table, input_dir: str, name: str) -> None:
-    """Start one of the store's tables from the input table ``name``, or empty if there is none."""
-    spark = store.spark
-    table.create_if_absent(read_input(spark, input_dir, name) if has_input(spark, input_dir, name) else None)
+def _current(store: Store, input_dir: str, name: str) -> DataFrame:
+    table = store.table(name)
+    if not table.exists() and has_input(store.spark, input_dir, name):
+        return read_input(store.spark, input_dir, name)
+    return table.read()

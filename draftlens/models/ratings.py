@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.linalg import VectorUDT
@@ -50,7 +51,8 @@ def fit_ratings(matches: DataFrame, penalty: float = 1.0, tolerance: float = TOL
     ratings = fitted.coefficients.toArray()
     ratings = ratings - ratings.mean()
     side_bonus = max(-MAX_SIDE_BONUS, min(fitted.intercept, MAX_SIDE_BONUS))
-    return spark.createDataFrame([(hero, rating, side_bonus) for hero, rating in zip(heroes, ratings.tolist())], RATINGS)
+    table = spark.createDataFrame(pa.table({"hero": heroes, "rating": ratings}))
+    return table.withColumn("side_bonus", F.lit(side_bonus))
 
 
 def hero_strengths(matches: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,14 +105,20 @@ class WinModel:
 
     def _advice_terms(self) -> DataFrame:
         """What a hero is worth by itself, and what each ally or enemy adds to that."""
-        kind, units = F.col("kind"), to_units(F.col("log_odds"))
-        own = self.effects.where(kind == HERO).select(F.lit(ALWAYS), "hero", units)
-        terms = [own.toDF("cue", "name", "score")]
-        for role, mirrored in ((ALLY, units), (ENEMY, -units)):
-            pairs = self.effects.where(kind == role)
-            terms.append(pairs.select(cue(role, F.col("other")), "hero", units))
-            terms.append(pairs.select(cue(role, F.col("hero")), "other", mirrored))
-        return reduce(DataFrame.union, terms)
+        kind, hero, other, units = F.col("kind"), F.col("hero"), F.col("other"), to_units(F.col("log_odds"))
+
+        def term(seen: Column, name: Column, score: Column) -> Column:
+            return F.struct(seen.alias("cue"), name.alias("name"), score.alias("score"))
+
+        def both_ways(role: str, mirrored: Column) -> Column:
+            return F.array(term(cue(role, other), hero, units), term(cue(role, hero), other, mirrored))
+
+        terms = (
+            F.when(kind == HERO, F.array(term(F.lit(ALWAYS), hero, units)))
+            .when(kind == ALLY, both_ways(ALLY, units))
+            .when(kind == ENEMY, both_ways(ENEMY, -units))
+        )
+        return self.effects.select(F.inline(terms))
 
 
 def _seen_by(team: str, opponents: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.columns import evaluate_once, let
 from draftlens.functions.markup import marked_rows
 from draftlens.operators.catalog import HERO_PATH, hero_catalog, known_heroes
-from draftlens.scaling.joins import salted_join
+from draftlens.scaling.joins import as_lookup, salted_join
 
 PAIR = ["name", "other"]
 
@@ -48,7 +48,8 @@ def pages_of(pages: DataFrame, known: DataFrame) -> DataFrame:
 
 def newest_pages(pages: DataFrame) -> DataFrame:
     """``(name, html)`` of each hero's last fetch that returned anything."""
-    return pages.where(F.isnotnull("html")).groupBy("name").agg(F.max_by("html", "fetch_seq").alias("html"))
+    newest = pages.where(F.isnotnull("html")).groupBy("name").agg(F.max("fetch_seq").alias("fetch_seq"))
+    return pages.join(as_lookup(newest), ["name", "fetch_seq"], "left_semi").select("name", "html").distinct()
 
 
 def upsert_matchups(existing: DataFrame, incoming: DataFrame) -> DataFrame:

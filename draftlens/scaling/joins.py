@@ -64,14 +64,13 @@ def salted_join(
     key_counts = rows.groupBy(*on).count() if key_counts is None else key_counts
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(spark)))
     hot = key_counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = hot.select(F.xxhash64(*on), salts).collect()
-    if not hot:
+    hot = hot.groupBy(F.xxhash64(*on).alias("_key")).agg(F.max(salts).alias("_salts"))
+    hot, measured = materialize_measured(hot, keys=F.count("*"))
+    if not measured["keys"]:
         return rows.join(lookup, list(on), how)
 
-    salts_by_key = F.broadcast(spark.createDataFrame(list(dict(hot).items()), "_key BIGINT, _salts BIGINT"))
-
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*on)).join(salts_by_key, "_key", "left").fillna({"_salts": 1})
+        return side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1})
 
     left = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
     right = with_salts(lookup).select(

@@ -74,4 +74,5 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes partitions by their bytes, and would run such a step on too few cores.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

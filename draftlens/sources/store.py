@@ -98,6 +98,15 @@ class Store:
         schema = "hour_start BIGINT, status STRING, deliveries BIGINT, matches BIGINT, share DOUBLE"
         return self._keyed("fetch_health", schema, "hour_start", "status")
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The names of all tables that a store can hold."""
+        return [name for name, member in vars(cls).items() if isinstance(member, cached_property)]
+
+    def table(self, name: str) -> Table:
+        """One of ``table_names``."""
+        return getattr(self, name)
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job records its progress. It lives and moves with the tables it describes."""
         return f"{self.folder}/checkpoints/{job}"

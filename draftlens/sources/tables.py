@@ -68,6 +68,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite many small writes as one, in files that cover disjoint ranges of ``sort_by``."""
+        if len(self._live_writes()) < 2:
+            return
         rows = self.read()
         self.replace(rows.repartitionByRange(*self._sort_by) if self._sort_by else rows.hint("rebalance"))
 
