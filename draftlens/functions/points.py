@@ -7,7 +7,6 @@ break differently from run to run. Scores are therefore added as whole millionth
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 UNITS_PER_POINT = 1_000_000
 

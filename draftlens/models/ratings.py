@@ -60,7 +60,10 @@ def hero_strengths(matches: DataFrame) -> DataFrame:
     matches = materialize(matches)
     games = matches.select(F.explode(F.concat("radiant", "dire")).alias("hero")).groupBy("hero").count()
     return games.join(fit_ratings(matches), "hero").select(
-        "hero", F.col("count").alias("games"), F.exp("rating").alias("strength"), F.exp("side_bonus").alias("side_factor")
+        "hero",
+        F.col("count").alias("games"),
+        F.exp("rating").alias("strength"),
+        F.exp("side_bonus").alias("side_factor"),
     )
 
 
@@ -69,5 +72,6 @@ def _difference(plus: Column, minus: Column, size: int) -> Column:
     added, subtracted = (F.unwrap_udt(vector)["indices"] for vector in (plus, minus))
     indices = F.sort_array(F.concat(added, subtracted))
     values = F.transform(indices, lambda index: F.when(F.array_contains(added, index), 1).otherwise(-1))
-    sparse = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    sparse = F.struct(*(value.alias(name) for name, value in fields.items()))
     return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

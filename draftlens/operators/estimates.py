@@ -89,7 +89,8 @@ def estimate_distinct_lineups(teams: DataFrame) -> DataFrame:
     """Per hero, its exact number of ``teams`` and an estimate of the distinct line-ups among them."""
     members = teams.withColumn("lineup", F.xxhash64("heroes")).select("lineup", F.explode("heroes").alias("hero"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("lineup", LINEUP_SKETCH_BITS))
-    return members.groupBy("hero").agg(F.count("*").alias("teams"), F.least(estimate, F.count("*")).alias("est_lineups"))
+    count = F.count("*")
+    return members.groupBy("hero").agg(count.alias("teams"), F.least(estimate, count).alias("est_lineups"))
 
 
 def _thinning() -> Column:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.columns import let
 from draftlens.functions.heroes import TEAM_SIZE, hero_set
 from draftlens.functions.points import to_points
 from draftlens.operators.counters import advantage_terms
@@ -52,18 +53,18 @@ def safest_picks(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
     probed = F.least(*(after_pick(F.get("replies", index)) for index in range(PROBING_REPLIES)))
     hopeful = with_pick(boards, F.explode("picks")).where(margin(probed) >= F.col("assured"))
     strongest = F.col("strongest")
+    choice = F.struct(-margin(strongest), sheet.number(F.col("picked")).alias("number"), "gain", strongest)
     best = (
         hopeful.withColumn("replied", F.explode_outer("replies"))
         .groupBy("draft_id", "picked", "gain")
         .agg(F.min(after_pick(F.col("replied"))).alias("strongest"))
         .groupBy("draft_id")
-        .agg(F.min(F.struct(-margin(strongest), sheet.number(F.col("picked")).alias("number"), "gain", strongest)).alias("best"))
+        .agg(F.min(choice).alias("best"))
         .select("draft_id", "best.*")
     )
-    threat = F.col("gain") - margin(strongest)
-    return sheet.with_name(sheet.with_name(best, F.col("number"), "pick"), sheet.number(strongest), "reply").select(
-        "draft_id", "pick", to_points(F.col("gain")).alias("gain"), "reply", to_points(threat).alias("threat")
-    )
+    named = sheet.with_name(sheet.with_name(best, F.col("number"), "pick"), sheet.number(strongest), "reply")
+    gain, threat = to_points(F.col("gain")), to_points(F.col("gain") - margin(strongest))
+    return named.select("draft_id", "pick", gain.alias("gain"), "reply", threat.alias("threat"))
 
 
 def _boards(sheet: ScoreSheet, drafts: DataFrame) -> DataFrame:
@@ -91,11 +92,8 @@ def greedy_teams(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
     each. Every step has a row, even one that gains nothing.
     """
     sheet = _sheet_of_all_heroes(matchups)
-    wanted = F.create_map(
-        F.lit("vectors"), F.array_append(cues(AGAINST, "enemies"), ALWAYS),
-        F.lit("enemies"), "enemies",
-        F.lit("allies"), "allies",
-    )
+    lists = {"vectors": F.array_append(cues(AGAINST, "enemies"), ALWAYS), "enemies": "enemies", "allies": "allies"}
+    wanted = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
 
     def collected(name: str, column: str) -> Column:
         return F.collect_list(F.when(F.col("list") == name, F.col(column))).alias(name)
@@ -109,63 +107,34 @@ def greedy_teams(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
         .join(sheet.vectors(), "cue")
         .groupBy("draft_id", "places")
         .agg(collected("vectors", "vector"), collected("enemies", "number"), collected("allies", "number"))
-        .select("draft_id", F.posexplode(_greedy_steps(sheet)).alias("index", "added"))
+        .select("draft_id", F.posexplode(_greedy_steps()).alias("index", "added"))
     )
-    added = F.col("added")
-    return sheet.with_name(steps, sheet.number(added), "name").select(
-        "draft_id",
-        (F.col("index") + 1).cast("long").alias("step"),
-        "name",
-        to_points(sheet.score(added)).alias("cover"),
+    number, cover = F.col("added")[0], F.col("added")[1]
+    return sheet.with_name(steps, number.cast("int"), "name").select(
+        "draft_id", (F.col("index") + 1).cast("long").alias("step"), "name", to_points(cover).alias("cover")
     )
 
 
-def _greedy_steps(sheet: ScoreSheet) -> Column:
-    """The standing of each added hero, with the cover after it as its score.
-
-    A team keeps, per enemy, the vector of how much each hero would still ``improve`` on its members.
-    """
-
-    def team(cover: Column, improve: Column, taken: Column, steps: Column) -> Column:
-        return F.struct(cover.alias("cover"), improve.alias("improve"), taken.alias("taken"), steps.alias("steps"))
-
-    def above(vector: Column, level: Column) -> Column:
-        return F.transform(vector, lambda units: F.greatest(units - level, F.lit(0)))
-
-    def lowered(vector: Column, level: Column) -> Column:
-        return F.when(level == 0, vector).otherwise(above(vector, level))
-
-    def joined_by(before: Column, number: Column) -> Column:
-        def gain(vector: Column) -> Column:
-            return F.coalesce(F.get(vector, number), F.lit(0))
-
-        return team(
-            F.aggregate(before["improve"], before["cover"], lambda cover, vector: cover + gain(vector)),
-            F.transform(before["improve"], lambda vector: let(gain(vector), lambda level: lowered(vector, level))),
-            F.array_append(before["taken"], number),
-            before["steps"],
-        )
-
-    def fill_place(before: Column, _place: Column) -> Column:
-        def add(best: Column) -> Column:
-            step = sheet.standing(before["cover"] + sheet.score(best), sheet.number(best))
-            after = joined_by(before, sheet.number(best)).withField("steps", F.array_append(before["steps"], step))
-            return F.when(best.isNull(), before).otherwise(after)
-
-        gains = F.aggregate(before["improve"], no_numbers, add_vector)
-        standings = F.transform(gains, lambda gain, number: sheet.standing(gain, number))
-        return let(let(standings, lambda of_all: best_free(of_all, before["taken"])), add)
+def _greedy_steps() -> Column:
+    """One ``[number, cover]`` per step. A step depends on the one before, so this is a loop per draft."""
 
-    def add_vector(total: Column, vector: Column) -> Column:
-        return F.when(F.size(total) == 0, vector).otherwise(F.zip_with(total, vector, lambda left, right: left + right))
+    def complete(vectors: np.ndarray, enemies: np.ndarray, allies: np.ndarray, places: int) -> list[list[int]]:
+        advantage = np.stack(vectors)
+        held = advantage[:, allies].max(axis=1, initial=0)
+        taken, steps = list({*enemies, *allies}), []
+        for _ in range(min(places, advantage.shape[1] - len(taken))):
+            covers = np.maximum(advantage, held[:, None]).sum(axis=0)
+            covers[taken] = -1
+            best = covers.argmax()
+            held = np.maximum(held, advantage[:, best])
+            taken.append(best)
+            steps.append([best, covers[best]])
+        return steps
 
-    def best_free(standings: Column, taken: Column) -> Column:
-        return F.array_min(F.array_except(standings, F.transform(taken, lambda number: standings[number])))
+    def complete_all(*columns: pd.Series) -> pd.Series:
+        return pd.Series(list(map(complete, *columns)))
 
-    zero, no_numbers = F.lit(0).cast("long"), F.array().cast("ARRAY<BIGINT>")
-    nobody = team(zero, F.transform("vectors", lambda vector: above(vector, zero)), F.col("enemies"), no_numbers)
-    allies = F.aggregate("allies", nobody, joined_by)
-    return F.aggregate(F.array_repeat(zero, F.col("places")), allies, fill_place)["steps"]
+    return F.pandas_udf(complete_all, "ARRAY<ARRAY<BIGINT>>")("vectors", "enemies", "allies", "places")
 
 
 def _sheet_of_all_heroes(matchups: DataFrame) -> ScoreSheet:

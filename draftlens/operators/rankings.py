@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def collect_ranking(scores: DataFrame, key: Sequence[str], order: Sequence[Column], top: int | None = None) -> DataFrame:
+def collect_ranking(
+    scores: DataFrame, key: Sequence[str], order: Sequence[Column], top: int | None = None
+) -> DataFrame:
     """``key`` plus ``ranking``: its rows, one per hero, as an array ascending by ``order``.
 
     The elements have just the fields of ``order``, so name every value that should be kept.

@@ -60,10 +60,10 @@ def ally_pair_records(teams: DataFrame) -> DataFrame:
         .groupBy(pair[0].alias("hero"), pair[1].alias("ally"))
         .agg(F.count("*").alias("games"), _count_wins(F.col("won")))
     )
-    both_ways = together.select(F.stack(F.lit(2), "hero", "ally", "ally", "hero").alias("hero", "ally"), "games", "wins")
+    either_order = F.stack(F.lit(2), "hero", "ally", "ally", "hero").alias("hero", "ally")
     games, wins = F.col("games"), F.col("wins")
     all_games, all_wins = (_own_total(column, "hero", TEAM_SIZE - 1) for column in (games, wins))
-    return both_ways.withColumns(
+    return together.select(either_order, games, wins).withColumns(
         {"win_rate": wins / games, "win_rate_without": F.try_divide(all_wins - wins, all_games - games)}
     )
 

@@ -74,7 +74,8 @@ class ScoreSheet:
         ``keep_unanswered`` gives a draft without candidates one row of nulls.
         """
         unpack = F.posexplode_outer if keep_unanswered else F.posexplode
-        ranked = self.rankings(drafts, keep, asked, taken, top).select(*keep, unpack("ranking").alias("index", "standing"))
+        ranked = self.rankings(drafts, keep, asked, taken, top)
+        ranked = ranked.select(*keep, unpack("ranking").alias("index", "standing"))
         standing = F.col("standing")
         return self.with_name(ranked, self.number(standing), "name").select(
             *keep, (F.col("index") + 1).cast("long").alias("pos"), "name", self.score(standing).alias("score")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import as_text
-from draftlens.models import imputation, next_enemy, ratings, styles
+from draftlens.models import archetypes, imputation, next_enemy, ratings, substitutes
 from draftlens.models.win_model import WinModel
 from draftlens.operators import catalog, sessions
 from draftlens.plans.common import read_catalog, read_teams, read_whole_matches
@@ -50,12 +50,13 @@ def next_enemy_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineup_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's style, one of six."""
-    return styles.team_archetypes(read_teams(spark, data_dir)).select("match_id", "radiant_team", "won", "archetype")
+    teams = archetypes.team_archetypes(read_teams(spark, data_dir))
+    return teams.select("match_id", "radiant_team", "won", "archetype")
 
 
 def substitute_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five heroes that can stand in for each hero when it is taken."""
-    return styles.substitute_heroes(read_teams(spark, data_dir))
+    return substitutes.substitute_heroes(read_teams(spark, data_dir))
 
 
 def _held_out(id_column: str) -> Column:

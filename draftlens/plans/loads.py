@@ -131,7 +131,8 @@ def match_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_worklist(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
     """A written list of the matches worth requesting again."""
-    retries = match_audits.refetch_worklist(_validated(spark, data_dir, now), read_input(spark, data_dir, "match_heroes"))
+    stored = read_input(spark, data_dir, "match_heroes")
+    retries = match_audits.refetch_worklist(_validated(spark, data_dir, now), stored)
     return publish(retries, new_folder(spark, "refetch-worklist"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import as_text
-from draftlens.jobs.entry_points import run_counter_job
+from draftlens.jobs.entry_points import run_counter_job, run_match_job
 from draftlens.operators import catalog, counters, prompts, sessions, spelling
 from draftlens.operators.sessions import LINE
 from draftlens.plans.common import fresh_store, lists_as_text, read_catalog, read_names
@@ -59,8 +59,7 @@ def draft_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pick ranking after every typed line, as the match job gives it in its default mode."""
-    match_heroes, events = (read_input(spark, data_dir, name) for name in ("match_heroes", "pick_events"))
-    return prompts.answer_pick_lines(match_heroes, events)
+    return run_match_job(data_dir, fresh_store(spark))
 
 
 def signed_session_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,8 @@ def signed_session_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completions of every requested prefix: current slugs at the counter prompt, names at the other."""
-    slugs = catalog.latest_catalog(read_documents(spark, data_dir, "index_pages")).withColumn("prompt", F.lit("counter"))
+    index_pages = read_documents(spark, data_dir, "index_pages")
+    slugs = catalog.latest_catalog(index_pages).withColumn("prompt", F.lit("counter"))
     names = read_names(spark, data_dir).withColumn("prompt", F.lit("pick"))
     return spelling.prefix_search(read_input(spark, data_dir, "prefixes"), slugs.unionByName(names), by=["prompt"])
 

@@ -41,7 +41,8 @@ def scraped_vs_observed_advantage(spark: SparkSession, data_dir: str) -> DataFra
 
 def backtest_counter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether summed advantage predicts winning: the win rate per score band."""
-    return combined.backtest_counter_scores(read_input(spark, data_dir, "matchups"), read_whole_matches(spark, data_dir))
+    matchups = read_input(spark, data_dir, "matchups")
+    return combined.backtest_counter_scores(matchups, read_whole_matches(spark, data_dir))
 
 
 def hindsight_counter_per_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,5 +11,8 @@ WITH lines AS (
     FROM (SELECT DISTINCT session_id, seq, lower(token) AS token FROM pick_events)
 )
 SELECT session_id, seq, role,
-    CASE WHEN role = 'enemy' OR (role = 'ally' AND token[1] = '+') THEN token[2:] WHEN role = 'ally' THEN token END AS hero
+    CASE
+        WHEN role = 'enemy' OR (role = 'ally' AND token[1] = '+') THEN token[2:]
+        WHEN role = 'ally' THEN token
+    END AS hero
 FROM lines

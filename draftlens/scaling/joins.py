@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from draftlens.scaling.workspace import materialize_measured, task_count
 
+# The most that is ever marked for broadcast. Bytes are those of the rows as JSON.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
 
+# A key with more rows than this is salted, if it is among so many largest.
 ROWS_PER_SALT = 20_000
 HOT_KEYS = 10_000
 
+# The largest group that is collected into an array. A match has about ten rows.
 COLLECTED_ROWS = 64
 
+# Wanted ids are summarised in at most so many blocks of consecutive ids, which become so many ranges.
 ID_BLOCK_BITS = 16
 ID_BLOCKS = 10_000
 ID_RANGES = 16
@@ -79,9 +83,7 @@ def salted_join(
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
-def answer_each_once(
-    requests: DataFrame, on: Sequence[str], answer: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def answer_each_once(requests: DataFrame, on: Sequence[str], answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add an expensive answer to every request, computing it once per distinct value of ``on``.
 
     ``answer`` receives those values with a BIGINT ``question`` id, and returns at most one row per

@@ -27,12 +27,12 @@ class Store:
         return self._table("matchups", f"{schemas.MATCHUPS}, fetch_seq BIGINT")
 
     @cached_property
-    def unreadable_rows(self) -> Table:
+    def unreadable_rows(self) -> KeyedTable:
         """Quarantine of page rows without a readable advantage."""
         return self._keyed("unreadable_rows", _PAGE_ROW, "name", "fetch_seq", "row_pos")
 
     @cached_property
-    def aborted_crawls(self) -> Table:
+    def aborted_crawls(self) -> KeyedTable:
         """The row at which each crawl of a strict refresh stopped."""
         return self._keyed("aborted_crawls", f"page_id BIGINT, {_PAGE_ROW}", "page_id")
 
@@ -42,36 +42,36 @@ class Store:
         return self._table("match_heroes", schemas.MATCH_HEROES, "match_id")
 
     @cached_property
-    def rejected_deliveries(self) -> Table:
+    def rejected_deliveries(self) -> KeyedTable:
         """Quarantine of deliveries with their status. The payload tells apart lines that have no ids."""
         schema = f"{schemas.RAW_MATCHES}, status STRING"
         return self._keyed("rejected_deliveries", schema, "match_id", "ingest_seq", "payload")
 
     @cached_property
-    def held_deliveries(self) -> Table:
+    def held_deliveries(self) -> KeyedTable:
         """Deliveries that came too early, with their latest status. They are pending while it is too_recent."""
         schema = f"{schemas.RAW_MATCHES}, due_at BIGINT, status STRING"
         return self._keyed("held_deliveries", schema, "due_at", "match_id", "ingest_seq")
 
     @cached_property
-    def enemy_rounds(self) -> Table:
+    def enemy_rounds(self) -> KeyedTable:
         """Every streamed line of the counter prompt with its enemy list."""
         return self._keyed("enemy_rounds", _ENEMY_LINE, "session_id", "seq")
 
     @cached_property
-    def counter_answers(self) -> Table:
+    def counter_answers(self) -> KeyedTable:
         """Every streamed line of the counter prompt with its enemy list and best counter."""
         schema = f"{_ENEMY_LINE}, best_counter STRING, s_adv DOUBLE"
         return self._keyed("counter_answers", schema, "session_id", "seq")
 
     @cached_property
-    def draft_states(self) -> Table:
+    def draft_states(self) -> KeyedTable:
         """Every streamed line of the pick prompt, skips aside, with both lists."""
         schema = f"session_id BIGINT, seq BIGINT, role STRING, hero STRING, {_LISTS}"
         return self._keyed("draft_states", schema, "session_id", "seq")
 
     @cached_property
-    def pick_rankings(self) -> Table:
+    def pick_rankings(self) -> KeyedTable:
         """Each streamed pick session's last line, picks and current ranking."""
         schema = f"session_id BIGINT, seq BIGINT, {_LISTS}, ranking ARRAY<STRUCT<wins: BIGINT, hero: STRING>>"
         return self._keyed("pick_rankings", schema, "session_id")
@@ -93,7 +93,7 @@ class Store:
         return self._table("fetch_log", schema, "hour_start")
 
     @cached_property
-    def fetch_health(self) -> Table:
+    def fetch_health(self) -> KeyedTable:
         """Deliveries per hour and status."""
         schema = "hour_start BIGINT, status STRING, deliveries BIGINT, matches BIGINT, share DOUBLE"
         return self._keyed("fetch_health", schema, "hour_start", "status")
@@ -114,5 +114,5 @@ class Store:
     def _table(self, name: str, schema: str, *sort_by: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, sort_by)
 
-    def _keyed(self, name: str, schema: str, *key: str) -> Table:
+    def _keyed(self, name: str, schema: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)

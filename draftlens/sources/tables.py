@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 
 from draftlens.sources.folders import Folder
 
+# In a table that has this column, each write fills it with its own number.
+VERSION = "_version"
+
 _WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|more)(?:-(?P<label>.+))?")
 
 
@@ -80,6 +83,7 @@ class Table:
                 return self._read([write.string])
         number = int(writes[-1]["number"]) + 1 if writes else 1
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
+        rows = rows.withColumn(VERSION, F.lit(number))
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         ordered = typed.sortWithinPartitions(*self._sort_by) if self._sort_by else typed
         writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -114,16 +118,17 @@ class KeyedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path, schema, sort_by=key)
+        super().__init__(spark, path, f"{schema}, {VERSION} INT", sort_by=key)
         self._key = list(key)
 
     def read(self) -> DataFrame:
         """The newest row of every key. Filters on key columns reach the files."""
-        live = self._live_writes()
-        rows = self._read(live)
-        if len(live) < 2:
-            return rows
-        write_number = F.regexp_extract("_metadata.file_path", r"/(\d{8})-[^/]+/[^/]+$", 1).cast("int")
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_write"))
-        versions = rows.withColumn("_write", write_number).withColumn("_age", F.row_number().over(newest_first))
-        return versions.where(F.col("_age") == 1).select(*self._schema.names)
+        rows = self.versions()
+        if len(self._live_writes()) > 1:
+            newest_first = Window.partitionBy(*self._key).orderBy(F.desc(VERSION))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        return rows.drop(VERSION, "_age")
+
+    def versions(self) -> DataFrame:
+        """All rows, replaced ones too, with the ``VERSION`` that orders them. Unlike ``read``, this is a plain scan."""
+        return super().read()

@@ -22,7 +22,8 @@ RANKINGS = [
 
 @pytest.mark.parametrize(("enemies", "expected"), RANKINGS)
 def test_one_list_is_ranked_best_first(frame, enemies, expected):
-    assert [tuple(row) for row in counters.rank_counters(frame(schemas.MATCHUPS, EXAMPLE), enemies).collect()] == expected
+    ranked = counters.rank_counters(frame(schemas.MATCHUPS, EXAMPLE), enemies)
+    assert [tuple(row) for row in ranked.collect()] == expected
 
 
 def test_a_batch_gives_each_draft_its_own_ranking(frame):
@@ -43,8 +44,9 @@ def game(request, frame):
     size, density = request.param
     chance = random.Random(size)
     heroes = [f"h{number:02d}" for number in range(size)]
-    table = {(a, b): chance.randint(-4, 4) for a in heroes for b in [*heroes, "only other"] if chance.random() < density}
-    entries = [*heroes, "only other", "unknown", None]
+    opponents = [*heroes, "only other"]
+    table = {(a, b): chance.randint(-4, 4) for a in heroes for b in opponents if chance.random() < density}
+    entries = [*opponents, "unknown", None]
     drafts = [(at, *(chance.choices(entries, k=chance.randint(0, 7)) for _ in range(2))) for at in range(120)]
     drafts += [(200, None, None), (201, heroes, [])]
     sets = [(at, set(enemies or ()) - {None}, set(allies or ()) - {None}) for at, enemies, allies in drafts]

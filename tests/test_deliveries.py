@@ -102,7 +102,8 @@ def test_gaps_of_any_width_count_their_requested_ids(frame, at_any_size):
     far = 10**15
     stored = frame(schemas.MATCH_HEROES, [(at, True, hero, True) for at in (3, 4, 6, 20, far) for hero in "ab"])
     requested = frame(schemas.RAW_MATCHES, [(at, 0) for at in (1, 4, *range(7, 20), 7, 99, far + 5)])
-    assert rows(match_audits.match_id_gaps(stored, requested)) == [(5, 5, 1, 0), (7, 19, 13, 13), (21, far - 1, far - 21, 1)]
+    gaps = match_audits.match_id_gaps(stored, requested)
+    assert rows(gaps) == [(5, 5, 1, 0), (7, 19, 13, 13), (21, far - 1, far - 21, 1)]
 
 
 def test_only_other_teams_or_outcomes_are_conflicts(frame, at_any_size):

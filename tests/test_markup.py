@@ -45,11 +45,11 @@ def test_links_agree_with_a_real_parser_on_shuffled_markup(frame):
     pages = list({"".join(chance.choices(pieces, k=30)) for _ in range(100)})
 
     def parsed(page):
-        found = []
+        tags = []
         parser = HTMLParser()
-        parser.handle_starttag = lambda tag, attributes: found.append(dict(attributes).get("href") if tag == "a" else None)
+        parser.handle_starttag = lambda tag, attributes: tags.append((tag, dict(attributes)))
         parser.feed(page)
-        return [link for link in found if link is not None]
+        return [attributes["href"] for tag, attributes in tags if tag == "a" and "href" in attributes]
 
     assert evaluate(frame, pages, links) == {page: parsed(page) for page in pages}
 

@@ -1,14 +1,13 @@
 """The learned models, on made-up games with a known structure and on held-out sample data."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from draftlens import schemas
-from draftlens.models import imputation, next_enemy, ratings, styles
+from draftlens.models import archetypes, imputation, next_enemy, ratings, substitutes
 from draftlens.models.win_model import EFFECTS, WinModel
 from draftlens.operators import matches, sessions
 from draftlens.plans import learning
@@ -46,10 +45,12 @@ def test_ratings_reach_the_minimum_that_newton_finds(frame, games):
     games = [*games, (-1, True, ["a0", "b0", "c0", "d0", "once"], ["a1", "b1", "c1", "d1", "e1"])]
     heroes = sorted({hero for game in games for hero in game[2] + game[3]})
     design = np.array([[(hero in radiant) - (hero in dire) for hero in heroes] + [1] for _, _, radiant, dire in games])
-    won, penalty, weights = np.array([game[1] for game in games]), np.diag([1.0] * len(heroes) + [0]), np.zeros(len(heroes) + 1)
+    won = np.array([game[1] for game in games])
+    penalty, weights = np.diag([1.0] * len(heroes) + [0]), np.zeros(len(heroes) + 1)
     for _ in range(20):
         p = sigmoid(design @ weights)
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - won) + penalty @ weights)
+        hessian = design.T * (p * (1 - p)) @ design + penalty
+        weights -= np.linalg.solve(hessian, design.T @ (p - won) + penalty @ weights)
 
     stored = [row for match_id, radiant_win, *teams in games for row in match_rows(match_id, *teams, radiant_win)]
     stored += match_rows(-2, ["a0", "in a broken match"], [], True)
@@ -84,16 +85,17 @@ def test_scores_and_advice_add_up_the_effects(frame):
     ]
     model = WinModel(frame(EFFECTS, effects))
     drafted = (0.1 + 0.2 + 0.5) - (0.3 + 0.4 + 0.25) + 0.125
-    drafts = frame(schemas.DRAFTS, [(1, ["c", "d", "new"], ["b", "a", None, "a"]), (2, None, None), (3, [], list("abcdx"))])
+    drafts = [(1, ["c", "d", "new"], ["b", "a", None, "a"]), (2, None, None), (3, [], list("abcdx"))]
     expected = [(1, 1, "x", drafted, 0.5), (1, 2, "y", drafted, 0.05), (2, 1, "d", 0, 0.4), (2, 2, "c", 0, 0.3)]
-    assert rows(model.advise(drafts, top=2)) == [
+    assert rows(model.advise(frame(schemas.DRAFTS, drafts), top=2)) == [
         (*key, pytest.approx(sigmoid(before + gain)), pytest.approx(sigmoid(before + gain) - sigmoid(before)))
         for *key, before, gain in expected
     ]
     ours, theirs = list("12abx"), list("345cd")
     scored = model.score(frame(WHOLE_MATCHES, [(1, True, ours, theirs), (2, True, theirs, ours)]))
     lead = drafted + 0.5
-    assert dict(rows(scored, "match_id", "p_radiant")) == pytest.approx({1: sigmoid(0.7 + lead), 2: sigmoid(0.7 - lead)})
+    chances = dict(rows(scored, "match_id", "p_radiant"))
+    assert chances == pytest.approx({1: sigmoid(0.7 + lead), 2: sigmoid(0.7 - lead)})
 
 
 def test_imputation_recovers_a_low_rank_table_without_looking_at_held_out_pairs(frame):
@@ -123,14 +125,17 @@ def test_guesses_use_the_round_so_far_and_run_out_with_the_catalog(frame):
 
 
 def test_substitutes_share_a_role(frame, games):
-    found = rows(styles.substitute_heroes(matches.teams(frame(WHOLE_MATCHES, games)), top=3), "hero", "substitute")
+    # Extra teams of one style, the heroes with one number, which must not be taken for a role.
+    styled = [[role[number] for role in ROLES] for number in range(4)]
+    games = games + [(-1, True, *styled[:2]), (-2, True, *styled[2:])] * 1_000
+    found = rows(substitutes.substitute_heroes(matches.teams(frame(WHOLE_MATCHES, games)), top=3), "hero", "substitute")
     assert found == sorted((hero, other) for role in ROLES for hero in role for other in role if other != hero)
 
 
 @pytest.mark.parametrize("lineups", [1, 2, 6, 7])
 def test_few_lineups_use_as_many_archetypes_as_they_can(frame, lineups):
     teams = frame("id INT, heroes ARRAY<STRING>", [(at, [*"abcd", f"x{at % lineups}"]) for at in range(30)])
-    grouped = {(tuple(team.heroes), team.archetype) for team in styles.team_archetypes(teams).collect()}
+    grouped = {(tuple(team.heroes), team.archetype) for team in archetypes.team_archetypes(teams).collect()}
     assert len(grouped) == lineups
     assert {archetype for _, archetype in grouped} == set(range(min(lineups, 6)))
 
@@ -156,11 +161,12 @@ def test_the_win_model_beats_the_base_rate_on_held_out_sample_matches(spark):
 def test_guesses_beat_popularity_on_held_out_sample_sessions(spark):
     data_dir = sample_dir("sf0.1")
     predicted = learning.next_enemy_prediction(spark, data_dir).where("held_out").toPandas()
-    lists = {(line["session_id"], line["seq"]): line for line in run_statement("enemy_lists", data_dir).to_pylist()}
-    training = {(line["session_id"], line["round"], *line["enemies"]) for line in lists.values() if line["session_id"] % 5}
-    popular = [hero for hero, _ in Counter(state[-1] for state in training if len(state) > 2).most_common()]
+    lines = run_statement("enemy_lists", data_dir).to_pandas()
+    lines["named"] = lines.enemies.str.len()
+    training = lines[(lines.session_id % 5 != 0) & (lines.named > 0)].drop_duplicates(["session_id", "round", "named"])
+    popular = training.enemies.str[-1].value_counts().index[:10]
     baseline = [
-        line.actual in [hero for hero in popular[:10] if hero not in lists[line.session_id, line.seq]["enemies"][:-1]][:5]
-        for line in predicted.itertuples()
+        enemies[-1] in [hero for hero in popular if hero not in enemies[:-1]][:5]
+        for enemies in predicted.merge(lines, on=["session_id", "seq"]).enemies
     ]
     assert predicted.hit.mean() >= 1.1 * np.mean(baseline)

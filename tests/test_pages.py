@@ -21,7 +21,8 @@ def test_catalog_skips_the_menu_and_keeps_everything_else(frame):
 
 
 def test_catalog_changes_step_over_empty_pages(frame, at_any_size):
-    pages = [(1, index_page("a", "b", "a")), (2, None), (5, index_page("b", "c")), (6, index_page("c", "b")), (9, index_page("a"))]
+    listed = {1: "aba", 2: None, 5: "bc", 6: "cb", 9: "a"}
+    pages = [(page_id, heroes and index_page(*heroes)) for page_id, heroes in listed.items()]
     assert rows(catalog.catalog_changes(frame(schemas.INDEX_PAGES, pages))) == [
         (1, "a", "added", None),
         (1, "b", "added", None),
@@ -62,8 +63,8 @@ def test_refresh_takes_the_last_readable_row_of_catalogued_heroes(frame):
 
 
 def test_a_version_lasts_until_another_value_is_read(frame, at_any_size):
-    cells = ["1%", "1.0%", "n/a", "1%", "0%", "-0%", "0%", "0%", "1%", "1%"]
-    pages = [("axe", seq, matchup_page(("lina", "5%"), ("lina", cell)) if seq != 2 else None) for seq, cell in enumerate(cells)]
+    cells = ["1%", "1.0%", None, "1%", "0%", "-0%", "0%", "0%", "1%", "1%"]
+    pages = [("axe", seq, cell and matchup_page(("lina", "5%"), ("lina", cell))) for seq, cell in enumerate(cells)]
     history = matchup_history.matchup_history(frame(schemas.MATCHUP_PAGES, pages + pages[:2]))
     assert rows(history, "from_seq", "to_seq", "adv", "readings") == [(0, 4, 1.0, 3), (4, 8, 0.0, 4), (8, None, 1.0, 2)]
 
@@ -71,10 +72,8 @@ def test_a_version_lasts_until_another_value_is_read(frame, at_any_size):
 def test_advice_as_of_a_request_matches_a_replay_of_the_pages(frame, at_any_size):
     chance, heroes = random.Random(2), "abcd"
     stored = [("a", 1.0, "b"), ("c", 2.0, "b"), ("e", -3.0, "a")]
-    fetches = [
-        (chance.choice(heroes), seq, {other: chance.randint(-5, 5) for other in chance.sample(heroes, 3)}, chance.randint(3, 20))
-        for seq in range(40)
-    ]
+    readings = [{other: chance.randint(-5, 5) for other in chance.sample(heroes, 3)} for _ in range(40)]
+    fetches = [(chance.choice(heroes), seq, cells, chance.randint(3, 20)) for seq, cells in enumerate(readings)]
     asked = [(number, chance.sample(heroes, 2), chance.choice([None, *range(1, 25)])) for number in range(40)]
 
     expected = []

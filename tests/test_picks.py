@@ -93,7 +93,8 @@ def test_the_ranking_by_side_matches_direct_counting(frame, as_if_huge):
                 for hero in team - enemies - allies:
                     results[hero].append(radiant_win == side)
         ranking = sorted((-sum(won) / len(won), -len(won), hero, sum(won)) for hero, won in results.items())
-        expected += [(draft_id, hero, -games, wins, -rate, at + 1) for at, (rate, games, hero, wins) in enumerate(ranking)]
+        for pos, (minus_rate, minus_games, hero, wins) in enumerate(ranking, start=1):
+            expected.append((draft_id, hero, -minus_games, wins, -minus_rate, pos))
     ranked = picks.rank_picks_by_side(frame(schemas.MATCH_HEROES, stored + ODD_MATCHES), frame(schemas.DRAFTS, drafts))
     assert rows(ranked) == sorted(expected)
 
@@ -107,7 +108,8 @@ def test_a_small_store_is_not_sampled(frame):
 def test_sampled_wins_stay_within_their_error(frame):
     sampled_matches = 400
     stored, _ = random_matches(12_000)
-    drafts = [(1, ["h00"], []), (2, ["h00", "h29"], ["h05"]), (3, ["h01"], ["h02", None]), (4, ["h00"], None), (5, [], [])]
+    drafts = [(1, ["h00"], []), (2, ["h00", "h29"], ["h05"]), (3, ["h01"], ["h02", None])]
+    drafts += [(4, ["h00"], None), (5, [], [])]
     estimated = estimates.estimate_best_picks(
         frame(schemas.MATCH_HEROES, stored), frame(schemas.DRAFTS, drafts), sampled_matches=sampled_matches
     )
@@ -127,7 +129,8 @@ def test_sketched_counts_stay_within_their_error(frame):
     table = frame(schemas.MATCH_HEROES, stored + ODD_MATCHES)
     estimated = dict(rows(estimates.estimate_qualifying_matches(table, frame(schemas.DRAFTS, drafts))))
     for draft_id, enemies, allies in drafts:
-        assert estimated[draft_id] == pytest.approx(len(direct_wins(stored + ODD_MATCHES, enemies, allies)[0]), rel=0.05)
+        qualifying, _ = direct_wins(stored + ODD_MATCHES, enemies, allies)
+        assert estimated[draft_id] == pytest.approx(len(qualifying), rel=0.05)
 
     lineups = [frozenset(row[2] for row in stored[at : at + 5]) for at in range(0, len(stored), 5)]
     per_hero = rows(estimates.estimate_distinct_lineups(matches.teams(matches.whole_matches(table))))

@@ -26,9 +26,10 @@ def test_running_aggregates_cross_slices(frame, as_if_huge, keys, window):
 
     expected = []
     for index, row in enumerate(table):
-        covered = {Frame.EARLIER: table[:index], Frame.SO_FAR: table[: index + 1], Frame.LATER: table[:index:-1]}[window]
-        values = [other[2] for other in covered if other[2] and (not keys or other[0] == row[0])]
-        expected.append((*row, sum(values), max(values, default=None), min(values, default=None), values, sorted(set(values))))
+        frames = {Frame.EARLIER: table[:index], Frame.SO_FAR: table[: index + 1], Frame.LATER: table[:index:-1]}
+        values = [other[2] for other in frames[window] if other[2] and (not keys or other[0] == row[0])]
+        extremes = max(values, default=None), min(values, default=None)
+        expected.append((*row, sum(values), *extremes, values, sorted(set(values))))
     assert rows(result) == sorted(expected)
 
 
@@ -54,14 +55,15 @@ def test_equal_requests_share_one_answer(frame, at_any_size):
         assert questions.count() == 3
         return questions.where(F.length("text") < 3).select(joins.QUESTION, F.length("text").alias("length"))
 
-    assert rows(joins.answer_each_once(requests, ["text"], answer), "id", "length") == list(enumerate([2] * 9 + [1, None]))
+    answered = joins.answer_each_once(requests, ["text"], answer)
+    assert rows(answered, "id", "length") == list(enumerate([2] * 9 + [1, None]))
 
 
 @pytest.mark.parametrize("prepare", [joins.broadcast_if_small, joins.as_lookup])
-@pytest.mark.parametrize(("max_rows", "max_bytes", "broadcast"), [(10, 10_000, True), (9, 10_000, False), (10, 500, False)])
-def test_only_measured_small_tables_are_broadcast(spark, as_if_huge, monkeypatch, prepare, max_rows, max_bytes, broadcast):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", max_rows)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", max_bytes)
+@pytest.mark.parametrize(("limits", "broadcast"), [((10, 10_000), True), ((9, 10_000), False), ((10, 500), False)])
+def test_only_measured_small_tables_are_broadcast(spark, as_if_huge, monkeypatch, prepare, limits, broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limits[0])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limits[1])
     lookup = prepare(spark.range(10).withColumn("text", F.lit("x" * 100)))
     assert ("Broadcast" in physical_plan(spark.range(100).join(lookup, "id"))) == broadcast
 

@@ -69,7 +69,8 @@ def test_pick_lists_only_grow(frame, known, at_any_size):
 def test_prefixes_match_literally_and_in_full(frame):
     long_name = "l" + "o" * 40
     options = frame("hero STRING", [("lion",), ("axe",), ("lina",), ("lina",), (long_name,), ("",)])
-    prefixes = frame("prefix STRING", [(text,) for text in ("li", "li", "", "Li", "l_", "%", None, long_name, long_name[:30] + "x")])
+    texts = ["li", "li", "", "Li", "l_", "%", None, long_name, long_name[:30] + "x"]
+    prefixes = frame("prefix STRING", [(text,) for text in texts])
     assert rows(spelling.prefix_search(prefixes, options)) == [
         *(("", at, hero) for at, hero in enumerate(["", "axe", "lina", "lina", "lion", long_name])),
         *(("li", at, hero) for at, hero in enumerate(["lina", "lina", "lion"])),

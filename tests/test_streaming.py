@@ -35,9 +35,9 @@ def test_early_matches_wait_and_are_released_at_a_later_start(feed, store):
     def job_at(now):
         return lambda stream: deliveries.stream_matches(stream, store, lambda: now)
 
-    early = (2, 2, payload(start_time=NOW))
-    batch = [(1, 1, payload()), early, early, (3, 3, payload("AB", start_time=NOW)), (4, 4, payload(start_time=9 * NOW))]
-    feed(schemas.RAW_MATCHES, batch, job_at(NOW))
+    early, short = (2, 2, payload(start_time=NOW)), (3, 3, payload("AB", start_time=NOW))
+    future = (4, 4, payload(start_time=9 * NOW))
+    feed(schemas.RAW_MATCHES, [(1, 1, payload()), early, early, short, future], job_at(NOW))
     assert rows(store.match_heroes.read()) == match_rows(1, "abcde", "fghij", True)
 
     feed(schemas.RAW_MATCHES, [], job_at(2 * NOW))
@@ -76,7 +76,9 @@ def test_fetch_health_counts_repeats_once_and_late_rows_too(feed, store):
         return datetime.fromtimestamp(second, timezone.utc)
 
     failed = (1, 1, None, "busy", at(3_599.9))
-    for batch in ([failed, (2, 2, payload(), None, at(61_200))], [failed, (1, 3, None, "busy", at(5)), (3, 4, payload(), None, at(6))]):
+    first = [failed, (2, 2, payload(), None, at(61_200))]
+    second = [failed, (1, 3, None, "busy", at(5)), (3, 4, payload(), None, at(6))]
+    for batch in (first, second):
         feed(schemas.RAW_MATCHES, batch, lambda stream: deliveries.stream_fetch_health(stream, store))
     assert rows(store.fetch_health.read()) == [
         (0, "fetch_error", 2, 1, 2 / 3), (0, "too_recent", 1, 1, 1 / 3), (61_200, "ok", 1, 1, 1.0),
@@ -125,7 +127,7 @@ def test_pick_lists_are_corrected_by_late_lines(feed, frame, store):
     def listed(mark, session, seq):
         return [token[1:] for own, at, token in lines if own == session and at <= seq and token.startswith(mark)]
 
-    expected = [(session, seq, listed("!", session, seq), listed("+", session, seq)) for session, seq, token in lines if token]
+    expected = [(*line, listed("!", *line), listed("+", *line)) for *line, token in lines if token]
     assert rows(store.draft_states.read(), "session_id", "seq", "enemies", "allies") == expected
 
 
