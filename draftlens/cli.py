@@ -8,7 +8,6 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from draftlens import schemas
 from draftlens.jobs import ingest, refresh
@@ -21,26 +20,29 @@ from draftlens.session import build_session
 from draftlens.sources.inputs import follow
 from draftlens.sources.store import Store
 from draftlens.sources.tables import publish
-from draftlens.streaming import deliveries, matchups, sessions
+from draftlens.streaming.deliveries import FetchHealth, HeroTallies, MatchIngest
+from draftlens.streaming.matchups import MatchupUpserts
+from draftlens.streaming.sessions import CounterSessions, DraftStates, EnemyRounds, PickSessions
 
 SHOWN_ROWS = 200
 
-FOLLOWED_SCHEMAS = {
-    "matches": schemas.RAW_MATCHES,
-    "hero-tallies": schemas.RAW_MATCHES,
-    "fetch-health": schemas.RAW_MATCHES,
-    "matchups": schemas.MATCHUP_PAGES,
-    "counter-sessions": schemas.TYPED_LINES,
-    "pick-sessions": schemas.TYPED_LINES,
+# What each streaming job is built from besides the store: the catalog, or tables of that store.
+STATIC_INPUTS = {
+    MatchIngest: [],
+    HeroTallies: [],
+    FetchHealth: [],
+    MatchupUpserts: ["catalog"],
+    EnemyRounds: ["catalog"],
+    CounterSessions: ["catalog", "matchups"],
+    DraftStates: ["match_heroes"],
+    PickSessions: ["match_heroes"],
 }
+STREAMING_JOBS = {job.name: job for job in STATIC_INPUTS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = _parser()
-    options = parser.parse_args(argv)
-    if getattr(options, "job", None) in ("matchups", "counter-sessions") and not options.index_pages:
-        parser.error(f"follow {options.job} needs --index-pages")
+    options = _parser().parse_args(argv)
     options.run(build_session(options.master), options)
 
 
@@ -91,23 +93,17 @@ def _pick(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a store's tables current from Parquet files that arrive in a folder."""
-    store, every = Store(spark, options.store), options.every
-    stream = follow(spark, options.inbox, FOLLOWED_SCHEMAS[options.job], options.files_per_batch)
+    store, job = Store(spark, options.store), STREAMING_JOBS[options.job]
 
-    def catalog() -> DataFrame:
+    def static_input(name: str) -> DataFrame:
+        if name != "catalog":
+            return store.table(name).read()
+        if not options.index_pages:
+            raise SystemExit(f"follow {job.name} needs --index-pages")
         return hero_catalog(spark.read.schema(schemas.INDEX_PAGES).parquet(options.index_pages))
 
-    jobs: dict[str, Callable[[], StreamingQuery]] = {
-        "matches": lambda: deliveries.stream_matches(stream, store, every=every),
-        "hero-tallies": lambda: deliveries.stream_hero_tallies(stream, store, every=every),
-        "fetch-health": lambda: deliveries.stream_fetch_health(stream, store, every),
-        "matchups": lambda: matchups.stream_matchups(stream, catalog(), store, every),
-        "counter-sessions": lambda: sessions.stream_counter_sessions(
-            stream, catalog(), store.matchups.read(), store, every
-        ),
-        "pick-sessions": lambda: sessions.stream_pick_sessions(stream, store.match_heroes.read(), store, every),
-    }
-    jobs[options.job]().awaitTermination()
+    stream = follow(spark, options.inbox, job.schema, options.files_per_batch)
+    job(store, *map(static_input, STATIC_INPUTS[job])).start(stream, options.every).awaitTermination()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -178,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     pick.add_argument("--allies", nargs="+", default=[], metavar="name")
 
     followed = command("follow", _follow, "inbox", "store")
-    followed.add_argument("job", choices=FOLLOWED_SCHEMAS)
+    followed.add_argument("job", choices=STREAMING_JOBS)
     followed.add_argument("--index-pages", help="Parquet table of index pages, for the jobs that need the catalog")
     followed.add_argument("--every", help='interval such as "1 minute"; without it, stop when the inbox is drained')
     followed.add_argument("--files-per-batch", type=int)

@@ -3,6 +3,4 @@
 Their state lives in those tables, not in Spark's state store. No row is ever too late here, so state
 could never be evicted, and a state store keeps each key in one task, which one huge session would
 swamp. Every batch reads back just the keys that it touches, and replaying a batch changes nothing.
-
-Each job runs until its source is drained, or forever if given an interval such as ``every="1 minute"``.
 """

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
+from draftlens import schemas
 from draftlens.jobs.refresh import upsert_pages
 from draftlens.operators.catalog import known_heroes
 from draftlens.operators.matchups import pages_of
 from draftlens.sources.store import Store
-from draftlens.streaming.runner import start
+from draftlens.streaming.job import StreamingJob
 
 
-def stream_matchups(pages: DataFrame, catalog: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert the pages of the catalog's heroes. Their order does not matter: the highest fetch wins."""
-    known = known_heroes(catalog)
+class MatchupUpserts(StreamingJob):
+    """Upserts the pages of the catalog's heroes. Their order does not matter: the highest fetch wins."""
 
-    def handle(batch: DataFrame, _label: str) -> None:
-        upsert_pages(store, pages_of(batch, known))
+    name, schema = "matchups", schemas.MATCHUP_PAGES
 
-    return start(pages, handle, store.checkpoint("matchups"), every)
+    def __init__(self, store: Store, catalog: DataFrame) -> None:
+        super().__init__(store)
+        self._known = known_heroes(catalog)
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        upsert_pages(self.store, pages_of(batch, self._known))

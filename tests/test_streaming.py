@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from draftlens import schemas
 from draftlens.operators import prompts
 from draftlens.sources.inputs import follow
-from draftlens.streaming import deliveries, matchups, sessions
+from draftlens.streaming.deliveries import FetchHealth, HeroTallies, MatchIngest
+from draftlens.streaming.matchups import MatchupUpserts
+from draftlens.streaming.sessions import DraftStates, EnemyRounds, PickSessions
 from tests.support import match_rows, matchup_page, payload, rows
 
 NOW = 1_000_000
@@ -19,10 +21,11 @@ NOW = 1_000_000
 def feed(spark, frame, tmp_path):
     """Put rows into an inbox, then start a job on it and wait until it has drained the inbox."""
 
-    def run(schema, batch, job):
+    def run(job, batch):
         if batch:
-            frame(schema, batch).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
-        job(follow(spark, str(tmp_path / "inbox"), schema)).awaitTermination()
+            frame(job.schema, batch).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
+        job.start(follow(spark, str(tmp_path / "inbox"), job.schema)).awaitTermination()
+        return job
 
     return run
 
@@ -32,16 +35,13 @@ def crash(*_):
 
 
 def test_early_matches_wait_and_are_released_at_a_later_start(feed, store):
-    def job_at(now):
-        return lambda stream: deliveries.stream_matches(stream, store, lambda: now)
-
     early, short = (2, 2, payload(start_time=NOW)), (3, 3, payload("AB", start_time=NOW))
     future = (4, 4, payload(start_time=9 * NOW))
-    feed(schemas.RAW_MATCHES, [(1, 1, payload()), early, early, short, future], job_at(NOW))
+    feed(MatchIngest(store, lambda: NOW), [(1, 1, payload()), early, early, short, future])
     assert rows(store.match_heroes.read()) == match_rows(1, "abcde", "fghij", True)
 
-    feed(schemas.RAW_MATCHES, [], job_at(2 * NOW))
-    assert rows(deliveries.held_report(store)) == [
+    restarted = feed(MatchIngest(store, lambda: 2 * NOW), [])
+    assert rows(restarted.held()) == [
         (2, 2, NOW + 60_000, "ok", "released"),
         (3, 3, NOW + 60_000, "incomplete_match", "rejected"),
         (4, 4, 9 * NOW + 60_000, "too_recent", "pending"),
@@ -54,20 +54,18 @@ def test_a_running_job_releases_matches_as_its_clock_moves(spark, frame, store,
     for delivery in [(1, 1, payload(start_time=NOW)), (2, 2, payload(start_time=NOW))]:
         frame(schemas.RAW_MATCHES, [delivery]).write.mode("append").parquet(str(tmp_path / "inbox"))
     stream = follow(spark, str(tmp_path / "inbox"), schemas.RAW_MATCHES, files_per_batch=1)
-    deliveries.stream_matches(stream, store, iter([NOW, NOW, 2 * NOW]).__next__).awaitTermination()
-    assert rows(deliveries.held_report(store), "state") == [("released",)]
+    job = MatchIngest(store, iter([NOW, NOW, 2 * NOW]).__next__)
+    job.start(stream).awaitTermination()
+    assert rows(job.held(), "state") == [("released",)]
     assert store.match_heroes.read().count() == 20
 
 
 def test_tallies_survive_a_crash_between_their_two_writes(feed, store, monkeypatch):
-    def job(stream):
-        return deliveries.stream_hero_tallies(stream, store, lambda: NOW)
-
-    feed(schemas.RAW_MATCHES, [(1, 1, payload())], job)
+    feed(HeroTallies(store), [(1, 1, payload())])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
         patch.setattr(store.hero_tallies, "replace", crash)
-        feed(schemas.RAW_MATCHES, [(1, 2, payload("KBCDEFGHIA")), (2, 3, payload(radiant_win=False))], job)
-    feed(schemas.RAW_MATCHES, [], job)
+        feed(HeroTallies(store), [(1, 2, payload("KBCDEFGHIA")), (2, 3, payload(radiant_win=False))])
+    feed(HeroTallies(store), [])
     assert rows(store.hero_tallies.read()) == [*((hero, 2, 1, 0.5) for hero in "abcdefghij"), ("k", 1, 1, 1.0)]
 
 
@@ -79,7 +77,7 @@ def test_fetch_health_counts_repeats_once_and_late_rows_too(feed, store):
     first = [failed, (2, 2, payload(), None, at(61_200))]
     second = [failed, (1, 3, None, "busy", at(5)), (3, 4, payload(), None, at(6))]
     for batch in (first, second):
-        feed(schemas.RAW_MATCHES, batch, lambda stream: deliveries.stream_fetch_health(stream, store))
+        feed(FetchHealth(store), batch)
     assert rows(store.fetch_health.read()) == [
         (0, "fetch_error", 2, 1, 2 / 3), (0, "too_recent", 1, 1, 1 / 3), (61_200, "ok", 1, 1, 1.0),
     ]
@@ -88,7 +86,7 @@ def test_fetch_health_counts_repeats_once_and_late_rows_too(feed, store):
 def test_a_late_old_page_only_fills_gaps(feed, frame, store):
     catalog = frame("hero STRING", [("axe",)])
     for page in [("axe", 9, matchup_page(("lina", "1%"))), ("axe", 2, matchup_page(("lina", "5%"), ("zeus", "6%")))]:
-        feed(schemas.MATCHUP_PAGES, [page], lambda stream: matchups.stream_matchups(stream, catalog, store))
+        feed(MatchupUpserts(store, catalog), [page])
     assert rows(store.matchups.read()) == [("axe", 1.0, "lina", 9), ("axe", 6.0, "zeus", 2)]
 
 
@@ -107,7 +105,7 @@ def test_enemy_lists_are_corrected_by_late_lines(feed, frame, store, as_if_huge)
     lines, batches = disorderly_sessions(["a", "b", "c", "typo", None])
     catalog = frame("hero STRING", [(hero,) for hero in "abc"])
     for batch in batches:
-        feed(schemas.TYPED_LINES, batch, lambda stream: sessions.stream_drafts(stream, catalog, store, "counter"))
+        feed(EnemyRounds(store, catalog), batch)
 
     expected, named = [], {}
     for session, seq, token in lines:
@@ -120,9 +118,9 @@ def test_enemy_lists_are_corrected_by_late_lines(feed, frame, store, as_if_huge)
 
 def test_pick_lists_are_corrected_by_late_lines(feed, frame, store):
     lines, batches = disorderly_sessions(["+a", "+b", "!a", "!zz", "-a", ""])
-    catalog = frame("hero STRING", [("a",), ("b",)])
+    stored = frame(schemas.MATCH_HEROES, match_rows(1, "a", "b", True))
     for batch in batches:
-        feed(schemas.TYPED_LINES, batch, lambda stream: sessions.stream_drafts(stream, catalog, store))
+        feed(DraftStates(store, stored), batch)
 
     def listed(mark, session, seq):
         return [token[1:] for own, at, token in lines if own == session and at <= seq and token.startswith(mark)]
@@ -136,8 +134,15 @@ def test_a_new_pick_wholly_replaces_the_ranking(feed, frame, store):
     first = [(1, 5, "!a"), (2, 1, "!f"), (3, 1, "k")]
     second = [(1, 2, "+b"), (1, 9, ""), *((2, 2 + at, f"!{hero}") for at, hero in enumerate("abcde"))]
     for batch in (first, second):
-        feed(schemas.TYPED_LINES, batch, lambda stream: sessions.stream_pick_sessions(stream, stored, store))
+        job = feed(PickSessions(store, stored), batch)
     at_once = prompts.answer_pick_lines(stored, frame(schemas.TYPED_LINES, first + second))
     last_lines = at_once.where("(session_id = 1 AND seq = 5) OR session_id = 3")
-    current = sessions.current_pick_rankings(store)
+    current = job.rankings()
     assert rows(current) == rows(last_lines, *current.columns) != []
+
+
+def test_a_late_first_pick_is_answered_at_the_last_line(feed, frame, store):
+    job = PickSessions(store, frame(schemas.MATCH_HEROES, match_rows(1, "ab", "cd", True)))
+    feed(job, [(1, 9, "-nothing")])
+    feed(job, [(1, 2, "!a")])
+    assert rows(job.rankings()) == [(1, "b", 9, 1, 1)]
