@@ -10,7 +10,7 @@ from draftlens.operators.evidence import Evidence
 from draftlens.operators.picks import AS_ALLY, AS_ENEMY, asks, pick_sets, unpicked, win_facts
 from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
-from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, measured_lookup
+from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, measured_lookup, rows_with_ids
 from draftlens.scaling.workspace import materialize, task_count
 
 # With this many sampled matches, an estimate's standard error is at most 1% of the qualifying matches.
@@ -58,7 +58,8 @@ def estimate_best_picks(
 def _count_in_sample(facts: DataFrame, picks: DataFrame, wanted: DataFrame) -> DataFrame:
     """Scaled counts over the matches that a level's thinning keeps and that hold a pick ``wanted`` there."""
     drawn = facts.join(wanted, ["hero", "cue"]).where(F.pmod(F.xxhash64("match_id"), _thinning()) == 0)
-    sample = facts.join(as_lookup(drawn.select("match_id", "level").distinct()), "match_id")
+    drawn = as_lookup(drawn.select("match_id", "level").distinct())
+    sample = rows_with_ids(facts, drawn, "match_id").join(drawn, "match_id")
     cue_at_level = 2 * F.col("level") + F.col("cue")
     sample = sample.withColumns({"cue": cue_at_level, "kind": F.when(F.isnotnull("kind"), F.col("level"))})
     evidence = Evidence(materialize(sample.hint("rebalance", "match_id")), ["match_id", "level"])

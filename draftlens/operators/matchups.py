@@ -80,7 +80,8 @@ def refresh_matchups(existing: DataFrame, index_pages: DataFrame, pages: DataFra
 def crawled_pages(index_pages: DataFrame, pages: DataFrame) -> DataFrame:
     """The parsed pages whose hero is listed on the index page with which their own crawl began."""
     listed = hero_catalog(index_pages).select("page_id", F.col("hero").alias("name")).distinct()
-    return parse_pages(pages).join(listed, ["page_id", "name"], "left_semi")
+    # Spark would move a semi join ahead of the parsing, and then shuffle the markup.
+    return parse_pages(pages).join(listed, ["page_id", "name"])
 
 
 def first_errors(crawled: DataFrame) -> DataFrame:

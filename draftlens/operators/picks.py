@@ -12,12 +12,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.heroes import hero_set, is_win
+from draftlens.functions.heroes import TEAM_SIZE, hero_set, is_win
 from draftlens.operators.evidence import Evidence
-from draftlens.operators.matches import broken_matches
+from draftlens.operators.matches import teams, whole_matches
 from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
-from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup
+from draftlens.scaling.joins import QUESTION, answer_each_once
+from draftlens.scaling.workspace import materialize
 
 AS_ALLY, AS_ENEMY = 0, 1
 LOST, WON = 0, 1
@@ -76,17 +77,17 @@ def rank_picks_by_side(match_heroes: DataFrame, drafts: DataFrame) -> DataFrame:
 
     Only whole matches count, and each team once. The best pick comes first.
     """
-    on_team = F.col("radiant_team") == F.col("side")
+    on_team = F.col("place") < TEAM_SIZE
     facts = (
-        match_heroes.join(as_lookup(broken_matches(match_heroes).select("match_id")), "match_id", "left_anti")
-        .withColumn("side", F.explode(F.lit([True, False])))
+        teams(materialize(whole_matches(match_heroes)))
+        .select("*", F.posexplode(F.concat("heroes", "opponents")).alias("place", "hero"))
         .withColumn("cue", F.when(on_team, AS_ALLY).otherwise(AS_ENEMY))
-        .withColumn("kind", F.when(on_team, F.when(is_win(), WON).otherwise(LOST)))
+        .withColumn("kind", F.when(on_team, F.when(F.col("won"), WON).otherwise(LOST)))
     )
     games, wins = F.col("games"), F.col("wins")
 
     def rank(questions: DataFrame) -> DataFrame:
-        counts = unpicked(Evidence(facts, ["match_id", "side"]).count(asks(questions)), questions)
+        counts = unpicked(Evidence(facts, ["match_id", "radiant_team"]).count(asks(questions)), questions)
         records = counts.groupBy(QUESTION, "hero").agg(
             F.sum("n").alias("games"), F.sum(F.when(F.col("kind") == WON, F.col("n")).otherwise(0)).alias("wins")
         )

@@ -27,6 +27,9 @@ ID_BLOCK_BITS = 16
 ID_BLOCKS = 10_000
 ID_RANGES = 16
 
+# The size of the Bloom filter for ids that are too many to broadcast, in 64-bit words.
+FILTER_WORDS = 2**20
+
 QUESTION = "question"
 
 
@@ -111,7 +114,8 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     """The rows of a large ``table`` whose integer ``column`` occurs in ``wanted``.
 
     A few ranges that cover the wanted ids are pushed into the scan, so that a small batch reads only
-    the row groups near its ids. The ids are broadcast if they are few, which spares the table a shuffle.
+    the row groups near its ids. Few ids are broadcast, which spares the table a shuffle. For more, only
+    the rows that pass a Bloom filter are shuffled. ``wanted`` is read more than once.
     """
     ids = wanted.select(column).distinct()
     blocks = (
@@ -120,12 +124,29 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame
         .limit(ID_BLOCKS + 1)
         .collect()
     )
-    if len(blocks) > ID_BLOCKS:
-        return table.join(broadcast_if_small(ids), column, "left_semi")
-    in_range = (F.col(column).between(low, high) for low, high in _covering_ranges(blocks))
-    near = table.where(reduce(operator.or_, in_range, F.lit(False)))
-    few = sum(min(block.rows, block.high - block.low + 1) for block in blocks) <= BROADCAST_ROWS
-    return near.join(F.broadcast(ids) if few else ids, column, "left_semi")
+    if len(blocks) <= ID_BLOCKS:
+        in_range = (F.col(column).between(low, high) for low, high in _covering_ranges(blocks))
+        table = table.where(reduce(operator.or_, in_range, F.lit(False)))
+        most_ids = sum(min(block.rows, block.high - block.low + 1) for block in blocks)
+    else:
+        most_ids = ids.count()
+    if most_ids <= BROADCAST_ROWS:
+        return table.join(F.broadcast(ids), column, "left_semi")
+    return _bloom_filtered(table, wanted, column).join(ids, column, "left_semi")
+
+
+def _bloom_filtered(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows with a wanted id, and few others. Each id sets two bits in one of ``FILTER_WORDS`` words."""
+    hashed = F.xxhash64(F.col(column).cast("long"))
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).bitwiseAND(63).cast("int"))
+        for by in (0, 6)
+    )
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(words), passes, "left_semi")
 
 
 def _size(rows: DataFrame) -> dict[str, Column]:

@@ -96,3 +96,25 @@ def test_the_match_command_loads_from_a_seed_and_answers_by_default(spark, input
     assert rows(store.match_heroes.read()) == match_rows(5, "abcde", "fghij", True)
     cli.main([*command, "--output", str(tmp_path / "answers")])
     assert rows(spark.read.parquet(str(tmp_path / "answers")), "pos", "hero") == list(enumerate("bcde", start=1))
+
+
+def test_a_followed_store_can_be_compacted_exported_and_asked(spark, frame, store, tmp_path, capsys):
+    inbox, exported = str(tmp_path / "inbox"), str(tmp_path / "exported")
+    for match_id in (1, 2):
+        frame(schemas.RAW_MATCHES, [(match_id, match_id, payload())]).write.mode("append").parquet(inbox)
+    cli.main(["follow", "matches", "--inbox", inbox, "--store", store.folder, "--files-per-batch", "1"])
+    cli.main(["compact", "--store", store.folder])
+    cli.main(["export", "match_heroes", "--store", store.folder, "--output", exported])
+    assert len(store.match_heroes.read().inputFiles()) == 1
+    assert match_ids(spark.read.parquet(exported)) == [1, 2]
+    cli.main(["pick", "--store", store.folder, "--enemies", "A"])
+    assert "|e   |2   |4  |" in capsys.readouterr().out
+
+
+def test_saved_pages_and_ready_made_runs_are_reachable_from_the_command_line(input_dir, store, tmp_path, capsys):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "zeus.html").write_text(matchup_page(("axe", "3%")))
+    cli.main(["load", "--store", store.folder, "--pages", str(tmp_path / "pages"), "--fetch-seq", "7"])
+    assert rows(store.matchups.read()) == [("zeus", 3.0, "axe", 7)]
+    cli.main(["run", "hero_catalog", "--input", input_dir])
+    assert "|1      |11 |lina|" in capsys.readouterr().out

@@ -1,11 +1,12 @@
 """Catalogs, advantages and their history, from made-up pages."""
 
 import random
+import re
 from datetime import datetime, timezone
 
 from draftlens import schemas
 from draftlens.operators import catalog, matchup_audits, matchup_history, matchups
-from tests.support import index_page, matchup_page, rows
+from tests.support import index_page, matchup_page, physical_plan, rows
 
 
 def day(number):
@@ -97,3 +98,10 @@ def test_advice_as_of_a_request_matches_a_replay_of_the_pages(frame, at_any_size
         top=2,
     )
     assert rows(advice) == expected
+
+
+def test_markup_is_not_shuffled_when_crawls_meet_their_index_pages(frame, as_if_huge):
+    index = frame(schemas.INDEX_PAGES, [(1, index_page("axe"))])
+    pages = frame(schemas.MATCHUP_PAGES, [("axe", 1, matchup_page(("lina", "1%")), 1)])
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", physical_plan(matchups.crawled_pages(index, pages)))
+    assert shuffled and not any("html" in columns for columns in shuffled)

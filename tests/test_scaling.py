@@ -79,6 +79,12 @@ def test_a_few_ids_become_ranges_in_the_scan(spark, frame, tmp_path, monkeypatch
     assert rows(joins.rows_with_ids(table, wanted.limit(0), "id")) == []
 
 
+def test_many_ids_are_all_found_through_the_bloom_filter(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 16)
+    wanted = spark.range(-200_000, 200_000, 700)
+    assert rows(joins.rows_with_ids(spark.range(-200_000, 200_000), wanted, "id")) == rows(wanted)
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, which records the checkpoint folders that it is given."""
     folders = []
