@@ -15,7 +15,7 @@ from draftlens.operators.picks import pick_sets
 from draftlens.operators.scoring import ALWAYS, ScoreSheet, cue, cues
 from draftlens.operators.sessions import ALLY, ENEMY
 from draftlens.scaling.joins import broadcast_if_small
-from draftlens.scaling.workspace import materialize, task_count
+from draftlens.scaling.workspace import materialize, materialize_measured, task_count
 
 SIDE, HERO = "side", "hero"
 EFFECTS = "kind STRING, hero STRING, other STRING, log_odds DOUBLE"
@@ -41,25 +41,14 @@ class WinModel:
 
     @classmethod
     def fit(cls, matches: DataFrame) -> WinModel:
-        """Learn from materialized ``whole_matches``.
-
-        Hero effects come from ``fit_ratings``. Each pair then takes one ridge-damped Newton step on what
-        those leave unexplained, so thousands of pair effects cost a single aggregation.
-        """
+        """Learn from materialized ``whole_matches``: first the heroes, then the pairs from what is left."""
         ratings = fit_ratings(matches, HERO_PENALTY, TOLERANCE)
         main_effects = materialize(
             ratings.select(F.lit(HERO), "hero", "hero", "rating")
             .union(ratings.select(F.lit(SIDE), F.lit(""), F.lit(""), "side_bonus").distinct())
             .toDF("kind", "hero", "other", "log_odds")
         )
-        p = F.col("p_radiant")
-        surprise = F.col("sign") * (F.col("radiant_win").cast("double") - p)
-        pair_effects = (
-            _match_terms(cls(main_effects).score(matches, kinds=(SIDE, HERO)), (ALLY, ENEMY))
-            .groupBy("kind", "hero", "other")
-            .agg((F.sum(surprise) / (F.sum(p * (1 - p)) + PAIR_PENALTY)).alias("log_odds"))
-        )
-        return cls(materialize(main_effects.unionByName(pair_effects)))
+        return cls(materialize(main_effects.unionByName(_fit_pairs(matches, main_effects))))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> WinModel:
@@ -70,18 +59,10 @@ class WinModel:
         """Write the model into a new folder."""
         self.effects.write.parquet(folder)
 
-    def score(self, matches: DataFrame, kinds: tuple[str, ...] = (SIDE, HERO, ALLY, ENEMY)) -> DataFrame:
+    def score(self, matches: DataFrame) -> DataFrame:
         """Add ``p_radiant`` to ``whole_matches``. Effects are summed exactly, so equal teams score equally."""
-        units = broadcast_if_small(self.effects.withColumn("log_odds", to_units(F.col("log_odds"))))
-        matches = matches.repartition(task_count(matches.sparkSession), "match_id")
-        total = F.coalesce(F.sum(F.col("sign") * F.col("log_odds")), F.lit(0))
-        scores = (
-            _match_terms(matches, kinds)
-            .join(units, ["kind", "hero", "other"], "left")
-            .groupBy("match_id")
-            .agg(_probability(total).alias("p_radiant"))
-        )
-        return matches.join(scores.hint("merge"), "match_id")
+        scored = _with_total(matches, self.effects, (SIDE, HERO, ALLY, ENEMY), "total")
+        return scored.select(*matches.columns, _probability(F.col("total")).alias("p_radiant"))
 
     def advise(self, drafts: DataFrame, top: int = 5) -> DataFrame:
         """``(draft_id, pos, hero, p_win, p_gain)``: the best next picks of every draft with room for an ally.
@@ -121,6 +102,39 @@ class WinModel:
         return self.effects.select(F.inline(terms))
 
 
+def _fit_pairs(matches: DataFrame, main_effects: DataFrame) -> DataFrame:
+    """Thousands of pair effects in two passes over the matches.
+
+    Each pair proposes a ridge-damped Newton step as if it were alone. Pairs that often occur together,
+    as in a recurring line-up, would overshoot together, so a line search then scales all the steps.
+    """
+    matches = materialize(_with_total(matches, main_effects, (SIDE, HERO), "main"))
+    p = _probability(F.col("main"))
+    matches = matches.withColumns({"surprise": F.col("radiant_win").cast("double") - p, "variance": p * (1 - p)})
+    step = F.sum(F.col("sign") * F.col("surprise")) / (F.sum("variance") + PAIR_PENALTY)
+    steps = _match_terms(matches, (ALLY, ENEMY)).groupBy("kind", "hero", "other").agg(step.alias("log_odds"))
+    steps, measured = materialize_measured(steps, penalty=PAIR_PENALTY * F.sum(F.col("log_odds") ** 2))
+
+    moved = to_points(F.col("moved"))
+    curvature = F.sum(F.col("variance") * moved * moved) + measured["penalty"]
+    best_scale = F.try_divide(F.sum(F.col("surprise") * moved), curvature)
+    scale = _with_total(matches, steps, (ALLY, ENEMY), "moved").agg(best_scale).first()[0]
+    return steps.withColumn("log_odds", F.col("log_odds") * (scale or 0.0))
+
+
+def _with_total(matches: DataFrame, effects: DataFrame, kinds: tuple[str, ...], column: str) -> DataFrame:
+    """Add radiant's log odds from the effects of these kinds, in exact units."""
+    units = broadcast_if_small(effects.withColumn("log_odds", to_units(F.col("log_odds"))))
+    matches = matches.repartition(task_count(matches.sparkSession), "match_id")
+    totals = (
+        _match_terms(matches, kinds)
+        .join(units, ["kind", "hero", "other"], "left")
+        .groupBy("match_id")
+        .agg(F.coalesce(F.sum(F.col("sign") * F.col("log_odds")), F.lit(0)).alias(column))
+    )
+    return matches.join(totals.hint("merge"), "match_id")
+
+
 def _seen_by(team: str, opponents: str) -> Column:
     """A draft's cues for a hero on ``team``."""
     return F.concat(F.lit([ALWAYS]), cues(ALLY, team), cues(ENEMY, opponents))
@@ -146,10 +160,14 @@ def _with_own_log_odds(drafts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _match_terms(matches: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """One row per effect at work in a match, with ``sign`` 1 if it works for radiant and -1 if for dire."""
-    places = [(SIDE, 0, 0)] + [
-        (HERO if first == second else ALLY if first // TEAM_SIZE == second // TEAM_SIZE else ENEMY, first, second)
-        for first, second in combinations_with_replacement(range(2 * TEAM_SIZE), 2)
-    ]
+
+    def kind_of(first: int, second: int) -> str:
+        if first == second:
+            return HERO
+        return ALLY if first // TEAM_SIZE == second // TEAM_SIZE else ENEMY
+
+    slots = combinations_with_replacement(range(2 * TEAM_SIZE), 2)
+    places = [(SIDE, 0, 0), *((kind_of(*pair), *pair) for pair in slots)]
     wanted = ", ".join(f"struct{place!r}" for place in places if place[0] in kinds)
     one, two = F.col("played")[F.col("first")], F.col("played")[F.col("second")]
     is_side = F.col("kind") == SIDE

@@ -44,6 +44,8 @@ class ScoreSheet:
     """
 
     def __init__(self, terms: DataFrame) -> None:
+        # A row holds one cue's scores s0..s15 for the candidates from ``block`` on. If the cue is itself the
+        # name of a candidate in that block, the row also has its ``number``.
         pool = terms.agg(F.sort_array(F.collect_set("name")).alias("names"))
         numbers = pool.select(F.posexplode("names").alias("candidate", "name"))
         own_numbers = numbers.select(F.col("name").alias("cue"), "candidate", F.col("candidate").alias("number"))
@@ -56,7 +58,7 @@ class ScoreSheet:
                 *(F.expr(f"max(score) FILTER (WHERE candidate % {BLOCK} = {at}) AS s{at}") for at in range(BLOCK)),
             )
         )
-        self._blocks, measured = measured_lookup(blocks, candidates=F.count("number"))
+        self._blocks, measured = measured_lookup(blocks, candidates=F.max("number") + 1)
         self._candidates = measured["candidates"]
         self._bits = self._candidates.bit_length()
 

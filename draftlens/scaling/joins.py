@@ -39,7 +39,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Measuring runs the plan of ``lookup``, so use ``as_lookup`` for an expensive one.
     """
     size = lookup.agg(*(measure.alias(name) for name, measure in _size(lookup).items())).first()
-    return F.broadcast(lookup) if _fits(size.asDict()) else lookup
+    return _hinted(lookup, size.asDict())
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 def measured_lookup(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, float]]:
     """``as_lookup``, with its ``rows``, its ``bytes`` and any further aggregates."""
     lookup, measured = materialize_measured(rows, **_size(rows), **measures)
-    return (F.broadcast(lookup) if _fits(measured) else lookup), measured
+    return _hinted(lookup, measured), measured
 
 
 def salted_join(
@@ -153,8 +153,10 @@ def _size(rows: DataFrame) -> dict[str, Column]:
     return {"rows": F.count("*"), "bytes": F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))}
 
 
-def _fits(size: dict[str, float]) -> bool:
-    return size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES
+def _hinted(lookup: DataFrame, size: dict[str, float]) -> DataFrame:
+    """Either way the measurement decides, not the planner's estimate."""
+    fits = size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES
+    return F.broadcast(lookup) if fits else lookup.hint("merge")
 
 
 def _covering_ranges(blocks: list[Row]) -> list[tuple[int, int]]:

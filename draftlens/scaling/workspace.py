@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="draftlens-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -72,7 +72,14 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """How many partitions to use ahead of a step that does far more work than its input size suggests.
 
-    Adaptive execution sizes partitions by their bytes, and would run such a step on too few cores.
+    Adaptive execution sizes partitions by their bytes, and would run such a step on too few cores. On a
+    single machine, though, more than two tasks per core only add overhead.
     """
+    cores = spark.sparkContext.defaultParallelism
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(tasks, 2 * cores) if _is_local(spark) else tasks
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -70,6 +70,15 @@ def test_the_win_model_finds_planted_effects_and_survives_saving(spark, frame, g
     assert log_loss(scored.p_radiant, scored.radiant_win) < 0.92 * np.log(2)
 
 
+def test_a_recurring_match_does_not_throw_the_pair_effects_off(frame, games):
+    _, _, radiant, dire = games[0]
+    recurring = [(-1 - at, at % 10 < 3, radiant, dire) for at in range(300)]
+    model = WinModel.fit(frame(WHOLE_MATCHES, games + recurring))
+    by_heroes_alone = WinModel(model.effects.where("kind IN ('side', 'hero')"))
+    match = frame(WHOLE_MATCHES, games[:1])
+    assert abs(model.score(match).first().p_radiant - 0.3) < abs(by_heroes_alone.score(match).first().p_radiant - 0.3)
+
+
 @pytest.mark.parametrize("training", [0, 3])
 def test_probabilities_stay_proper_without_evidence_of_both_outcomes(frame, training):
     wins = [(match_id, True, list("abcde"), list("fghij")) for match_id in range(training)]
