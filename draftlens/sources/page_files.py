@@ -1,7 +1,7 @@
 """A folder with one saved matchup page per hero, named ``<slug>.html``.
 
 Characters that a file name cannot safely hold are percent-encoded, so ``yx/guides`` is saved as
-``yx%2Fguides.html``.
+``yx%2Fguides.html``. A name that is too long for one file begins in folders that end in "~".
 """
 
 from __future__ import annotations
@@ -37,19 +37,21 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
             files, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{location}")
         for name, html in rows:
             stem = re.sub(rb"[^a-z0-9-]", lambda unsafe: b"%%%02X" % unsafe[0][0], name.encode()).decode()
+            path = f"{root}/{'~/'.join(re.findall('.{1,200}', stem or _EMPTY_SLUG))}.html"
             unfinished = f"{root}/_{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished) as file:
                 file.write(html.encode())
-            files.move(unfinished, f"{root}/{stem or _EMPTY_SLUG}.html")
+            files.create_dir(path.rpartition("/")[0])
+            files.move(unfinished, path)
 
     pages.select("name", "html").foreachPartition(save)
 
 
 def read_page_files(spark: SparkSession, folder: str, fetch_seq: int = 0) -> DataFrame:
     """Read every ``*.html`` file whole, as matchup pages ``(name, fetch_seq, html)``."""
-    stem = F.regexp_extract("path", r"([^/]*)\.html$", 1)
+    stem = F.regexp_extract(F.replace("path", F.lit("~/")), r"([^/]*)\.html$", 1)
     decoded = F.coalesce(F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B"))), stem)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.html", recursiveFileLookup=True)
     return files.select(
         F.when(stem == _EMPTY_SLUG, "").otherwise(decoded).alias("name"),
         F.lit(fetch_seq).cast("long").alias("fetch_seq"),

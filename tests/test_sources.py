@@ -58,6 +58,7 @@ def test_publishing_never_overwrites(frame, tmp_path):
 
 def test_page_files_round_trip_any_name_and_content(spark, frame, tmp_path):
     names = ["axe", "Axe", "", "@", "a/../b", "_hidden", ".dot", "a+b c%20", "zürrow", "x.html", "https://h/?q=*"]
+    names.append("ü" * 150)
     pages = [(name, f"<p>{name}\r\né" * at) for at, name in enumerate(names)]
     folder = tmp_path / "saved pages"
     write_page_files(frame("name STRING, html STRING", pages), str(folder))

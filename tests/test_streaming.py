@@ -69,6 +69,13 @@ def test_tallies_survive_a_crash_between_their_two_writes(feed, store, monkeypat
     assert rows(store.hero_tallies.read()) == [*((hero, 2, 1, 0.5) for hero in "abcdefghij"), ("k", 1, 1, 1.0)]
 
 
+def test_a_new_checkpoint_does_not_mistake_its_batches_for_replays(feed, store, monkeypatch):
+    feed(HeroTallies(store), [(1, 1, payload())])
+    monkeypatch.setattr(HeroTallies, "name", "started-over")
+    feed(HeroTallies(store), [(2, 2, payload())])
+    assert rows(store.hero_tallies.read(), "picks") == [(2,)] * 10
+
+
 def test_fetch_health_counts_repeats_once_and_late_rows_too(feed, store):
     def at(second):
         return datetime.fromtimestamp(second, timezone.utc)
