@@ -13,8 +13,8 @@ from draftlens.functions.points import to_points, to_units
 from draftlens.models.ratings import fit_ratings
 from draftlens.operators.picks import pick_sets
 from draftlens.operators.scoring import ALWAYS, ScoreSheet, cue, cues
-from draftlens.operators.sessions import ALLY, ENEMY
-from draftlens.scaling.joins import broadcast_if_small
+from draftlens.operators.sessions import ALLY, ENEMY, LISTS
+from draftlens.scaling.joins import QUESTION, answer_each_once, broadcast_if_small
 from draftlens.scaling.workspace import materialize, materialize_measured, task_count
 
 SIDE, HERO = "side", "hero"
@@ -71,14 +71,14 @@ class WinModel:
         with average heroes in the open places. ``p_gain`` is how much the hero adds to that chance.
         """
         terms = self._advice_terms()
+
+        def rank(questions: DataFrame) -> DataFrame:
+            questions = _with_own_log_odds(questions, broadcast_if_small(terms))
+            asked = _seen_by("allies", "enemies")
+            return ScoreSheet(terms).rank(questions, [QUESTION, "drafted"], asked, F.concat(*LISTS), top)
+
         unfinished = pick_sets(drafts).where(F.size("allies") < TEAM_SIZE)
-        ranked = ScoreSheet(terms).rank(
-            _with_own_log_odds(unfinished, broadcast_if_small(terms)),
-            ["draft_id", "drafted"],
-            _seen_by("allies", "enemies"),
-            F.concat("allies", "enemies"),
-            top,
-        )
+        ranked = answer_each_once(unfinished, list(LISTS), rank, "inner")
         before, after = _probability(F.col("drafted")), _probability(F.col("drafted") + F.col("score"))
         return ranked.select(
             "draft_id", "pos", F.col("name").alias("hero"), after.alias("p_win"), (after - before).alias("p_gain")

@@ -14,7 +14,7 @@ from draftlens.operators.picks import pick_sets
 from draftlens.operators.records import ally_pair_records
 from draftlens.operators.scoring import ScoreSheet, cue, cues
 from draftlens.operators.sessions import ALLY, ENEMY, LISTS
-from draftlens.scaling.joins import as_lookup, broadcast_if_small
+from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, broadcast_if_small
 
 
 def reconcile_advantages(matchups: DataFrame, observed: DataFrame) -> DataFrame:
@@ -69,14 +69,24 @@ def blended_advice(
     synergies = as_lookup(pairs.select("hero", "ally", to_units((100 * wins - 50 * games) / games).alias("units")))
     terms = counters.union(synergies.select(cue(ALLY, F.col("ally")), "hero", "units")).toDF("cue", "name", "score")
 
-    asked = F.concat(cues(ENEMY, F.array_distinct(F.transform("enemies", slug))), cues(ALLY, "allies"))
-    best = ScoreSheet(terms).rank(pick_sets(drafts), ["draft_id", "allies"], asked, F.concat(*LISTS), top)
+    def advise(questions: DataFrame) -> DataFrame:
+        asked = F.concat(cues(ENEMY, F.array_distinct(F.transform("enemies", slug))), cues(ALLY, "allies"))
+        return (
+            ScoreSheet(terms)
+            .rank(questions, [QUESTION, "allies"], asked, F.concat(*LISTS), top)
+            .select("*", F.col("name").alias("hero"), F.explode_outer("allies").alias("ally"))
+            .join(synergies, ["hero", "ally"], "left")
+            .groupBy(QUESTION, "allies", "pos", "hero", "score")
+            .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("synergy"))
+            .drop("allies")
+        )
+
     score, synergy = F.col("score"), F.col("synergy")
-    return (
-        best.select("draft_id", "pos", F.col("name").alias("hero"), score, F.explode_outer("allies").alias("ally"))
-        .join(synergies, ["hero", "ally"], "left")
-        .groupBy("draft_id", "pos", "hero", score)
-        .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("synergy"))
-        .withColumns({"s_adv": to_points(score - synergy), "synergy": to_points(synergy), "score": to_points(score)})
-        .select("draft_id", "pos", "hero", "s_adv", "synergy", "score")
+    return answer_each_once(pick_sets(drafts), list(LISTS), advise, "inner").select(
+        "draft_id",
+        "pos",
+        "hero",
+        to_points(score - synergy).alias("s_adv"),
+        to_points(synergy).alias("synergy"),
+        to_points(score).alias("score"),
     )

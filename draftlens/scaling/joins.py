@@ -86,11 +86,13 @@ def salted_join(
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
-def answer_each_once(requests: DataFrame, on: Sequence[str], answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def answer_each_once(
+    requests: DataFrame, on: Sequence[str], answer: Callable[[DataFrame], DataFrame], how: str = "left"
+) -> DataFrame:
     """Add an expensive answer to every request, computing it once per distinct value of ``on``.
 
-    ``answer`` receives those values with a BIGINT ``question`` id, and returns at most one row per
-    id. Requests without an answer get nulls. ``requests`` is read twice.
+    ``answer`` receives those values with a BIGINT ``question`` id, and returns one or a few rows per
+    id. Requests without any get nulls, or are left out if ``how`` is "inner". ``requests`` is read twice.
     """
     questions, measured = materialize_measured(
         requests.groupBy(*on).count().withColumn(QUESTION, F.monotonically_increasing_id()), most=F.max("count")
@@ -98,8 +100,8 @@ def answer_each_once(requests: DataFrame, on: Sequence[str], answer: Callable[[D
     answers = answer(questions.drop("count"))
     answered = answers.join(questions.drop("count").hint("shuffle_hash"), QUESTION).drop(QUESTION).hint("merge")
     if measured["most"] <= ROWS_PER_SALT:
-        return requests.join(answered, list(on), "left")
-    return salted_join(requests, answered, on, "left", key_counts=questions)
+        return requests.join(answered, list(on), how)
+    return salted_join(requests, answered, on, how, key_counts=questions)
 
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
