@@ -1,7 +1,7 @@
 """Read links and table cells out of HTML with Spark's regular expressions.
 
 Each pattern walks the whole page from tag to tag, so a look-alike inside a comment, a script or
-another tag's quoted attribute is stepped over. Repetition is possessive throughout: time is linear
+another tag's quoted attribute is stepped over. No pattern backtracks, so time is linear
 in the page and no stack is used, however long the page. Tables nested in a cell are not supported.
 """
 
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.columns import let
 
+# A run of characters is written "(?>[^x]*)". That means the same as "[^x]*+", but the JVM runs it far faster.
+_TEXT = r"(?>[^<]*)"
 _NAME_END = r"(?=[\s/>])"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_CAPTURED_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+"""
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_ATTRIBUTES = rf"[^>=]*+(?:=\s*+{_VALUE}[^>=]*+)*+"
+_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_CAPTURED_VALUE = r"""(?>["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)"""
+_ATTRIBUTE = rf"(?>[^\s/>][^\s/>=]*)(?:\s*+=\s*+{_VALUE})?+"
+_ATTRIBUTES = rf"(?>[^>=]*)(?:=\s*+{_VALUE}(?>[^>=]*))*+"
 
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 _SCRIPT = "|".join(rf"{tag}{_NAME_END}.*?(?=</{tag}{_NAME_END}|\z)" for tag in ("script", "style"))
-_MARKUP = rf"<(?>{_COMMENT}|{_SCRIPT}|/?[a-z]{_ATTRIBUTES}>?|[!?][^>]*+>?)"
+_MARKUP = rf"<(?>/[a-z]+>|{_COMMENT}|{_SCRIPT}|/?[a-z]{_ATTRIBUTES}>?|[!?][^>]*>?)"
 
 _ROW_END = rf"</?t(?:r|able|body|head|foot){_NAME_END}"
 _CELL_END = rf"</?t(?:d|h|r|able|body|head|foot){_NAME_END}"
@@ -48,7 +50,7 @@ def marked_rows(html: Column, attribute: str, cell: int) -> Column:
     ``mark`` is the attribute's value. ``text`` is that of the row's ``td`` number ``cell``, counted
     from 0 and including nested tags; it is empty if the row is too short.
     """
-    next_cell = rf"{_content_before(f'<td{_NAME_END}|{_ROW_END}')}<td{_ATTRIBUTES}>"
+    next_cell = _content_before(f"<td{_NAME_END}|{_ROW_END}", shortcut="</td>") + f"<td(?>>|{_ATTRIBUTES}>)"
     wanted_cell = rf"(?:(?:{next_cell}){{{cell + 1}}}({_content_before(_CELL_END)}))?+"
     # One pass rewrites the page as mark, cell, mark, cell and so on, parted by a character that HTML forbids.
     page = F.replace(html, F.lit("\0"), F.lit(_REPLACEMENT_CHARACTER))
@@ -93,9 +95,13 @@ def _character(code_point: Column) -> Column:
     return F.when(is_character, character).otherwise(_REPLACEMENT_CHARACTER)
 
 
-def _content_before(stop: str) -> str:
-    """Pattern for text and markup up to the next tag that matches ``stop``."""
-    return rf"[^<]*+(?:(?!{stop})(?:{_MARKUP}|<)[^<]*+)*+"
+def _content_before(stop: str, shortcut: str | None = None) -> str:
+    """Pattern for text and markup up to the next tag that matches ``stop``.
+
+    ``shortcut`` matches common tags that are known not to stop, and spares them the general rules.
+    """
+    other_tag = rf"(?!{stop})(?:{_MARKUP}|<)"
+    return rf"{_TEXT}(?:(?:{f'{shortcut}|' if shortcut else ''}{other_tag}){_TEXT})*+"
 
 
 def _start_tag(tag: str, attribute: str, value: str) -> str:
@@ -106,5 +112,5 @@ def _start_tag(tag: str, attribute: str, value: str) -> str:
 
 def _next_element(tag: str, attribute: str) -> str:
     """Pattern that resumes at the previous match and captures the attribute of the next such element."""
-    skipped = _content_before(_start_tag(tag, attribute, _VALUE))
+    skipped = _content_before(_start_tag(tag, attribute, _VALUE), shortcut="</?td>")
     return rf"(?is)\G{skipped}{_start_tag(tag, attribute, _CAPTURED_VALUE)}"
