@@ -33,6 +33,29 @@ FILTER_WORDS = 2**20
 QUESTION = "question"
 
 
+class Lookup:
+    """A table that is computed once and then joined to larger ones, whose keys may be skewed.
+
+    It is broadcast if its measured size allows it. Otherwise both sides are shuffled, and hot keys are
+    salted. ``measured`` holds its ``rows``, its ``bytes`` and the values of any further aggregates.
+    """
+
+    def __init__(self, rows: DataFrame, /, **measures: Column) -> None:
+        self.rows, self.measured = materialize_measured(rows, **_size(rows), **measures)
+
+    def __len__(self) -> int:
+        return int(self.measured["rows"])
+
+    def join_to(
+        self, rows: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] | None = None
+    ) -> DataFrame:
+        """``rows.join(lookup, on, how)``. See ``salted_join`` for the kinds of join and for ``spread_by``."""
+        on = [on] if isinstance(on, str) else list(on)
+        if _fits_broadcast(self.measured):
+            return rows.join(F.broadcast(self.rows), on, how)
+        return salted_join(rows, self.rows, on, how, spread_by=spread_by)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for broadcast if its measured rows and bytes allow it; else it is shuffled.
 
@@ -59,13 +82,15 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Inner or left join in which the rows of a hot key are spread over many tasks.
+    """Inner, left, semi or anti join in which the rows of a hot key are spread over many tasks.
 
     A key gets one salt per ``ROWS_PER_SALT`` rows, and its ``lookup`` rows are repeated for each.
     Only the ``HOT_KEYS`` largest keys are salted, which bounds the broadcast list of them; any
     other key holds less than one row in ``HOT_KEYS``. Pass ``key_counts``, with the columns of
-    ``on`` and ``count``, if the rows per key are already known.
+    ``on`` and ``count``, if the rows per key are already known. A row's salt is a hash of its
+    ``spread_by`` columns, by default of all, so that a retried task sends it to the same place.
     """
     spark = rows.sparkSession
     key_counts = rows.groupBy(*on).count() if key_counts is None else key_counts
@@ -74,16 +99,17 @@ def salted_join(
     hot = hot.groupBy(F.xxhash64(*on).alias("_key")).agg(F.max(salts).alias("_salts"))
     hot, measured = materialize_measured(hot, keys=F.count("*"))
     if not measured["keys"]:
-        return rows.join(lookup, list(on), how)
+        return rows.join(lookup.hint("merge"), list(on), how)
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1})
 
-    left = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
+    salt = F.pmod(F.xxhash64(*(spread_by or rows.columns)), "_salts")
+    left = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
     right = with_salts(lookup).select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
     )
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def answer_each_once(
@@ -98,9 +124,9 @@ def answer_each_once(
         requests.groupBy(*on).count().withColumn(QUESTION, F.monotonically_increasing_id()), most=F.max("count")
     )
     answers = answer(questions.drop("count"))
-    answered = answers.join(questions.drop("count").hint("shuffle_hash"), QUESTION).drop(QUESTION).hint("merge")
+    answered = answers.join(questions.drop("count").hint("shuffle_hash"), QUESTION).drop(QUESTION)
     if measured["most"] <= ROWS_PER_SALT:
-        return requests.join(answered, list(on), how)
+        return requests.join(answered.hint("merge"), list(on), how)
     return salted_join(requests, answered, on, how, key_counts=questions)
 
 
@@ -155,10 +181,13 @@ def _size(rows: DataFrame) -> dict[str, Column]:
     return {"rows": F.count("*"), "bytes": F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))}
 
 
+def _fits_broadcast(size: dict[str, float]) -> bool:
+    return size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES
+
+
 def _hinted(lookup: DataFrame, size: dict[str, float]) -> DataFrame:
     """Either way the measurement decides, not the planner's estimate."""
-    fits = size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES
-    return F.broadcast(lookup) if fits else lookup.hint("merge")
+    return F.broadcast(lookup) if _fits_broadcast(size) else lookup.hint("merge")
 
 
 def _covering_ranges(blocks: list[Row]) -> list[tuple[int, int]]:

@@ -28,6 +28,10 @@ class Folder:
         """Whether the relative path ``name`` exists."""
         return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._root)

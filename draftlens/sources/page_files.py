@@ -7,14 +7,13 @@ Characters that a file name cannot safely hold are percent-encoded, so ``yx/guid
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.sources.folders import Folder
+from draftlens.sources.task_files import TaskFolder
 
 # A file named ".html" would be hidden from Spark, so the empty slug is spelled like this.
 _EMPTY_SLUG = "@"
@@ -24,25 +23,17 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
     """Save each ``(name, html)`` byte for byte as a UTF-8 file. Names must be distinct.
 
     Tasks write the files themselves, because Spark's text writer adds a line break and picks its own
-    file names. A file appears under its name only when complete, so a retried task does no harm.
+    file names.
     """
     target = Folder(pages.sparkSession, folder)
     target.create()
-    scheme, location = target.uri().split(":", 1)
+    uri = target.uri()
 
     def save(rows: Iterator[Row]) -> None:
-        if scheme == "file":
-            files, root = fs.LocalFileSystem(), location
-        else:
-            files, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{location}")
+        files = TaskFolder(uri)
         for name, html in rows:
             stem = re.sub(rb"[^a-z0-9-]", lambda unsafe: b"%%%02X" % unsafe[0][0], name.encode()).decode()
-            path = f"{root}/{'~/'.join(re.findall('.{1,200}', stem or _EMPTY_SLUG))}.html"
-            unfinished = f"{root}/_{uuid.uuid4().hex}"
-            with files.open_output_stream(unfinished) as file:
-                file.write(html.encode())
-            files.create_dir(path.rpartition("/")[0])
-            files.move(unfinished, path)
+            files.write(f"{'~/'.join(re.findall('.{1,200}', stem or _EMPTY_SLUG))}.html", html.encode())
 
     pages.select("name", "html").foreachPartition(save)
 
