@@ -26,7 +26,6 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -64,6 +63,9 @@ _SEGMENTS = "draw BIGINT, doc_id BIGINT, doc_offset BIGINT, ids BINARY"
 _SEGMENT_OVERHEAD_BYTES = 32
 _MANIFEST_FOLDER = "manifest"
 
+# Lets one call encode many pieces. No piece holds it, since it would have been cut before the space.
+_PIECE_SEPARATOR = "< >"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -87,14 +89,17 @@ class Vocabulary:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        separator = {_PIECE_SEPARATOR: self.end_marker}
+        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=separator)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text and the end marker, as the bytes of an array of ``id_type``."""
         pieces = cut_before_spaces(texts)
-        encoded = list(map(self._encoding.encode_ordinary, pieces.distinct))
-        bounds = running_sums(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        ids = list_array(np.fromiter(chain.from_iterable(encoded), self.id_type, bounds[-1]), bounds).take(pieces.codes)
+        joined = _PIECE_SEPARATOR.join(["", *pieces.distinct, ""])
+        encoded = self._encoding.encode_to_numpy(joined, allowed_special="all")
+        separators = np.flatnonzero(encoded == self.end_marker)
+        bounds = separators - np.arange(len(separators))
+        ids = list_array(np.delete(encoded, separators).astype(self.id_type), bounds).take(pieces.codes)
         flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()[pieces.offsets].tolist()
         end = np.array(self.end_marker, self.id_type).tobytes()
         return (flat[start:stop].tobytes() + end for start, stop in zip(offsets, offsets[1:]))

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from draftlens.llm.arrays import mix, ranges, running_sums
 
-# Tasks work on about so much text at a time, or on one text if it is longer. This bounds their memory.
-CHUNK_BYTES = 2**19
+# Tasks work on about so much text at a time, or on one text if it is longer. Their arrays then fit a core's cache.
+CHUNK_BYTES = 2**17
 
 ASCII_SPACES = " \t\n\v\f\r"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"

@@ -30,6 +30,9 @@ LEAST_EVIDENCE = 10
 # The most cues that are used, the best attested first.
 MAX_CUES = 1_000_000
 
+# Forms are counted in so much text at a time before Spark adds the counts up.
+COUNTED_CHUNK_BYTES = 2**19
+
 _FORM_COUNTS = "form BIGINT, in_toxic BIGINT, in_clean BIGINT, before BIGINT, after BIGINT"
 
 
@@ -93,7 +96,7 @@ def _find_cues(labelled: DataFrame) -> np.ndarray:
 
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch["text"]):
+        for chunk in chunks(batch["text"], COUNTED_CHUNK_BYTES):
             words = Words(batch["text"][chunk], fold_alphanumeric)
             toxic = np.repeat(batch["toxic"][chunk].to_numpy(zero_copy_only=False), np.diff(words.offsets))
             forms = word_forms(words)
