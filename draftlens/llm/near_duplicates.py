@@ -24,6 +24,9 @@ from draftlens.llm.verification import verified_links
 from draftlens.scaling.joins import Lookup
 from draftlens.scaling.workspace import materialize
 
+# The shortest text of a chunk decides how many ranks its signatures take, so many texts should share those steps.
+SKETCH_CHUNK_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -145,7 +148,8 @@ def _sketch(similarity: Similarity) -> Column:
         bands = matrix_rows(superminhash.band_keys(signatures, similarity.bands).view(np.int64))
         return struct_array(n_shingles=np.diff(offsets), digest=pa.array(digests), bands=bands)
 
-    return text_function(sketch, "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>")(doc_text()).alias("sketch")
+    returns = "n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
+    return text_function(sketch, returns, SKETCH_CHUNK_BYTES)(doc_text()).alias("sketch")
 
 
 def _shingles(similarity: Similarity) -> Column:
