@@ -71,8 +71,13 @@ def balanced_rate(cells: DataFrame, targets: np.ndarray, max_rate: float) -> Col
     dual = _evaluate(cells, multipliers, targets, max_rate)
     if (targets > max_rate * dual.totals * (1 + TOLERANCE)).any():
         raise ValueError(f"A target exceeds {max_rate} times the size of its documents.")
+
+    # By weak duality, the dual can fall below this only if no rates meet the targets.
+    lowest = -dual.value * max(max_rate * (math.log(max_rate) - 1), 0) - 1
     length = 1.0
     for _ in range(MAX_PASSES):
+        if dual.value < lowest:
+            break
         if (np.abs(dual.totals - targets) <= TOLERANCE * targets).all():
             return F.exp(F.least(_tilt(multipliers), F.lit(math.log(max_rate))))
         # Newton's method overshoots where an exponential must rise. The logarithm undoes that, and keeps small steps.
