@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from draftlens.operators import bitmaps, evidence
 from draftlens.scaling import joins
 from draftlens.session import build_session
 from draftlens.sources.store import Store
-from tests.support import arrow_table
+from tests.support import arrow_table, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,25 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def saved_plans(spark, monkeypatch):
+    """The plans of everything that the test checkpoints or writes, which a result's own plan no longer shows."""
+    plans = []
+
+    def record(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def recording(self, *args, **options):
+            plans.append(physical_plan(rows_of(self)))
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Shrink every size limit, so that a few rows take the paths meant for very large tables."""
