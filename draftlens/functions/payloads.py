@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from draftlens.functions.columns import let
 
 _TYPED = "start_time: BIGINT, radiant_win: BOOLEAN, players: ARRAY<STRUCT<hero_name: STRING>>"
-_VARIANTS = "start_time: VARIANT, radiant_win: VARIANT, players: VARIANT"
 _LIKE_OTHER_JSON = r"^(?:[-0-9\[{]|true$|false$)"
+_ESCAPED_QUOTE_OR_OTHER_ESCAPE = r'\\(?:"|u0022)|(\\.)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,24 +34,43 @@ def read_payload(payload: Column) -> Column:
         names = match["players"]["hero_name"]
         doubtful = match.isNull() | F.exists(names, lambda name: name.rlike(_LIKE_OTHER_JSON))
         typed = _fields(match["start_time"], match["radiant_win"], F.transform(names, F.lower))
-        return F.when(doubtful, let(_parse(payload, _VARIANTS), _from_variants)).otherwise(typed)
+        return F.when(doubtful, _read_carefully(payload)).otherwise(typed)
 
     return let(_parse(payload, _TYPED), from_typed)
 
 
 def _parse(payload: Column, fields: str) -> Column:
     """The payload as a struct of ``fields``, or null if anything in it does not fit."""
-    # The parser stops after the first value it meets. Inside an envelope, trailing text is an error.
-    enveloped = F.concat(F.lit('{"match":'), payload, F.lit(',"complete":true}'))
-    return let(
-        F.from_json(enveloped, f"match STRUCT<{fields}>, complete BOOLEAN, malformed STRING", _STRICT_JSON),
-        lambda envelope: F.when(envelope["complete"] & envelope["malformed"].isNull(), envelope["match"]),
-    )
 
+    # The parser stops after the first value it meets, so the payload is put in an array between two seals.
+    # They hold its hash, which it cannot hold itself, and are two places apart only if it is exactly one value.
+    def sealed(seal: Column) -> Column:
+        mark = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+        enveloped = F.concat(F.lit('{"items":['), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]}"))
+        parsed = F.from_json(enveloped, f"items ARRAY<STRUCT<{fields}, _seal: STRING>>, malformed STRING", _STRICT_JSON)
+
+        def opened(envelope: Column) -> Column:
+            before, match, after = (F.get(envelope["items"], place) for place in range(3))
+            return F.when(envelope["malformed"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal), match)
+
+        return let(parsed, opened)
+
+    return let(F.xxhash64(payload).cast("string"), sealed)
 
-def _from_variants(match: Column) -> Column:
-    heroes = F.transform(F.try_variant_get(match["players"], "$", "ARRAY<VARIANT>"), _hero_name)
-    return _fields(_if_type(match["start_time"], "BIGINT"), _if_type(match["radiant_win"], "BOOLEAN"), heroes)
+
+def _read_carefully(payload: Column) -> Column:
+    """Only the wanted values become variants, since a variant refuses a repeated key anywhere inside it."""
+
+    def players(text: Column) -> Column:
+        return _parse(text, "players: ARRAY<STRING>")["players"]
+
+    # Players come as JSON text. Once escaped quotes are gone, a string can no longer pass for an object.
+    unquoted = players(F.regexp_replace(payload, _ESCAPED_QUOTE_OR_OTHER_ESCAPE, "$1"))
+    heroes = F.zip_with(players(payload), unquoted, lambda player, bare: F.when(bare.contains('"'), _hero_name(player)))
+    return let(
+        _parse(payload, "start_time: VARIANT, radiant_win: VARIANT"),
+        lambda own: _fields(_if_type(own["start_time"], "BIGINT"), _if_type(own["radiant_win"], "BOOLEAN"), heroes),
+    )
 
 
 def _fields(start_time: Column, radiant_win: Column, heroes: Column) -> Column:
@@ -59,7 +78,7 @@ def _fields(start_time: Column, radiant_win: Column, heroes: Column) -> Column:
 
 
 def _hero_name(player: Column) -> Column:
-    name = F.try_variant_get(player, "$.hero_name", "VARIANT")
+    name = F.from_json(player, "hero_name VARIANT")["hero_name"]
     return F.lower(let(name, lambda value: _if_type(value, "STRING")))
 
 

@@ -38,7 +38,11 @@ def test_payloads_are_read_as_strictly_as_by_a_json_parser(frame):
         *(whole[:cut] for cut in range(0, len(whole), 7)),
         whole, whole[:-1], f" \n{whole}\n", f"{whole} x", whole * 2, whole + "}", f"[{whole}]", whole.replace('"', "'"),
         payload(bans=[{"hero_name": "Decoy", "start_time": 5}], match={"radiant_win": False}, Start_Time=3),
-        None, "null", "7", "<html>",
+        None, "", "null", "7", "<html>",
+        *(f"{whole},{rest}" for rest in ('"x":1', "1", whole, '{"_seal":"0"}]}')),
+        *(f"{start}{whole}" for start in ('null,"match":', "null,", 'null],"items":[null,')),
+        whole.replace('"Z\\u00fcrrow"', '"Z","k":1,"k":2'),
+        payload(players=['{"hero_name": "X"}', {"note": "\\", "hero_name": 'say "7"'}, 7]),
     ]
     parsed = deliveries.parse_matches(frame(schemas.RAW_MATCHES, [(at, at, text) for at, text in enumerate(texts)]))
     found = {row.payload: (row.start_time, row.radiant_win, row.heroes) for row in parsed.collect()}
@@ -64,6 +68,14 @@ def judged(frame):
     return deliveries.check_deliveries(raw, NOW), [status for _, _, status in cases]
 
 
+def test_only_one_whole_json_value_is_a_match_and_other_fields_do_not_matter(frame):
+    repeated_key = payload(["7 Sins", *"BCDEFGHIJ"]).replace('"B"', '"B","k":1,"k":2')
+    texts = [f'{payload()},"x":1', f'null,"match":{payload()}', repeated_key]
+    raw = frame(schemas.RAW_MATCHES, [(at, at, text) for at, text in enumerate(texts)])
+    statuses = rows(deliveries.check_deliveries(raw, NOW), "match_id", "status")
+    assert statuses == list(enumerate(["missing_start_time", "missing_start_time", "ok"]))
+
+
 def test_the_first_failed_check_names_the_status(judged):
     validated, statuses = judged
     assert rows(validated, "match_id", "status") == list(enumerate(statuses, start=1))
