@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import TEAM_SIZE, is_win
 from draftlens.operators.deliveries import Direction
-from draftlens.scaling.joins import rows_with_ids, split_large_groups
+from draftlens.scaling.joins import rows_near_ids
 from draftlens.scaling.workspace import use_all_cores
 
 HERO_ROW = ["match_id", "radiant_win", "hero", "radiant_team"]
@@ -29,7 +29,7 @@ def append_matches(existing: DataFrame | None, incoming: DataFrame) -> DataFrame
         F.min_by("radiant_team", "ingest_seq").alias("radiant_team"),
     )
     if existing is not None:
-        first = first.join(rows_with_ids(existing.select(*key), incoming, "match_id"), key, "left_anti")
+        first = first.join(rows_near_ids(existing.select(*key), incoming, "match_id"), key, "left_anti")
     return first.select(*HERO_ROW)
 
 
@@ -86,13 +86,14 @@ def broken_matches(match_heroes: DataFrame) -> DataFrame:
 def whole_matches(match_heroes: DataFrame) -> DataFrame:
     """``(match_id, radiant_win, radiant, dire)`` of the matches with five heroes a side and one outcome.
 
-    The two teams are sorted arrays. An id with a runaway number of rows cannot be whole, and is set
-    aside before any list is collected.
+    The two teams are sorted arrays. Eleven rows show that a match is not whole, so each task passes on no
+    more of an id, and one with a runaway number of rows burdens neither the one shuffle nor a list.
     """
-    ordinary, _ = split_large_groups(match_heroes, ["match_id"])
-    players = ordinary.select("match_id", F.struct("radiant_team", "radiant_win", "hero").alias("player"))
-    matches = use_all_cores(players, "match_id").groupBy("match_id")
-    matches = matches.agg(F.sort_array(F.collect_list("player")).alias("players"))
+    place = F.row_number().over(Window.partitionBy("match_id").orderBy("radiant_team"))
+    players = use_all_cores(match_heroes, "match_id").withColumn("place", place)
+    matches = players.where(F.col("place") <= 2 * TEAM_SIZE + 1).groupBy("match_id")
+    player = F.struct("radiant_team", "radiant_win", "hero")
+    matches = matches.agg(F.sort_array(F.collect_list(player)).alias("players"))
     five_a_side = F.col("players.radiant_team") == F.lit([False] * TEAM_SIZE + [True] * TEAM_SIZE)
     radiant_win = F.array_min("players.radiant_win")
     return matches.where(five_a_side & (radiant_win == F.array_max("players.radiant_win"))).select(

@@ -27,9 +27,6 @@ ID_BLOCK_BITS = 16
 ID_BLOCKS = 10_000
 ID_RANGES = 16
 
-# The size of the Bloom filter for ids that are too many to broadcast, in 64-bit words.
-FILTER_WORDS = 2**20
-
 QUESTION = "question"
 
 
@@ -142,9 +139,19 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     """The rows of a large ``table`` whose integer ``column`` occurs in ``wanted``.
 
     A few ranges that cover the wanted ids are pushed into the scan, so that a small batch reads only
-    the row groups near its ids. Few ids are broadcast, which spares the table a shuffle. For more, only
-    the rows that pass a Bloom filter are shuffled. ``wanted`` is read more than once.
+    the row groups near its ids. Few ids are broadcast, which spares the table a shuffle. ``wanted`` is
+    read more than once.
     """
+    table, is_exact = _narrowed(table, wanted, column)
+    return table if is_exact else table.join(wanted.select(column).distinct(), column, "left_semi")
+
+
+def rows_near_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows_with_ids`` and perhaps further rows, but never a shuffle. Use it ahead of a join of your own."""
+    return _narrowed(table, wanted, column)[0]
+
+
+def _narrowed(table: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, bool]:
     ids = wanted.select(column).distinct()
     blocks = (
         wanted.groupBy(F.shiftright(column, ID_BLOCK_BITS))
@@ -159,22 +166,8 @@ def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame
     else:
         most_ids = ids.count()
     if most_ids <= BROADCAST_ROWS:
-        return table.join(F.broadcast(ids), column, "left_semi")
-    return _bloom_filtered(table, wanted, column).join(ids, column, "left_semi")
-
-
-def _bloom_filtered(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """All rows with a wanted id, and few others. Each id sets two bits in one of ``FILTER_WORDS`` words."""
-    hashed = F.xxhash64(F.col(column).cast("long"))
-    word = F.pmod(F.shiftright(hashed, 12), F.lit(FILTER_WORDS))
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).bitwiseAND(63).cast("int"))
-        for by in (0, 6)
-    )
-    bits = first.bitwiseOR(second)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(words), passes, "left_semi")
+        return table.join(F.broadcast(ids), column, "left_semi"), True
+    return table, False
 
 
 def _size(rows: DataFrame) -> dict[str, Column]:

@@ -15,7 +15,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from draftlens.scaling.workspace import materialize_measured
+from draftlens.scaling.workspace import materialize, materialize_measured
 
 SLICE = "_slice"
 
@@ -93,11 +93,19 @@ def running_set(value: Column) -> Running:
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``SLICE`` number that never decreases along a group and cuts large groups into even parts.
 
-    If Spark finds that all rows fit one partition, no group is cut and the column is left out.
+    Only a group with which a partition begins can have been cut. All others get a null, and need no totals.
+    If Spark finds that all rows fit one partition, the column is left out.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
     sliced, measured = materialize_measured(ranged, last=F.max(SLICE))
-    return sliced if measured["last"] else sliced.drop(SLICE)
+    if not measured["last"]:
+        return sliced.drop(SLICE)
+    if not keys:
+        return sliced
+    firsts = sliced.groupBy(SLICE).agg(F.xxhash64(F.min(F.struct(*keys))).alias("_cut"))
+    cut = F.broadcast(materialize(firsts.select("_cut").distinct()))
+    marked = sliced.join(cut, F.xxhash64(F.struct(*keys)) == F.col("_cut"), "left")
+    return marked.withColumn(SLICE, F.when(F.isnotnull("_cut"), F.col(SLICE))).drop("_cut")
 
 
 def scan_slices(
@@ -127,7 +135,8 @@ def scan_slices(
     slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
     passed = slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*keys, SLICE)
+        sliced.where(F.isnotnull(SLICE))
+        .groupBy(*keys, SLICE)
         .agg(*each(lambda _, running: running.of_slice(F.struct(*order), ascending)))
         .withColumn("_carried", F.struct(*each(lambda name, running: running.of_slices(F.col(name), passed))))
         .select(*keys, SLICE, "_carried", F.row_number().over(slices).alias("_nth"))

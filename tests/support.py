@@ -21,6 +21,8 @@ from draftlens.plans import sql
 
 def sample_dir(size: str) -> str:
     """The folder of the sample tables of one size, such as "sf0.01"."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
@@ -73,6 +75,11 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles(frame: DataFrame) -> int:
+    """How many shuffles the plan of a frame that has not run yet holds."""
+    return physical_plan(frame).count(") Exchange\n")
+
+
 def index_page(*heroes: str) -> str:
     """A made-up index page: ten menu links, then the heroes."""
     return "".join(f'<a href="/heroes/{link}">x</a>' for link in [*(f"menu{n}" for n in range(10)), *heroes])
