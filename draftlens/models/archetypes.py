@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.models.ratings import hero_coder
 from draftlens.scaling.workspace import materialize, task_count
 
 MAX_ITERATIONS = 40
@@ -24,7 +24,7 @@ def team_archetypes(teams: DataFrame, groups: int = 6, seed: int = 0) -> DataFra
     if groups < 2:
         return teams.withColumn("archetype", F.lit(0).cast("long"))
 
-    coder = CountVectorizer(inputCol="heroes", outputCol="features").fit(lineups)
+    coder = hero_coder(lineups)
     model = _fit_all_groups(coder.transform(lineups), groups, seed)
     labelled = model.transform(coder.transform(teams))
     return labelled.select(*teams.columns, F.col("prediction").cast("long").alias("archetype"))
@@ -36,5 +36,5 @@ def _fit_all_groups(lineups: DataFrame, groups: int, seed: int) -> KMeansModel:
     for attempt in range(RESTARTS):
         model = means.setSeed(seed + attempt).fit(lineups)
         if min(model.summary.clusterSizes) > 0:
-            break
-    return model
+            return model
+    raise RuntimeError(f"{RESTARTS} starts each left one of {groups} groups empty. Try fewer groups or another seed.")

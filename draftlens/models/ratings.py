@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ MAX_ITERATIONS = 200
 MAX_SIDE_BONUS = 20.0
 
 
+def hero_coder(lineups: DataFrame) -> CountVectorizerModel:
+    """Turns lists of ``heroes`` into sparse ``features``, with a place for every hero of ``lineups``."""
+    heroes = lineups.select(F.explode("heroes")).distinct().count()
+    return CountVectorizer(inputCol="heroes", outputCol="features", vocabSize=heroes).fit(lineups)
+
+
 def fit_ratings(matches: DataFrame, penalty: float = 1.0, tolerance: float = TOLERANCE) -> DataFrame:
     """``(hero, rating, side_bonus)`` from materialized ``whole_matches``.
 
@@ -33,7 +39,7 @@ def fit_ratings(matches: DataFrame, penalty: float = 1.0, tolerance: float = TOL
     if not count:
         return spark.createDataFrame([], RATINGS)
 
-    coder = CountVectorizer(inputCol="heroes").fit(matches.select(F.concat("radiant", "dire").alias("heroes")))
+    coder = hero_coder(matches.select(F.concat("radiant", "dire").alias("heroes")))
     heroes = coder.vocabulary
     for side in ("radiant", "dire"):
         matches = coder.transform(matches, {coder.inputCol: side, coder.outputCol: f"{side}_vector"})

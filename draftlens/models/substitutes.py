@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import TEAM_SIZE
@@ -19,51 +19,82 @@ from draftlens.scaling.workspace import materialize
 
 ROLE_AXES = TEAM_SIZE
 
-# The axes are solved for on the pair counts of this many most played heroes. Every hero is then placed on them.
-ANCHOR_HEROES = 1_000
+# The axes are sought in the span of so many vectors and their images under so many passes over the pairs.
+KRYLOV_WIDTH = 32
+KRYLOV_PASSES = 6
 
+# A hero is compared with so many others on either side, along each of so many random directions.
+DIRECTIONS = 16
+NEIGHBOURS = 12
 
-def substitute_heroes(teams: DataFrame, top: int = 5, min_games: int = 10) -> DataFrame:
-    """``(hero, pos, substitute, similarity)``: each hero's nearest others by cosine on the role axes.
+# A substitute with this many games has its similarity halved, since its role is still half a guess.
+DOUBTFUL_GAMES = 10
 
-    A hero is offered as a substitute once it has ``min_games`` games, before which its role is a guess.
+
+def substitute_heroes(teams: DataFrame, top: int = 5, seed: int = 0) -> DataFrame:
+    """``(hero, pos, substitute, similarity, games)``: near others on the role axes, for every hero that played.
+
+    ``similarity`` is the cosine, shrunk towards 0 if the substitute has few ``games``. Candidates are a hero's
+    neighbours along random directions, so the work grows with the number of heroes and not with its square.
     """
     pairs = materialize(ally_pair_records(teams).select("hero", "ally", "games"))
-    of_hero = Window.partitionBy("hero")
-    position = F.col("position")
-    placed = materialize(
-        pairs.join(F.broadcast(_role_axes(pairs)), "ally")
-        .groupBy("hero", "axis")
-        .agg(F.sum(F.col("games") * F.col("loading")).alias("position"), F.sum("games").alias("teammates"))
-        .withColumn("position", F.try_divide(position, F.sqrt(F.sum(position * position).over(of_hero))))
+    pool = pairs.groupBy("hero").agg(F.sum("games").alias("teammates")).toArrow().sort_by("hero")
+    chance = np.random.default_rng(seed)
+    positions = _role_positions(pairs, pool, chance)
+    placed = teams.sparkSession.createDataFrame(
+        pool.append_column("position", _as_lists(positions)).append_column(
+            "shadows", _as_lists(positions @ chance.normal(size=(positions.shape[1], DIRECTIONS)))
+        )
     )
-    offered = placed.where(F.col("teammates") >= min_games * (TEAM_SIZE - 1))
-    offered = offered.select("axis", F.col("hero").alias("substitute"), position.alias("its_position"))
-    cosine = F.coalesce(F.round(F.sum(position * F.col("its_position")), 6), F.lit(0.0))
-    pos = F.row_number().over(of_hero.orderBy(F.desc("similarity"), "substitute"))
+
+    reach = max(NEIGHBOURS, top)
+    beside = Window.partitionBy("direction").orderBy("shadow", "hero").rowsBetween(-reach, reach)
+    games = (F.col("teammates") / (TEAM_SIZE - 1)).cast("long").alias("games")
+    offered = F.struct(F.col("hero").alias("substitute"), F.col("position").alias("its_position"), games)
+    similarity = _dot("position", "its_position") * F.col("games") / (F.col("games") + DOUBTFUL_GAMES)
+    pos = F.row_number().over(Window.partitionBy("hero").orderBy(F.desc("similarity"), "substitute"))
     return (
-        placed.join(broadcast_if_small(offered), "axis")
+        placed.select("*", F.posexplode("shadows").alias("direction", "shadow"))
+        .withColumn("offered", F.collect_list(offered).over(beside))
+        .select("hero", "position", F.inline("offered"))
         .where(F.col("hero") != F.col("substitute"))
-        .groupBy("hero", "substitute")
-        .agg(cosine.alias("similarity"))
-        .select("hero", pos.cast("long").alias("pos"), "substitute", "similarity")
+        .select("hero", "substitute", F.round(similarity, 6).alias("similarity"), "games")
+        .distinct()
+        .select("hero", pos.cast("long").alias("pos"), "substitute", "similarity", "games")
         .where(F.col("pos") <= top)
     )
 
 
-def _role_axes(pairs: DataFrame) -> DataFrame:
-    """``(ally, axis, loading)`` for at most ``ANCHOR_HEROES`` heroes."""
-    most_played = pairs.groupBy("hero").agg(F.sum("games").alias("played")).orderBy(F.desc("played"), "hero")
-    anchors = most_played.limit(ANCHOR_HEROES).select("hero")
-    among_anchors = pairs.join(anchors, "hero", "left_semi").join(anchors.toDF("ally"), "ally", "left_semi")
-    table = among_anchors.toArrow().to_pandas().pivot(index="hero", columns="ally", values="games").fillna(0)
+def _role_positions(pairs: DataFrame, pool: pa.Table, chance: np.random.Generator) -> np.ndarray:
+    """A unit vector per hero of ``pool``, on the eigenvectors of the normalised pair table with the lowest values.
+
+    This is the block Lanczos method. Spark multiplies by the table, so only a few numbers per hero come back.
+    """
+    if not pool.num_rows:
+        return np.zeros((0, ROLE_AXES))
+    scale = pool["teammates"].to_numpy()[:, None] ** -0.5
+
+    def multiplied(vectors: np.ndarray) -> np.ndarray:
+        scaled = pa.table({"ally": pool["hero"], "row": _as_lists(scale * vectors)})
+        by_ally = broadcast_if_small(pairs.sparkSession.createDataFrame(scaled))
+        sums = (F.expr(f"sum(games * row[{column}])") for column in range(vectors.shape[1]))
+        product = pairs.join(by_ally, "ally").groupBy("hero").agg(*sums).toArrow().sort_by("hero")
+        return scale * np.column_stack(product.columns[1:])
+
+    basis = images = np.zeros((pool.num_rows, 0))
+    block = chance.normal(size=(pool.num_rows, KRYLOV_WIDTH))
+    while basis.shape[1] < min(pool.num_rows, KRYLOV_WIDTH * KRYLOV_PASSES):
+        fresh = np.linalg.qr(np.hstack([basis, block])).Q[:, basis.shape[1] :]
+        block = multiplied(fresh)
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, block])
+    values, vectors = np.linalg.eigh(basis.T @ images)
+    positions = basis @ (vectors * values)[:, :ROLE_AXES]
+    return positions / np.maximum(np.linalg.norm(positions, axis=1, keepdims=True), 1e-12)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.array(list(matrix), pa.list_(pa.float64()))
 
-    observed = table.to_numpy(float) / max(table.to_numpy().sum(), 1)
-    share = observed.sum(axis=1)
-    expected = np.outer(share, share)
-    _, most_negative_first = np.linalg.eigh((observed - expected) / np.sqrt(expected))
-    loadings = most_negative_first[:, :ROLE_AXES] / np.sqrt(share)[:, None]
 
-    schema = pa.schema([("ally", pa.string()), ("loadings", pa.list_(pa.float64()))])
-    axes = pairs.sparkSession.createDataFrame(pa.table([list(table.index), loadings.tolist()], schema=schema))
-    return axes.select("ally", F.posexplode("loadings").alias("axis", "loading"))
+def _dot(one: str, other: str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

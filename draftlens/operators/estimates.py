@@ -5,20 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.functions.heroes import TEAM_SIZE
 from draftlens.operators.evidence import Evidence
 from draftlens.operators.picks import AS_ALLY, AS_ENEMY, asks, pick_sets, unpicked, win_facts
 from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
-from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, measured_lookup, rows_with_ids
+from draftlens.scaling.joins import QUESTION, answer_each_once, as_lookup, rows_near_ids
 from draftlens.scaling.workspace import materialize, task_count
 
 # With this many sampled matches, an estimate's standard error is at most 1% of the qualifying matches.
 SAMPLED_MATCHES = 10_000
 
-# Drawing a sample pays only if it is at most this share of the store.
-MAX_SAMPLE_SHARE = 0.5
-
 # HyperLogLog sizes as powers of two. Their standard errors are about 1.1% and 0.4%.
 MATCH_SKETCH_BITS = 13
 LINEUP_SKETCH_BITS = 16
@@ -30,24 +26,17 @@ def estimate_best_picks(
     """``(draft_id, pos, hero, est_wins)``: ``best_picks`` estimated from a sample of the matches.
 
     Matches are thinned by a hash of their id, to one in ``2 ** level``. A draft uses the highest level
-    that leaves ``sampled_matches`` for its most played pick, so drafts of rare heroes are exact. The
-    whole sample is bounded by the hero pool, not by the store. A small store is counted in full.
+    that leaves ``sampled_matches`` for its most played pick, so drafts of rare heroes are exact, and
+    no draft's answer depends on the others. The whole sample is bounded by the hero pool, not by the store.
     """
     facts = win_facts(match_heroes)
     level = F.greatest(F.floor(F.log2(F.col("count") / sampled_matches)), F.lit(0)).cast("int")
-    pick_levels = facts.groupBy("hero", "cue").count().withColumn("level", level)
-    pick_levels, measured = measured_lookup(pick_levels, matches=F.sum("count") / (2 * TEAM_SIZE))
+    pick_levels = as_lookup(facts.groupBy("hero", "cue").count().select("hero", "cue", level.alias("level")))
 
     def rank(questions: DataFrame) -> DataFrame:
         picks = asks(questions).join(pick_levels, ["hero", "cue"])
         picks = materialize(picks.withColumn("level", F.max("level").over(Window.partitionBy(QUESTION))))
-        wanted = picks.drop(QUESTION).distinct()
-        drawn = F.least(F.sum("count"), F.lit(measured["matches"])) / _thinning()
-        sample_size = sum(size for _, size in wanted.groupBy("level").agg(drawn).collect())
-        if sample_size <= MAX_SAMPLE_SHARE * measured["matches"]:
-            counts = _count_in_sample(facts, picks, as_lookup(wanted))
-        else:
-            counts = Evidence(facts, ["match_id"]).count(picks)
+        counts = _count_in_sample(facts, picks, as_lookup(picks.drop(QUESTION).distinct()))
         order = [(-F.col("n")).alias("minus_wins"), F.col("hero")]
         return collect_ranking(unpicked(counts, questions), [QUESTION], order, top)
 
@@ -59,7 +48,7 @@ def _count_in_sample(facts: DataFrame, picks: DataFrame, wanted: DataFrame) -> D
     """Scaled counts over the matches that a level's thinning keeps and that hold a pick ``wanted`` there."""
     drawn = facts.join(wanted, ["hero", "cue"]).where(F.pmod(F.xxhash64("match_id"), _thinning()) == 0)
     drawn = as_lookup(drawn.select("match_id", "level").distinct())
-    sample = rows_with_ids(facts, drawn, "match_id").join(drawn, "match_id")
+    sample = rows_near_ids(facts, drawn, "match_id").join(drawn, "match_id")
     cue_at_level = 2 * F.col("level") + F.col("cue")
     sample = sample.withColumns({"cue": cue_at_level, "kind": F.when(F.isnotnull("kind"), F.col("level"))})
     evidence = Evidence(materialize(sample.hint("rebalance", "match_id")), ["match_id", "level"])

@@ -1,6 +1,7 @@
 """The learned models, on made-up games with a known structure and on held-out sample data."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,6 +142,16 @@ def test_substitutes_share_a_role(frame, games):
     assert found == sorted((hero, other) for role in ROLES for hero in role for other in role if other != hero)
 
 
+def test_every_hero_of_a_large_pool_gets_substitutes_of_its_role(frame):
+    chance = random.Random(3)
+    lineups = [[f"{role}{chance.randrange(220)}" for role in "abcde"] for _ in range(40_000)]
+    lineups.append([f"z{number}" for number in range(5)])
+    teams = frame("heroes ARRAY<STRING>, won BOOLEAN", [(lineup, True) for lineup in lineups])
+    found = rows(substitutes.substitute_heroes(teams), "hero", "substitute")
+    assert Counter(hero for hero, _ in found) == dict.fromkeys(set().union(*lineups), 5) and len(found) == 5 * 1_105
+    assert np.mean([hero[0] == substitute[0] for hero, substitute in found]) > 0.95
+
+
 @pytest.mark.parametrize("lineups", [1, 2, 6, 7])
 def test_few_lineups_use_as_many_archetypes_as_they_can(frame, lineups):
     teams = frame("id INT, heroes ARRAY<STRING>", [(at, [*"abcd", f"x{at % lineups}"]) for at in range(30)])
