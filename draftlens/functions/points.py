@@ -7,15 +7,25 @@ break differently from run to run. Scores are therefore added as whole millionth
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 UNITS_PER_POINT = 1_000_000
 
+# An advantage beyond this many points counts as this many. Doubles skip whole points well before it.
+LARGEST_POINTS = 1e17
+
 
 def to_units(points: Column) -> Column:
     """Round to six decimals, halves away from zero, as a BIGINT of millionths (up to 9e12 points)."""
     return (points.cast("decimal(19,6)") * UNITS_PER_POINT).cast("long")
 
 
+def to_wide_units(points: Column) -> Column:
+    """``to_units`` as a whole DECIMAL, for values read from pages, which may be any number at all."""
+    bounded = F.when(F.abs(points) > LARGEST_POINTS, F.signum(points) * LARGEST_POINTS).otherwise(points)
+    return (bounded.cast("decimal(24,6)") * UNITS_PER_POINT).cast("decimal(24,0)")
+
+
 def to_points(units: Column) -> Column:
     """The double nearest to an exact number of millionths."""
-    return units / UNITS_PER_POINT
+    return (units / UNITS_PER_POINT).cast("double")

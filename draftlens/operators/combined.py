@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.columns import floor_div
 from draftlens.functions.heroes import slug
-from draftlens.functions.points import UNITS_PER_POINT, to_points, to_units
+from draftlens.functions.points import UNITS_PER_POINT, to_points, to_units, to_wide_units
 from draftlens.operators.matches import teams, whole_matches
 from draftlens.operators.matchups import PAIR
 from draftlens.operators.picks import pick_sets
@@ -37,7 +37,7 @@ def reconcile_advantages(matchups: DataFrame, observed: DataFrame) -> DataFrame:
 
 def backtest_counter_scores(matchups: DataFrame, matches: DataFrame, band_width: int = 5) -> DataFrame:
     """Radiant's win rate in ``whole_matches`` per band of its summed advantage over the dire heroes."""
-    edges = broadcast_if_small(matchups.select(*PAIR, to_units(F.col("adv")).alias("units")))
+    edges = broadcast_if_small(matchups.select(*PAIR, to_wide_units(F.col("adv")).alias("units")))
     scored = (
         matches.withColumns({side: F.transform(side, slug) for side in ("radiant", "dire")})
         .withColumn("name", F.explode_outer("radiant"))
@@ -63,7 +63,7 @@ def blended_advice(
     A pair's synergy is its win rate in points above 50. It counts from ``min_games`` games together.
     """
     candidates = as_lookup(match_heroes.select("hero").distinct().withColumn("name", slug(F.col("hero"))))
-    counters = matchups.join(candidates, "name").select(cue(ENEMY, F.col("other")), "hero", to_units(F.col("adv")))
+    counters = matchups.join(candidates, "name").select(cue(ENEMY, F.col("other")), "hero", to_wide_units(F.col("adv")))
     games, wins = (F.col(count).cast("decimal(19,0)") for count in ("games", "wins"))
     pairs = ally_pair_records(teams(whole_matches(match_heroes))).where(games >= min_games)
     synergies = as_lookup(pairs.select("hero", "ally", to_units((100 * wins - 50 * games) / games).alias("units")))

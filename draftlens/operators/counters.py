@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.heroes import TEAM_SIZE, as_text, hero_set, slug
-from draftlens.functions.points import to_points, to_units
+from draftlens.functions.points import to_points, to_wide_units
 from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.scoring import ScoreSheet
 
@@ -23,7 +23,7 @@ def rank_counters(matchups: DataFrame, enemies: Iterable[str | None]) -> DataFra
     totals = (
         matchups.where(F.col("other").isin(enemies) & ~F.col("name").isin(enemies))
         .groupBy("name")
-        .agg(F.sum(to_units(F.col("adv"))).alias("score"))
+        .agg(F.sum(to_wide_units(F.col("adv"))).alias("score"))
     )
     ranking = collect_ranking(totals, [], [-F.col("score"), F.col("name"), _s_adv()])
     return ranking_rows(ranking, []).select("name", "s_adv", "pos")
@@ -74,7 +74,7 @@ def advantage_sheet(matchups: DataFrame) -> ScoreSheet:
 
 def advantage_terms(matchups: DataFrame) -> DataFrame:
     """The advantages as scoring terms."""
-    return matchups.select(F.col("other").alias("cue"), "name", to_units(F.col("adv")).alias("score"))
+    return matchups.select(F.col("other").alias("cue"), "name", to_wide_units(F.col("adv")).alias("score"))
 
 
 def _s_adv() -> Column:

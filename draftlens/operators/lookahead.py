@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.functions.columns import let
 from draftlens.functions.heroes import TEAM_SIZE, hero_set
 from draftlens.functions.points import to_points
 from draftlens.operators.counters import advantage_terms
@@ -107,34 +106,35 @@ def greedy_teams(matchups: DataFrame, drafts: DataFrame) -> DataFrame:
         .join(sheet.vectors(), "cue")
         .groupBy("draft_id", "places")
         .agg(collected("vectors", "vector"), collected("enemies", "number"), collected("allies", "number"))
-        .select("draft_id", F.posexplode(_greedy_steps()).alias("index", "added"))
+        .select("draft_id", F.posexplode(_greedy_steps(sheet)).alias("index", "added"))
     )
-    number, cover = F.col("added")[0], F.col("added")[1]
-    return sheet.with_name(steps, number.cast("int"), "name").select(
+    number, cover = sheet.number(F.col("added")), sheet.score(F.col("added"))
+    return sheet.with_name(steps, number, "name").select(
         "draft_id", (F.col("index") + 1).cast("long").alias("step"), "name", to_points(cover).alias("cover")
     )
 
 
-def _greedy_steps() -> Column:
-    """One ``[number, cover]`` per step. A step depends on the one before, so this is a loop per draft."""
+def _greedy_steps(sheet: ScoreSheet) -> Column:
+    """The standing of the hero that each step adds, with the team's cover after it as its total."""
+    scores = f"array<{sheet.score_type}>"
 
-    def complete(vectors: np.ndarray, enemies: np.ndarray, allies: np.ndarray, places: int) -> list[list[int]]:
-        advantage = np.stack(vectors)
-        held = advantage[:, allies].max(axis=1, initial=0)
-        taken, steps = list({*enemies, *allies}), []
-        for _ in range(min(places, advantage.shape[1] - len(taken))):
-            covers = np.maximum(advantage, held[:, None]).sum(axis=0)
-            covers[taken] = -1
-            best = covers.argmax()
-            held = np.maximum(held, advantage[:, best])
-            taken.append(best)
-            steps.append([best, covers[best]])
-        return steps
+    def best_addition(team: Column) -> Column:
+        def add_enemy(covers: Column, against: Column) -> Column:
+            held = F.greatest(F.array_max(F.transform(team, lambda member: against[member])), F.lit(0))
+            return let(held, lambda held: F.zip_with(covers, against, lambda cover, own: cover + F.greatest(own, held)))
 
-    def complete_all(*columns: pd.Series) -> pd.Series:
-        return pd.Series(list(map(complete, *columns)))
+        def standing(cover: Column, number: Column) -> Column:
+            is_taken = F.array_contains(team, number) | F.array_contains("enemies", number)
+            return F.when(~is_taken, sheet.standing(cover, number))
 
-    return F.pandas_udf(complete_all, "ARRAY<ARRAY<BIGINT>>")("vectors", "enemies", "allies", "places")
+        nothing = F.transform(F.col("vectors")[0], lambda _: F.lit(0)).cast(scores)
+        return F.array_min(F.transform(F.aggregate("vectors", nothing, add_enemy), standing))
+
+    def step(added: Column, _: Column) -> Column:
+        team = F.concat("allies", F.transform(added, lambda standing: sheet.number(standing)))
+        return F.array_compact(F.array_append(added, let(team, best_addition))).cast(scores)
+
+    return F.aggregate(F.sequence(F.lit(1), "places"), F.array().cast(scores), step)
 
 
 def _sheet_of_all_heroes(matchups: DataFrame) -> ScoreSheet:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.points import to_points, to_units
+from draftlens.functions.points import to_points, to_wide_units
 from draftlens.operators.catalog import hero_catalog
 from draftlens.operators.matchups import PAIR, parse_pages
 from draftlens.scaling.running import numbered
@@ -82,5 +82,5 @@ def audit_matchup_pairs(matchups: DataFrame) -> DataFrame:
         "adv_ab",
         "adv_ba",
         F.lit(["none", "one_way", "both"])[directions].alias("coverage"),
-        to_points(F.abs(to_units(F.col("adv_ab")) + to_units(F.col("adv_ba")))).alias("imbalance"),
+        to_points(F.abs(to_wide_units(F.col("adv_ab")) + to_wide_units(F.col("adv_ba")))).alias("imbalance"),
     )

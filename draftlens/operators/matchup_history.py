@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.columns import floor_div
 from draftlens.functions.heroes import hero_set
-from draftlens.functions.points import to_points, to_units
+from draftlens.functions.points import to_points, to_wide_units
 from draftlens.operators.matchups import PAIR, page_rows, parse_pages
 from draftlens.scaling.joins import salted_join
 from draftlens.scaling.running import (
@@ -21,7 +21,7 @@ from draftlens.scaling.running import (
     slice_groups,
     with_running,
 )
-from draftlens.scaling.workspace import materialize
+from draftlens.scaling.workspace import materialize, task_count
 
 
 def matchup_history(pages: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def counters_as_of_request(matchups: DataFrame, pages: DataFrame, drafts: DataFr
 
     Time is counted in *ticks*, the number of pages fetched so far; ``matchups`` is tick 0. A value is
     valid for a span of ticks. The range join of drafts to spans runs as an equi-join on *epochs* of
-    ticks, so a draft meets about two values per pair however long the history is.
+    ticks, so a draft meets about two values per pair however long the history is. All values against one
+    enemy travel as one row, and are unpacked only in the task that ranks the draft.
     """
     timeline = _timeline(pages, drafts)
     readings = page_rows(timeline.where(~F.col("is_request")).select("name", "fetch_seq", "rows", "tick"))
@@ -80,15 +81,23 @@ def counters_as_of_request(matchups: DataFrame, pages: DataFrame, drafts: DataFr
     epoch_ticks = max(1, math.ceil(last_tick * pair_count / max(value_count, 1)))
     epochs = F.sequence(floor_div(F.col("first"), epoch_ticks), floor_div(F.col("last"), epoch_ticks))
     spans = _valid_spans(values, last_tick).withColumn("epoch", F.explode(epochs))
+    by_opponent = spans.groupBy("other", "epoch").agg(F.collect_list(F.struct("name", "score", "first", "last")))
 
     tick = F.least("tick", F.lit(last_tick))
     facing = timeline.where("is_request").select(
         "draft_id", "enemies", "tick", floor_div(tick, epoch_ticks).alias("epoch"), F.explode("enemies").alias("other")
     )
     pos = F.row_number().over(Window.partitionBy("draft_id").orderBy(F.desc("score"), "name"))
+
+    def counts(span: Column) -> Column:
+        return tick.between(span["first"], span["last"]) & ~F.array_contains("enemies", span["name"])
+
     return (
-        salted_join(facing, spans, ["other", "epoch"])
-        .where(tick.between(F.col("first"), F.col("last")) & ~F.array_contains("enemies", F.col("name")))
+        salted_join(facing, by_opponent.toDF("other", "epoch", "spans"), ["other", "epoch"])
+        .select("draft_id", F.filter("spans", counts).alias("known"))
+        .select("draft_id", "known.name", "known.score")
+        .repartition(task_count(drafts.sparkSession), "draft_id")
+        .select("draft_id", F.inline(F.arrays_zip("name", "score")))
         .groupBy("draft_id", "name")
         .agg(F.sum("score").alias("score"))
         .withColumn("pos", pos)
@@ -112,7 +121,7 @@ def _valid_spans(values: DataFrame, last_tick: int) -> DataFrame:
     spans = scan_slices(known, PAIR, ["tick"], {"next_tick": running_min(F.col("tick"))}, Frame.LATER)
     return spans.select(
         *PAIR,
-        to_units(F.col("known.adv")).alias("score"),
+        to_wide_units(F.col("known.adv")).alias("score"),
         F.col("tick").alias("first"),
         F.coalesce(F.col("next_tick") - 1, F.lit(last_tick)).alias("last"),
     )

@@ -22,8 +22,10 @@ ALWAYS = "always"
 
 BLOCK = 16
 
+_NARROW, _WIDE = "bigint", "decimal(38,0)"
+
 # Stands for "no candidate" where a null would force Spark to box an array before sorting it.
-_ABSENT = 2**63 - 1
+_ABSENT = {_NARROW: str(2**63 - 1), _WIDE: str(10**38 - 1)}
 
 
 def cue(role: str, hero: Column) -> Column:
@@ -41,6 +43,7 @@ class ScoreSheet:
 
     Candidates are numbered from 0 in name order. A *standing* packs a candidate's total and number into
     one integer, such that the lowest standing is the highest total, with ties going to the first name.
+    Its ``score_type`` is BIGINT unless the scores are so large that it could overflow, and then a slower DECIMAL.
     """
 
     def __init__(self, terms: DataFrame) -> None:
@@ -58,9 +61,14 @@ class ScoreSheet:
                 *(F.expr(f"max(score) FILTER (WHERE candidate % {BLOCK} = {at}) AS s{at}") for at in range(BLOCK)),
             )
         )
-        self._blocks, measured = measured_lookup(blocks, candidates=F.max("number") + 1)
+        scores = [f"s{at}" for at in range(BLOCK)]
+        greatest_total = F.expr(f"sum(greatest({', '.join(f'abs(double({score}))' for score in scores)}))")
+        blocks, measured = measured_lookup(blocks, candidates=F.max("number") + 1, greatest_total=greatest_total)
         self._candidates = measured["candidates"]
         self._bits = self._candidates.bit_length()
+        self.score_type = _NARROW if measured["greatest_total"] < 2 ** (61 - self._bits) else _WIDE
+        typed = (f"cast({score} AS {self.score_type}) AS {score}" for score in scores)
+        self._blocks = blocks.selectExpr("cue", "block", "number", *typed)
 
     def rank(
         self,
@@ -118,13 +126,13 @@ class ScoreSheet:
             ordered = F.array(F.min(F.array_min(standings)))
         else:
             ordered = F.slice(F.sort_array(F.flatten(F.collect_list(standings))), 1, top or self._candidates)
-        return totals.groupBy(*keep).agg(F.array_remove(ordered, _ABSENT).alias("ranking"))
+        return totals.groupBy(*keep).agg(F.array_remove(ordered, F.expr(_ABSENT[self.score_type])).alias("ranking"))
 
     def vectors(self) -> DataFrame:
         """A lookup of each ``cue`` with its own ``number`` and its ``vector`` of scores by number, 0 if absent."""
         scores = F.expr(f"array({', '.join(f'coalesce(s{at}, 0L)' for at in range(BLOCK))})")
         by_block = F.map_from_entries(F.collect_list(F.struct("block", scores)))
-        zeros = F.array_repeat(F.lit(0).cast("long"), BLOCK)
+        zeros = F.array_repeat(F.lit(0).cast(self.score_type), BLOCK)
         starts = F.sequence(F.lit(0), F.lit(self._candidates), F.lit(BLOCK))
         padded = F.flatten(F.transform(starts, lambda block: F.coalesce(F.try_element_at("by_block", block), zeros)))
         packed = self._blocks.groupBy("cue").agg(F.max("number").alias("number"), by_block.alias("by_block"))
@@ -141,12 +149,14 @@ class ScoreSheet:
 
     def score(self, standing: Column) -> Column:
         """The total in a standing."""
-        return -F.shiftright(standing, self._bits)
+        if self.score_type == _NARROW:
+            return -F.shiftright(standing, self._bits)
+        return ((self.number(standing) - standing) / 2**self._bits).cast(_WIDE)
 
     def number(self, standing: Column) -> Column:
         """The candidate's number in a standing."""
-        return standing.bitwiseAND(2**self._bits - 1).cast("int")
+        return F.pmod(standing, F.lit(2**self._bits)).cast("int")
 
     def _standing_in_block(self, at: int) -> Column:
-        is_free = f"coalesce(taken, 0) & {2**at} = 0"
-        return F.expr(f"coalesce(if({is_free}, block + {at} - s{at} * {2**self._bits}, NULL), {_ABSENT})")
+        is_free, absent = f"coalesce(taken, 0) & {2**at} = 0", _ABSENT[self.score_type]
+        return F.expr(f"coalesce(if({is_free}, block + {at} - s{at} * {2**self._bits}, NULL), {absent})")

@@ -38,14 +38,14 @@ def test_sums_are_exact_so_that_ties_are_ties(frame):
     assert rows(counters.rank_counters(table, "xy")) == [("a", 0.3, 1), ("b", 0.3, 2)]
 
 
-@pytest.fixture(params=[(3, 1.0), (37, 0.4)], ids=["three heroes", "sparse table"])
+@pytest.fixture(params=[(3, 1.0, 1), (37, 0.4, 1), (9, 0.7, 10**14)], ids=["three heroes", "sparse table", "huge"])
 def game(request, frame):
     """A random table with many ties, random drafts with odd entries, and both as DataFrames."""
-    size, density = request.param
+    size, density, unit = request.param
     chance = random.Random(size)
     heroes = [f"h{number:02d}" for number in range(size)]
     opponents = [*heroes, "only other"]
-    table = {(a, b): chance.randint(-4, 4) for a in heroes for b in opponents if chance.random() < density}
+    table = {(a, b): unit * chance.randint(-4, 4) for a in heroes for b in opponents if chance.random() < density}
     entries = [*opponents, "unknown", None]
     drafts = [(at, *(chance.choices(entries, k=chance.randint(0, 7)) for _ in range(2))) for at in range(120)]
     drafts += [(200, None, None), (201, heroes, [])]
