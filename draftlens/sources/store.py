@@ -12,6 +12,7 @@ from draftlens.sources.tables import KeyedTable, Table
 _PAGE_ROW = "name STRING, fetch_seq BIGINT, row_pos BIGINT, other STRING, unreadable STRING"
 _ENEMY_LINE = "session_id BIGINT, seq BIGINT, hero STRING, round BIGINT, enemies ARRAY<STRING>"
 _LISTS = "enemies ARRAY<STRING>, allies ARRAY<STRING>"
+_PICK_RANKING = "ranking ARRAY<STRUCT<wins: BIGINT, hero: STRING>>"
 
 
 class Store:
@@ -38,7 +39,7 @@ class Store:
 
     @cached_property
     def match_heroes(self) -> Table:
-        """One row per hero and match. Rows are only ever added."""
+        """One row per hero and match. Loads only add rows; a repair replaces whole matches."""
         return self._table("match_heroes", schemas.MATCH_HEROES, "match_id")
 
     @cached_property
@@ -73,8 +74,12 @@ class Store:
     @cached_property
     def pick_rankings(self) -> KeyedTable:
         """Each streamed pick session's last line, picks and current ranking."""
-        schema = f"session_id BIGINT, seq BIGINT, {_LISTS}, ranking ARRAY<STRUCT<wins: BIGINT, hero: STRING>>"
-        return self._keyed("pick_rankings", schema, "session_id")
+        return self._keyed("pick_rankings", f"session_id BIGINT, seq BIGINT, {_LISTS}, {_PICK_RANKING}", "session_id")
+
+    @cached_property
+    def pick_answers(self) -> Table:
+        """The ranking of every pair of pick sets that a stream has answered, per edition of the matches."""
+        return self._table("pick_answers", f"edition BIGINT, digest BIGINT, {_LISTS}, {_PICK_RANKING}", "digest")
 
     @cached_property
     def tallied_picks(self) -> Table:
@@ -88,9 +93,9 @@ class Store:
 
     @cached_property
     def fetch_log(self) -> Table:
-        """The hour and status of every streamed delivery, from which ``fetch_health`` is counted."""
+        """The deliveries and matches that ``fetch_health`` has counted in each hour and status."""
         schema = "hour_start BIGINT, status STRING, match_id BIGINT, ingest_seq BIGINT"
-        return self._table("fetch_log", schema, "hour_start")
+        return self._table("fetch_log", schema, "hour_start", "match_id")
 
     @cached_property
     def fetch_health(self) -> KeyedTable:

@@ -6,7 +6,8 @@ files. Each write therefore goes to a new numbered folder, which counts only onc
 
     matchups/00000001-full          superseded
     matchups/00000002-full          the table starts at its newest complete "full" write ...
-    matchups/00000003-more-<label>  ... and includes every complete write after it
+    matchups/00000003-more-<label>  ... and includes every complete write after it,
+    matchups/00000020-from-00000005 except that this one holds the writes from number 5 on, merged
 
 Nothing is ever deleted or changed in place. A table has one writer at a time.
 """
@@ -25,7 +26,10 @@ from draftlens.sources.folders import Folder
 # In a table that has this column, each write fills it with its own number.
 VERSION = "_version"
 
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|more)(?:-(?P<label>.+))?")
+# Before an append would leave more live writes than this, the small ones at the end are merged.
+LIVE_WRITES = 16
+
+_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|more|from)(?:-(?P<label>.+))?")
 
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:
@@ -46,6 +50,9 @@ class Table:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._sort_by = list(sort_by)
+        self._last_number: int | None = None
+        self._live: list[re.Match] = []
+        self._by_label: dict[str, re.Match] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -63,6 +70,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as written."""
+        if len(self._live_writes()) >= LIVE_WRITES:
+            self._merge_small_writes()
         return self._write(rows, "more", label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -73,41 +82,68 @@ class Table:
         """Rewrite many small writes as one, in files that cover disjoint ranges of ``sort_by``."""
         if len(self._live_writes()) < 2:
             return
-        rows = self.read()
-        self.replace(rows.repartitionByRange(*self._sort_by) if self._sort_by else rows.hint("rebalance"))
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        writes = self._writes()
-        for write in writes:
-            if label is not None and write["label"] == label and self._is_complete(write):
-                return self._read([write.string])
-        number = int(writes[-1]["number"]) + 1 if writes else 1
-        name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
+        self.replace(self._packed(self.read()))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """Those of some stored ``rows`` that no later one among them replaces."""
+        return rows
+
+    def _merge_small_writes(self) -> None:
+        """Merge from the first write that is no larger than all later ones, so that a row is rewritten rarely."""
+        sizes = [Folder(self._spark, self._path(write)).size() for write in self._live]
+        first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        small = self._live[first:]
+        self._write(self._packed(self.newest(self._read(small))), "from", None, f"-{_covers_from(small[0]):08d}")
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self._sort_by) if self._sort_by else rows.hint("rebalance")
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None, suffix: str = "") -> DataFrame:
+        live = self._live_writes()
+        if label in self._by_label and self._is_complete(self._by_label[label]):
+            return self._read([self._by_label[label]])
+        number = self._last_number + 1
+        Folder(self._spark, f"{self._folder.path}/{_begun_marker(number)}").create()
+        write = _WRITE_NAME.fullmatch(f"{number:08d}-{kind}" + (f"-{label}" if label else suffix))
         rows = rows.withColumn(VERSION, F.lit(number))
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         ordered = typed.sortWithinPartitions(*self._sort_by) if self._sort_by else typed
-        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{name}")
-        return self._read([name])
+        ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(write))
+
+        self._live = [*(earlier for earlier in live if int(earlier["number"]) < _covers_from(write)), write]
+        self._last_number = number
+        if label:
+            self._by_label[label] = write
+        return self._read([write])
 
-    def _read(self, names: list[str]) -> DataFrame:
-        if not names:
+    def _read(self, writes: list[re.Match]) -> DataFrame:
+        if not writes:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self._spark.range(0).select(*nulls).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{name}" for name in names))
+        return self._spark.read.schema(self._schema).parquet(*map(self._path, writes))
 
-    def _writes(self) -> list[re.Match]:
-        return [write for write in map(_WRITE_NAME.fullmatch, self._folder.names()) if write]
+    def _path(self, write: re.Match) -> str:
+        return f"{self._folder.path}/{write.string}"
 
     def _is_complete(self, write: re.Match) -> bool:
         return self._folder.holds(f"{write.string}/_SUCCESS")
 
-    def _live_writes(self) -> list[str]:
-        live = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            live.append(write.string)
-            if write["kind"] == "full":
-                break
+    def _live_writes(self) -> list[re.Match]:
+        """The writes that make up the table, oldest first.
+
+        Every write begins by leaving a marker with its number. The folder is listed again only if the next
+        marker has appeared, or if the last write was still unfinished.
+        """
+        settled = self._last_number == (int(self._live[-1]["number"]) if self._live else 0)
+        if settled and not self._folder.holds(_begun_marker(self._last_number + 1)):
+            return self._live
+        writes = [write for write in map(_WRITE_NAME.fullmatch, self._folder.names()) if write]
+        live: list[re.Match] = []
+        for write in reversed(writes):
+            if (not live or int(write["number"]) < _covers_from(live[0])) and self._is_complete(write):
+                live.insert(0, write)
+        self._live, self._last_number = live, int(writes[-1]["number"]) if writes else 0
+        self._by_label = {write["label"]: write for write in writes if write["label"] and write["kind"] != "from"}
         return live
 
 
@@ -123,12 +159,22 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest row of every key. Filters on key columns reach the files."""
-        rows = self.versions()
-        if len(self._live_writes()) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc(VERSION))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.drop(VERSION, "_age")
+        live = self._live_writes()
+        return self.newest(self._read(live)) if len(live) > 1 else self._read(live).drop(VERSION)
 
     def versions(self) -> DataFrame:
         """All rows, replaced ones too, with the ``VERSION`` that orders them. Unlike ``read``, this is a plain scan."""
         return super().read()
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(VERSION)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop(VERSION, "_age")
+
+
+def _covers_from(write: re.Match) -> int:
+    """The number of the earliest write whose place this one takes."""
+    return int({"full": 0, "from": write["label"], "more": write["number"]}[write["kind"]])
+
+
+def _begun_marker(number: int) -> str:
+    return f"_begun/{number:08d}"

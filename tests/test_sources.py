@@ -7,7 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from draftlens import schemas
+from draftlens.sources import tables
 from draftlens.sources.delivery_files import UNREADABLE_LINE, read_delivery_files, write_delivery_files
+from draftlens.sources.folders import Folder
 from draftlens.sources.page_files import read_page_files, write_page_files
 from draftlens.sources.tables import KeyedTable, Table, publish
 from tests.support import payload, rows
@@ -50,6 +52,27 @@ def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, frame, tmp
     assert len(table.read().inputFiles()) == 1
 
 
+def test_the_cost_of_an_append_does_not_grow_with_the_appends_before(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LIVE_WRITES", 3)
+    calls = []
+    for name in ("names", "holds", "size", "create"):
+        method = getattr(Folder, name)
+        monkeypatch.setattr(Folder, name, lambda *given, method=method: calls.append(method) or method(*given))
+    table, reader, costs = *(KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]) for _ in range(2)), []
+    assert not reader.exists()
+    for batch in range(12):
+        calls.clear()
+        table.append(frame(SCHEMA, [(batch, "own"), (-1, f"batch {batch}")]).coalesce(1), label=f"batch{batch}")
+        assert len(table.read().inputFiles()) <= 3
+        costs.append(len(calls))
+    assert max(costs[8:]) <= max(costs[:4])
+
+    expected = [(-1, "batch 11"), *((batch, "own") for batch in range(12))]
+    replayed = reader.append(frame(SCHEMA, [(99, "replayed")]), label="batch11")
+    assert rows(replayed, "key", "value") == [(-1, "batch 11"), (11, "own")]
+    assert rows(reader.read()) == rows(table.read()) == expected
+
+
 def test_publishing_never_overwrites(frame, tmp_path):
     publish(frame(SCHEMA, [(1, "a")]), str(tmp_path / "result"))
     with pytest.raises(AnalysisException, match="already exists"):
