@@ -8,6 +8,7 @@ ranking that does look. Names compare exactly, and picked heroes are not ranked.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +49,13 @@ def rank_picks(match_heroes: DataFrame, enemies: Iterable[str | None], allies: I
 
 def rank_picks_batch(match_heroes: DataFrame, drafts: DataFrame, key: Sequence[str] = ("draft_id",)) -> DataFrame:
     """``key`` plus the rows of ``rank_picks`` for the ``enemies`` and ``allies`` of every draft."""
-    answered = with_pick_ranking(win_evidence(match_heroes), pick_sets(drafts, key))
+    answered = answer_each_once(pick_sets(drafts, key), list(LISTS), partial(pick_rankings, win_evidence(match_heroes)))
     return ranking_rows(answered, key).select(*key, "hero", "wins", "pos")
 
 
-def with_pick_ranking(evidence: Evidence, sets: DataFrame) -> DataFrame:
-    """Add to ``pick_sets`` their ``ranking``, an array of ``(wins, hero)``; null without a qualifying match."""
-
-    def rank(questions: DataFrame) -> DataFrame:
-        return collect_ranking(_wins(evidence, questions), [QUESTION], [F.col("wins"), F.col("hero")])
-
-    return answer_each_once(sets, list(LISTS), rank)
+def pick_rankings(evidence: Evidence, questions: DataFrame) -> DataFrame:
+    """``(question, ranking)``, an array of ``(wins, hero)``, for the ``pick_sets`` that have a qualifying match."""
+    return collect_ranking(_wins(evidence, questions), [QUESTION], [F.col("wins"), F.col("hero")])
 
 
 def best_picks(match_heroes: DataFrame, drafts: DataFrame, top: int = 5) -> DataFrame:
@@ -72,7 +69,7 @@ def best_picks(match_heroes: DataFrame, drafts: DataFrame, top: int = 5) -> Data
     return ranked.select("draft_id", "pos", "hero", (-F.col("minus_wins")).alias("wins"))
 
 
-def rank_picks_by_side(match_heroes: DataFrame, drafts: DataFrame) -> DataFrame:
+def rank_picks_by_side(match_heroes: DataFrame, drafts: DataFrame, key: Sequence[str] = ("draft_id",)) -> DataFrame:
     """Rank heroes by their win rate on teams that held one of the allies or faced one of the enemies.
 
     Only whole matches count, and each team once. The best pick comes first.
@@ -94,9 +91,9 @@ def rank_picks_by_side(match_heroes: DataFrame, drafts: DataFrame) -> DataFrame:
         order = [(-wins / games).alias("minus_rate"), (-games).alias("minus_games"), F.col("hero"), wins]
         return collect_ranking(records, [QUESTION], order)
 
-    ranked = ranking_rows(answer_each_once(pick_sets(drafts), list(LISTS), rank), ["draft_id"])
+    ranked = ranking_rows(answer_each_once(pick_sets(drafts, key), list(LISTS), rank), key)
     ranked = ranked.withColumn("games", -F.col("minus_games"))
-    return ranked.select("draft_id", "hero", games, wins, (wins / games).alias("win_rate"), "pos")
+    return ranked.select(*key, "hero", games, wins, (wins / games).alias("win_rate"), "pos")
 
 
 def pick_sets(drafts: DataFrame, key: Sequence[str] = ("draft_id",)) -> DataFrame:

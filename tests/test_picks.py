@@ -8,7 +8,7 @@ import pytest
 from draftlens import schemas
 from draftlens.operators import estimates, matches, picks
 from draftlens.sources.inputs import read_input
-from tests.support import match_rows, physical_plan, rows, sample_dir
+from tests.support import match_rows, physical_plan, rows, sample_dir, shuffles
 
 EXAMPLE = [
     *match_rows(1, "abcde", "fghij", True),
@@ -124,6 +124,28 @@ def test_sampled_wins_stay_within_their_error(frame):
         assert 0 < max(errors) <= 3 * len(qualifying) / sampled_matches**0.5
 
 
+def test_a_thinned_store_keeps_all_error_bounds_whatever_else_is_asked(frame):
+    stored, _ = random_matches(44_000)
+    drafts = [(0, ["h00"], []), (1, ["h29"], ["h00"]), (2, ["h00", "h01"], ["h02", "h03"]), (3, ["h28"], [])]
+    table = frame(schemas.MATCH_HEROES, stored)
+    together, alone = (
+        rows(estimates.estimate_best_picks(table, frame(schemas.DRAFTS, asked))) for asked in (drafts, drafts[:1])
+    )
+    assert together[:10] == alone
+    for draft_id, enemies, allies in drafts:
+        qualifying, wins = direct_wins(stored, enemies, allies)
+        listed = {hero: estimate for own, _, hero, estimate in together if own == draft_id}
+        error = max(abs(estimate - wins[hero]) for hero, estimate in listed.items())
+        best_omitted = max(count for hero, count in wins.items() if hero not in listed)
+        assert len(listed) == 10 and error <= 0.03 * len(qualifying) and (error > 0) == ("h00" in enemies + allies)
+        assert best_omitted - min(wins[hero] for hero in listed) <= 0.06 * len(qualifying)
+
+
+def test_whole_matches_take_one_shuffle(frame, as_if_huge):
+    whole = matches.whole_matches(frame(schemas.MATCH_HEROES, EXAMPLE + ODD_MATCHES))
+    assert shuffles(whole) == 1 and rows(whole, "match_id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_sketched_counts_stay_within_their_error(frame):
     stored, drafts = random_matches(6_000)
     table = frame(schemas.MATCH_HEROES, stored + ODD_MATCHES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from draftlens.operators import bitmaps
 from draftlens.scaling import joins, running, workspace
 from draftlens.scaling.running import Frame
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, shuffles
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -79,10 +79,23 @@ def test_a_few_ids_become_ranges_in_the_scan(spark, frame, tmp_path, monkeypatch
     assert rows(joins.rows_with_ids(table, wanted.limit(0), "id")) == []
 
 
-def test_many_ids_are_all_found_through_the_bloom_filter(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 16)
-    wanted = spark.range(-200_000, 200_000, 700)
-    assert rows(joins.rows_with_ids(spark.range(-200_000, 200_000), wanted, "id")) == rows(wanted)
+def test_many_ids_are_all_found_and_shuffle_the_table_once(spark, as_if_huge):
+    table, wanted = spark.range(-200_000, 200_000), spark.range(-200_000, 200_000, 700)
+    assert rows(joins.rows_with_ids(table, wanted, "id")) == rows(wanted)
+    assert shuffles(joins.rows_near_ids(table, wanted, "id")) == 0
+
+
+def test_only_groups_at_the_start_of_a_partition_get_totals(spark, as_if_huge):
+    sessions = spark.range(8_000).select((F.col("id") % 800).alias("key"), F.col("id").alias("at"))
+    assert running.slice_groups(sessions, ["key"], ["at"]).where(F.isnotnull(running.SLICE)).count() == 4 * 10
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_joined_with_salts(frame, as_if_huge, how):
+    facts = frame("id INT, key STRING", enumerate(["hot"] * 40 + ["cold", "unmatched", None]))
+    lookup = frame("key STRING, value INT", [("hot", 1), ("cold", 3), ("unused", 4)])
+    joined = joins.Lookup(lookup).join_to(facts, "key", how)
+    assert "_salt" in physical_plan(joined) and rows(joined) == rows(facts.join(lookup, "key", how))
 
 
 def cluster_session(settings):
@@ -103,7 +116,7 @@ def test_a_cluster_uses_only_the_folder_that_it_names():
 @pytest.mark.parametrize("cache_words", [1, 50, 2**16])
 def test_bitmap_counts_match_set_intersections(monkeypatch, cache_words):
     monkeypatch.setattr(bitmaps, "CACHE_WORDS", cache_words)
-    chance, tags = random.Random(6), [2**40 + tag for tag in range(25)]
+    chance, tags = random.Random(6), [(2**40 + hero) * bitmaps.VARIANTS + hero % 2 for hero in range(25)]
     entries = [(chance.choice([7, 7, 7, 8, 9]), chance.sample(tags, chance.randint(0, 3))) for _ in range(500)]
     questions = [chance.sample(tags[:20], chance.randint(1, 6)) for _ in range(40)] + [[-1]]
     counted = bitmaps.count_hits(

@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, repeats, restarts and crashes. All input is made up."""
 
 import random
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -76,15 +77,18 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_replays(feed, store,
     assert rows(store.hero_tallies.read(), "picks") == [(2,)] * 10
 
 
-def test_fetch_health_counts_repeats_once_and_late_rows_too(feed, store):
+def test_fetch_health_counts_repeats_once_and_late_rows_too_across_a_crash(feed, store, monkeypatch):
     def at(second):
         return datetime.fromtimestamp(second, timezone.utc)
 
     failed = (1, 1, None, "busy", at(3_599.9))
     first = [failed, (2, 2, payload(), None, at(61_200))]
     second = [failed, (1, 3, None, "busy", at(5)), (3, 4, payload(), None, at(6))]
-    for batch in (first, second):
-        feed(FetchHealth(store), batch)
+    feed(FetchHealth(store), first)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
+        patch.setattr(store.fetch_health, "append", crash)
+        feed(FetchHealth(store), second)
+    feed(FetchHealth(store), [])
     assert rows(store.fetch_health.read()) == [
         (0, "fetch_error", 2, 1, 2 / 3), (0, "too_recent", 1, 1, 1 / 3), (61_200, "ok", 1, 1, 1.0),
     ]
@@ -153,3 +157,19 @@ def test_a_late_first_pick_is_answered_at_the_last_line(feed, frame, store):
     feed(job, [(1, 9, "-nothing")])
     feed(job, [(1, 2, "!a")])
     assert rows(job.rankings()) == [(1, "b", 9, 1, 1)]
+
+
+def test_a_batch_neither_moves_the_matches_nor_ranks_a_set_again(feed, frame, store, saved_plans):
+    job = PickSessions(store, frame(schemas.MATCH_HEROES, match_rows(1, "ab", "cd", True)), minus_is_enemy=True)
+    saved_plans.clear()
+    feed(job, [(1, 1, "-a")])
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(saved_plans))
+    assert "MapInArrow" in "".join(saved_plans) and not re.search("match_id|facts|label", "".join(shuffled))
+
+    saved_plans.clear()
+    feed(job, [(1, 2, "+nobody"), (2, 1, "!a")])
+    assert "InArrow" not in "".join(saved_plans)
+    assert rows(job.rankings()) == [(1, "b", 2, 1, 1), (2, "b", 1, 1, 1)]
+
+    on_other_matches = PickSessions(store, frame(schemas.MATCH_HEROES, match_rows(2, "ac", "bd", True)))
+    assert rows(feed(on_other_matches, [(3, 1, "!a")]).rankings())[-1] == (3, "c", 1, 1, 1)
