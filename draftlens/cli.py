@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from draftlens import schemas
-from draftlens.jobs import ingest, refresh
-from draftlens.jobs.entry_points import MatchMode, run_counter_job, run_match_job
+from draftlens.jobs import fetching, ingest, refresh
+from draftlens.jobs.entry_points import MatchMode, run_counter_job, run_fetch_cycle, run_match_job, run_repair
 from draftlens.operators.catalog import hero_catalog
 from draftlens.operators.counters import rank_counters
 from draftlens.operators.picks import rank_picks
@@ -64,13 +64,28 @@ def _counters(spark: SparkSession, options: argparse.Namespace) -> None:
 def _matches(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load matches beyond the stored ids, or answer every line typed at the pick prompt."""
     store = Store(spark, options.store)
-    result = run_match_job(options.input, store, options.mode, options.now, options.output, options.seed_id)
+    reading = {"minus_is_enemy": options.minus_is_enemy, "by_side": options.by_side}
+    result = run_match_job(options.input, store, options.mode, options.now, options.output, options.seed_id, **reading)
     if options.mode is not MatchMode.QUERY:
         print(f"Appended {result.count()} rows.")
     elif not options.output:
         _deliver(result)
 
 
+def _next_ids(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the match ids to fetch next. With --input, first load its deliveries in both directions."""
+    store = Store(spark, options.store)
+    if options.input:
+        run_fetch_cycle(options.input, store, options.output, options.now, options.count, options.seed_id)
+    else:
+        fetching.write_work_list(store, options.output, options.count, options.seed_id)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace broken matches from clean redeliveries, and write the ids of those that stay broken."""
+    run_repair(options.input, Store(spark, options.store), options.output, options.now)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of saved HTML pages or of JSON-lines deliveries."""
     store = Store(spark, options.store)
@@ -103,12 +118,14 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         return hero_catalog(spark.read.schema(schemas.INDEX_PAGES).parquet(options.index_pages))
 
     stream = follow(spark, options.inbox, job.schema, options.files_per_batch)
-    job(store, *map(static_input, STATIC_INPUTS[job])).start(stream, options.every).awaitTermination()
+    chosen = _given(options, "minus_is_enemy", job)
+    job(store, *map(static_input, STATIC_INPUTS[job]), **chosen).start(stream, options.every).awaitTermination()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or write the result of a ready-made run over a folder of input tables."""
-    _deliver(ready_made_runs()[options.name](spark, options.input), options.output)
+    run = ready_made_runs()[options.name]
+    _deliver(run(spark, options.input, **_given(options, "save_to", run)), options.output)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,6 +140,14 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         store.table(name).compact()
 
 
+def _given(options: argparse.Namespace, name: str, receiver: Callable) -> dict[str, object]:
+    """An option as a keyword argument, if it was given. Not every job or run takes it."""
+    value = getattr(options, name)
+    if value and name not in inspect.signature(receiver).parameters:
+        raise SystemExit(f"--{name.replace('_', '-')} does not apply to {receiver.__name__}")
+    return {name: value} if value else {}
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         publish(result, output)
@@ -159,7 +184,15 @@ def _parser() -> argparse.ArgumentParser:
     modes = "|".join(mode.value for mode in MatchMode)
     matches.add_argument("--mode", type=MatchMode, default=MatchMode.QUERY, metavar=modes, help="default: query")
     matches.add_argument("--output", help=folders["output"])
-    matches.add_argument("--seed-id", type=int, help="match id from which an empty store starts walking")
+    matches.add_argument("--by-side", action="store_true", help="answer by win rates with allies and against enemies")
+
+    next_ids = with_clock(command("next-ids", _next_ids, "store", "output"))
+    next_ids.add_argument("--input", help=folders["input"])
+    next_ids.add_argument("--count", type=int, default=fetching.IDS_PER_DIRECTION, help="ids in each direction")
+    for walking in (matches, next_ids):
+        walking.add_argument("--seed-id", type=int, help="match id from which an empty store starts walking")
+
+    with_clock(command("repair", _repair, "input", "store", "output"))
 
     load = with_clock(command("load", _load, "store"))
     files = load.add_mutually_exclusive_group(required=True)
@@ -178,10 +211,13 @@ def _parser() -> argparse.ArgumentParser:
     followed.add_argument("--index-pages", help="Parquet table of index pages, for the jobs that need the catalog")
     followed.add_argument("--every", help='interval such as "1 minute"; without it, stop when the inbox is drained')
     followed.add_argument("--files-per-batch", type=int)
+    for prompt in (matches, followed):
+        prompt.add_argument("--minus-is-enemy", action="store_true", help='read "-name" at the pick prompt as an enemy')
 
     run = command("run", _run, "input")
     run.add_argument("name", choices=ready_made_runs(), metavar="name", help="one of: %(choices)s")
     run.add_argument("--output", help=folders["output"])
+    run.add_argument("--save-to", help="new folder for the model, list or table that the run saves")
 
     export = command("export", _export, "store")
     export.add_argument("table", choices=Store.table_names(), metavar="table", help="one of: %(choices)s")

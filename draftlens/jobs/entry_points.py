@@ -1,4 +1,4 @@
-"""The two end-to-end jobs, from a folder of input tables and a store to a folder of answers.
+"""The end-to-end jobs, from a folder of input tables and a store to a folder of answers.
 
 A store that lacks its main table starts from the input folder's table of that name, or else empty.
 A run that only answers writes nothing to the store.
@@ -11,7 +11,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from draftlens.jobs import ingest, refresh
+from draftlens.jobs import fetching, ingest, refresh
 from draftlens.operators import prompts
 from draftlens.operators.deliveries import Direction
 from draftlens.sources.inputs import has_input, read_documents, read_input
@@ -46,15 +46,19 @@ def run_match_job(
     now: int | None = None,
     output_dir: str | None = None,
     seed_id: int | None = None,
+    minus_is_enemy: bool = False,
+    by_side: bool = False,
 ) -> DataFrame:
     """Load ``raw_matches`` beyond the stored ids as of ``now``, or answer every line of ``pick_events``.
 
     Returns the appended rows or the answers, and also writes them if there is an ``output_dir``.
+    ``minus_is_enemy`` and ``by_side`` are those of ``answer_pick_lines``.
     """
     spark, mode = store.spark, MatchMode(mode)
     match_heroes = _current(store, input_dir, "match_heroes")
     if mode is MatchMode.QUERY:
-        result = prompts.answer_pick_lines(match_heroes, read_input(spark, input_dir, "pick_events"))
+        events = read_input(spark, input_dir, "pick_events")
+        result = prompts.answer_pick_lines(match_heroes, events, minus_is_enemy, by_side)
     elif now is None:
         raise ValueError("A load needs `now` to tell which matches are old enough.")
     else:
@@ -64,6 +68,26 @@ def run_match_job(
     return publish(result, output_dir) if output_dir else result
 
 
+def run_fetch_cycle(
+    input_dir: str,
+    store: Store,
+    work_list_dir: str,
+    now: int,
+    n: int = fetching.IDS_PER_DIRECTION,
+    seed_id: int | None = None,
+) -> DataFrame:
+    """Load ``raw_matches`` in both directions, then write the next work list from the store as that leaves it."""
+    run_match_job(input_dir, store, MatchMode.BOTH, now, seed_id=seed_id)
+    raw_matches = read_documents(store.spark, input_dir, "raw_matches")
+    return fetching.write_work_list(store, work_list_dir, n, seed_id, raw_matches, now)
+
+
+def run_repair(input_dir: str, store: Store, work_list_dir: str, now: int) -> DataFrame:
+    """Repair the store's broken matches from ``raw_matches``, and write the ids that must be fetched again."""
+    store.match_heroes.create_if_absent(_current(store, input_dir, "match_heroes"))
+    return fetching.repair_matches(store, read_documents(store.spark, input_dir, "raw_matches"), now, work_list_dir)
+
+
 def _current(store: Store, input_dir: str, name: str) -> DataFrame:
     table = store.table(name)
     if not table.exists() and has_input(store.spark, input_dir, name):

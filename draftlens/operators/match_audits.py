@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.columns import utc_date
 from draftlens.functions.heroes import TEAM_SIZE, hero_set
-from draftlens.operators.deliveries import DELIVERY, is_ok
+from draftlens.operators.deliveries import DELIVERY, flatten_matches, is_ok
 from draftlens.scaling.joins import salted_join
 from draftlens.scaling.running import Frame, running_max, with_running
 from draftlens.scaling.workspace import materialize
@@ -45,24 +45,33 @@ def match_id_gaps(match_heroes: DataFrame, raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def refetch_worklist(validated: DataFrame, match_heroes: DataFrame) -> DataFrame:
-    """The requested matches that are neither stored nor validly delivered, with their latest failure."""
+def fetch_attempts(validated: DataFrame) -> DataFrame:
+    """Per ``match_id``: its ``attempts``, whether any ``delivered`` a valid match, and how the last one ended."""
     attempts = validated.select(*DELIVERY, "status", "error").distinct()
-    per_match = attempts.groupBy("match_id").agg(
+    last = F.max(F.struct("ingest_seq", "status", "error"))
+    return attempts.groupBy("match_id").agg(
         F.count("*").alias("attempts"),
         F.bool_or(is_ok()).alias("delivered"),
-        F.max(F.struct("ingest_seq", "status", "error")).alias("last"),
-    )
-    stored = match_heroes.select("match_id").distinct()
-    return per_match.where(~F.col("delivered")).join(stored, "match_id", "left_anti").select(
-        "match_id",
-        "attempts",
-        F.col("last.ingest_seq").alias("last_seq"),
-        F.col("last.status").alias("last_status"),
-        F.col("last.error").alias("last_error"),
+        last["ingest_seq"].alias("last_seq"),
+        last["status"].alias("last_status"),
+        last["error"].alias("last_error"),
     )
 
 
+def refetch_worklist(validated: DataFrame, match_heroes: DataFrame) -> DataFrame:
+    """The requested matches that are neither stored nor validly delivered, with their latest failure."""
+    failed = fetch_attempts(validated).where(~F.col("delivered")).drop("delivered")
+    return failed.join(match_heroes.select("match_id").distinct(), "match_id", "left_anti")
+
+
+def clean_redeliveries(validated: DataFrame) -> DataFrame:
+    """The ten hero rows, with their ``ingest_seq``, of each match's first valid delivery without a repeated hero."""
+    clean = validated.where(is_ok() & (F.size(F.array_distinct("heroes")) == 2 * TEAM_SIZE))
+    first = F.min_by(F.struct("ingest_seq", "status", "radiant_win", "heroes"), "ingest_seq")
+    firsts = clean.groupBy("match_id").agg(first.alias("first")).select("match_id", "first.*")
+    return flatten_matches(firsts).drop("slot")
+
+
 def conflicting_deliveries(validated: DataFrame) -> DataFrame:
     """The matches whose valid deliveries disagree on the teams or on the outcome."""
     sides = (F.slice("heroes", first, TEAM_SIZE) for first in (1, TEAM_SIZE + 1))

@@ -8,7 +8,7 @@ from draftlens.operators import sessions
 from draftlens.operators.catalog import hero_catalog, known_heroes
 from draftlens.operators.counters import rank_counters_batch
 from draftlens.operators.matches import distinct_heroes
-from draftlens.operators.picks import rank_picks_batch
+from draftlens.operators.picks import rank_picks_batch, rank_picks_by_side
 from draftlens.scaling.workspace import materialize
 
 
@@ -22,8 +22,15 @@ def answer_counter_lines(matchups: DataFrame, index_pages: DataFrame, events: Da
     return rank_counters_batch(matchups, counter_lines(index_pages, events), sessions.LINE)
 
 
-def answer_pick_lines(match_heroes: DataFrame, events: DataFrame) -> DataFrame:
-    """``(session_id, seq, hero, wins, pos)``: the pick ranking for each line's picks so far."""
+def answer_pick_lines(
+    match_heroes: DataFrame, events: DataFrame, minus_is_enemy: bool = False, by_side: bool = False
+) -> DataFrame:
+    """``(session_id, seq, hero, wins, pos)``: the pick ranking for each line's picks so far.
+
+    With ``minus_is_enemy``, ``-name`` adds an enemy. With ``by_side``, the ranking and its columns are those
+    of ``rank_picks_by_side``.
+    """
     known = known_heroes(distinct_heroes(match_heroes))
-    drafts = sessions.draft_sets(sessions.classify_picks(events, known), known)
-    return rank_picks_batch(match_heroes, materialize(drafts), sessions.LINE)
+    drafts = sessions.draft_sets(sessions.classify_picks(events, known, minus_is_enemy), known)
+    rank = rank_picks_by_side if by_side else rank_picks_batch
+    return rank(match_heroes, materialize(drafts), sessions.LINE)

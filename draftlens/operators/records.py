@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.functions.columns import floor_div, utc_monday
+from draftlens.functions.columns import floor_div, utc_date, utc_monday
 from draftlens.functions.heroes import TEAM_SIZE, as_text, is_win, subsets
 from draftlens.operators.deliveries import is_ok, is_radiant
 from draftlens.scaling.workspace import materialize
@@ -32,10 +32,8 @@ def hero_win_rates(match_heroes: DataFrame) -> DataFrame:
 
 def hero_weekly_trend(validated: DataFrame) -> DataFrame:
     """Each hero's record per UTC week of play, from the first valid delivery of every match."""
-    first = F.min_by(F.struct("start_time", "radiant_win", "heroes"), "ingest_seq")
-    matches = validated.where(is_ok()).groupBy("match_id").agg(first.alias("first")).select("first.*")
     weekly = (
-        matches.select("*", F.posexplode(F.array_distinct("heroes")).alias("slot", "hero"))
+        _first_delivered_picks(validated)
         .groupBy(utc_monday(F.col("start_time")).alias("week_start"), "hero")
         .agg(
             F.count("*").alias("picks"),
@@ -52,6 +50,28 @@ def hero_weekly_trend(validated: DataFrame) -> DataFrame:
     ).drop("first_slots")
 
 
+def hero_balance_shifts(validated: DataFrame, min_games: int = 30) -> DataFrame:
+    """The ``shift_day`` from which each hero's win rate differs most clearly from before, by Pearson's ``chi2``.
+
+    Matches count as in ``hero_weekly_trend``. Both parts need ``min_games``, and ties go to the earliest day.
+    """
+    daily = _first_delivered_picks(validated).groupBy("hero", utc_date(F.col("start_time")).alias("shift_day"))
+    daily = daily.agg(F.count("*").alias("games"), _count_wins(is_radiant() == F.col("radiant_win")))
+    by_day = Window.partitionBy("hero").orderBy("shift_day")
+    earlier, all_days = (by_day.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    before = {f"{count}_before": F.sum(count).over(earlier) for count in ("games", "wins")}
+    after = {f"{count}_after": F.sum(count).over(all_days) - before[f"{count}_before"] for count in ("games", "wins")}
+    splits = daily.withColumns(before | after).where(F.least("games_before", "games_after") >= min_games)
+
+    games_before, wins_before, games_after, wins_after = (F.col(count).cast("double") for count in before | after)
+    games, wins = games_before + games_after, wins_before + wins_after
+    gap = wins_before * games_after - wins_after * games_before
+    chi2 = F.when(gap == 0, 0.0).otherwise(games * gap * gap / (games_before * games_after * wins * (games - wins)))
+    clearest = F.row_number().over(Window.partitionBy("hero").orderBy(F.round("chi2", 6).desc(), "shift_day"))
+    ranked = splits.withColumn("chi2", chi2).withColumn("place", clearest)
+    return ranked.where(F.col("place") == 1).select("hero", "shift_day", *before, *after, "chi2")
+
+
 def ally_pair_records(teams: DataFrame) -> DataFrame:
     """Each hero's record with each ``ally`` on its team, and its win rate without that ally."""
     pair = F.col("pair")
@@ -131,6 +151,13 @@ def frequent_team_sets(teams: DataFrame, min_games: int = 3, one_in: int = 5_000
     )
 
 
+def _first_delivered_picks(validated: DataFrame) -> DataFrame:
+    """A row for each distinct ``hero``, numbered as ``slot``, of the first valid delivery of every match."""
+    first = F.min_by(F.struct("start_time", "radiant_win", "heroes"), "ingest_seq")
+    matches = validated.where(is_ok()).groupBy("match_id").agg(first.alias("first")).select("first.*")
+    return matches.select("*", F.posexplode(F.array_distinct("heroes")).alias("slot", "hero"))
+
+
 def _count_wins(won: Column) -> Column:
     return F.count_if(won).alias("wins")
 

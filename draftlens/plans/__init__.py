@@ -2,5 +2,6 @@
 
 They never change the inputs. A run that writes does so in a fresh store in the shared folder, so it
 shows what a job would do; ``draftlens.jobs`` and ``draftlens.streaming`` work on a lasting store.
+A run that saves a model, a list or a table takes ``save_to``, a new folder in which to keep that.
 Lists in results are joined with "|".
 """

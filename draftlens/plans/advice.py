@@ -75,12 +75,14 @@ def rank_picks_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.rank_picks_by_side(*_pick_inputs(spark, data_dir))
 
 
-def ingest_then_rank_picks(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+def ingest_then_rank_picks(
+    spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, save_to: str | None = None
+) -> DataFrame:
     """Merge the deliveries into the stored matches, then write the five best picks of every draft."""
     store = store_with_matches(spark, data_dir)
     ingest.merge(store, read_documents(spark, data_dir, "raw_matches"), now)
     advice = picks.best_picks(store.match_heroes.read(), read_input(spark, data_dir, "pick_drafts"))
-    return publish(advice, new_folder(spark, "pick-advice"))
+    return publish(advice, save_to or new_folder(spark, "pick-advice"))
 
 
 def blended_pick_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ def hero_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.hero_strengths(read_whole_matches(spark, data_dir))
 
 
-def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_probability_model(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Fit and save a win model, then score every whole match with the saved model."""
     matches = materialize(read_whole_matches(spark, data_dir).withColumn("held_out", _held_out("match_id")))
-    folder = new_folder(spark, "win-model")
+    folder = save_to or new_folder(spark, "win-model")
     WinModel.fit(matches.where(~F.col("held_out"))).save(folder)
     return WinModel.load(spark, folder).score(matches).select("match_id", "held_out", "radiant_win", "p_radiant")
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.jobs import ingest
-from draftlens.jobs.entry_points import MatchMode, run_match_job
+from draftlens.jobs.entry_points import MatchMode, run_fetch_cycle, run_match_job, run_repair
+from draftlens.jobs.fetching import IDS_PER_DIRECTION
 from draftlens.operators import deliveries, match_audits, matches
 from draftlens.operators.deliveries import DELIVERY, Direction
 from draftlens.plans.common import DEFAULT_NOW, WEEK_BEFORE, fresh_store, read_names, store_with_matches
@@ -107,10 +108,26 @@ def match_id_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.match_id_bounds(read_input(spark, data_dir, "match_heroes"))
 
 
-def next_match_ids(spark: SparkSession, data_dir: str, n: int = 100_000) -> DataFrame:
+def next_match_ids(
+    spark: SparkSession, data_dir: str, n: int = IDS_PER_DIRECTION, save_to: str | None = None
+) -> DataFrame:
     """A written work list of the next ``n`` ids to fetch in each direction."""
     ids = matches.next_match_ids(read_input(spark, data_dir, "match_heroes"), n)
-    return publish(ids, new_folder(spark, "next-match-ids"))
+    return publish(ids, save_to or new_folder(spark, "next-match-ids"))
+
+
+def ingest_then_next_ids(
+    spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, save_to: str | None = None
+) -> DataFrame:
+    """One fetch cycle: the written work list after both walks, with what is known of each id."""
+    return run_fetch_cycle(data_dir, fresh_store(spark), save_to or new_folder(spark, "next-match-ids"), now)
+
+
+def repair_match_store(
+    spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, save_to: str | None = None
+) -> DataFrame:
+    """The whole table after its broken matches are replaced from redeliveries. The others' ids are saved."""
+    return run_repair(data_dir, fresh_store(spark), save_to or new_folder(spark, "broken-match-ids"), now)
 
 
 def distinct_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +146,13 @@ def match_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_audits.match_id_gaps(stored, requested)
 
 
-def refetch_worklist(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+def refetch_worklist(
+    spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, save_to: str | None = None
+) -> DataFrame:
     """A written list of the matches worth requesting again."""
     stored = read_input(spark, data_dir, "match_heroes")
     retries = match_audits.refetch_worklist(_validated(spark, data_dir, now), stored)
-    return publish(retries, new_folder(spark, "refetch-worklist"))
+    return publish(retries, save_to or new_folder(spark, "refetch-worklist"))
 
 
 def conflicting_deliveries(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:

@@ -30,9 +30,10 @@ def extract_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored advantages with all pages upserted, catalogued or not, and the fetch behind each value."""
-    rows = matchups.page_rows(matchups.parse_pages(read_documents(spark, data_dir, "matchup_pages")))
-    return matchups.upsert_matchups(read_input(spark, data_dir, "matchups"), rows)
+    """The written advantages with all pages upserted, catalogued or not, and the fetch behind each value."""
+    store = store_with_matchups(spark, data_dir)
+    refresh.upsert_pages(store, read_documents(spark, data_dir, "matchup_pages"))
+    return store.matchups.read()
 
 
 def refresh_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +66,10 @@ def matchup_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchup_audits.refresh_changes(stored, matchups.refresh_matchups(stored, *_pages(spark, data_dir)))
 
 
-def matchup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def matchup_history(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """A written history table with every version of each advantage."""
     versions = history.matchup_history(read_documents(spark, data_dir, "matchup_pages"))
-    return publish(versions, new_folder(spark, "matchup-history"))
+    return publish(versions, save_to or new_folder(spark, "matchup-history"))
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,9 @@ def counter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def update_then_counter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_then_counter_sessions(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """The written counter ranking after every typed line, from freshly updated advantages."""
-    return run_counter_job(data_dir, fresh_store(spark), new_folder(spark, "counter-answers"), update=True)
+    return run_counter_job(data_dir, fresh_store(spark), save_to or new_folder(spark, "counter-answers"), update=True)
 
 
 def popular_enemy_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,17 @@ def pick_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_match_job(data_dir, fresh_store(spark))
 
 
-def signed_session_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_pick_sessions(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """The written ranking by win rates after every typed line, reading "-name" as an enemy."""
+    folder = save_to or new_folder(spark, "pick-answers")
+    return run_match_job(data_dir, fresh_store(spark), output_dir=folder, minus_is_enemy=True, by_side=True)
+
+
+def signed_session_drafts(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Each pick session's final draft, reading "-name" as an enemy. It is written as a table of drafts."""
     drafts = sessions.final_drafts(classify_picks(spark, data_dir, minus_is_enemy=True))
-    written = publish(drafts.withColumn("draft_id", F.col("session_id")), new_folder(spark, "session-drafts"))
+    folder = save_to or new_folder(spark, "session-drafts")
+    written = publish(drafts.withColumn("draft_id", F.col("session_id")), folder)
     return written.select("session_id", "last_seq", *lists_as_text())
 
 

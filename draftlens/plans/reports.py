@@ -22,15 +22,20 @@ def hero_weekly_trend(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW
     return records.hero_weekly_trend(check_deliveries(read_documents(spark, data_dir, "raw_matches"), now))
 
 
+def hero_balance_shifts(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW) -> DataFrame:
+    """The day on which each hero's win rate shifted most clearly, before which matches describe another game."""
+    return records.hero_balance_shifts(check_deliveries(read_documents(spark, data_dir, "raw_matches"), now))
+
+
 def ally_pair_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's win rate with and without each ally."""
     return records.ally_pair_records(read_teams(spark, data_dir))
 
 
-def matchups_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def matchups_from_matches(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Advantages derived from the stored matches, written as a table that the counter ranking can read."""
     observed = records.observed_matchups(read_whole_matches(spark, data_dir))
-    return publish(observed, f"{new_folder(spark, 'observed')}/matchups.parquet")
+    return publish(observed, f"{save_to or new_folder(spark, 'observed')}/matchups.parquet")
 
 
 def scraped_vs_observed_advantage(spark: SparkSession, data_dir: str) -> DataFrame:

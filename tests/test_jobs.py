@@ -4,6 +4,7 @@ import pytest
 
 from draftlens import cli, schemas
 from draftlens.jobs import ingest, refresh
+from draftlens.plans import prompts
 from draftlens.sources.delivery_files import write_delivery_files
 from tests.support import index_page, match_rows, matchup_page, payload, rows
 
@@ -73,7 +74,7 @@ def input_dir(frame, tmp_path_factory):
         "matchups": [("axe", 1.0, "lina")],
         "counter_events": [(1, 1, "lina")],
         "raw_matches": [(5, 1, payload())],
-        "pick_events": [(1, 1, "!A")],
+        "pick_events": [(1, 1, "!A"), (2, 1, "-A")],
     }
     for name, content in tables.items():
         frame(schemas.INPUT_TABLES[name], content).write.parquet(str(folder / f"{name}.parquet"))
@@ -96,6 +97,59 @@ def test_the_match_command_loads_from_a_seed_and_answers_by_default(spark, input
     assert rows(store.match_heroes.read()) == match_rows(5, "abcde", "fghij", True)
     cli.main([*command, "--output", str(tmp_path / "answers")])
     assert rows(spark.read.parquet(str(tmp_path / "answers")), "pos", "hero") == list(enumerate("bcde", start=1))
+    cli.main([*command, "--output", str(tmp_path / "signed"), "--minus-is-enemy", "--by-side"])
+    signed = rows(spark.read.parquet(str(tmp_path / "signed")), "session_id", "hero", "games", "wins")
+    assert signed == [(session, hero, 1, 0) for session in (1, 2) for hero in "fghij"]
+
+
+def test_work_lists_come_from_the_live_store(spark, input_dir, store, tmp_path):
+    command = ["next-ids", "--store", store.folder, "--count", "1", "--output"]
+    cli.main([*command, str(tmp_path / "early"), "--input", input_dir, "--seed-id", "4", "--now", "0"])
+    cli.main([*command, str(tmp_path / "loaded"), "--input", input_dir, "--seed-id", "4"])
+    cli.main([*command, str(tmp_path / "alone")])
+    early, loaded, alone = (rows(spark.read.parquet(str(tmp_path / name))) for name in ("early", "loaded", "alone"))
+    assert early == [("newer", 1, 5, 1, "too_recent"), ("older", 1, 3, 0, None)]
+    assert [row[:3] for row in loaded] == alone == [("newer", 1, 6), ("older", 1, 4)]
+
+
+def test_a_repair_replaces_whole_matches_once_and_lists_the_rest(spark, frame, input_dir, store, tmp_path):
+    whole, hopeless = match_rows(4, "klmno", "pqrst", False), match_rows(6, "a", "b", True)
+    store.match_heroes.append(frame(schemas.MATCH_HEROES, whole + match_rows(5, "axy", "z", False) + hopeless))
+    files = []
+    for output in (str(tmp_path / "first"), str(tmp_path / "second")):
+        cli.main(["repair", "--input", input_dir, "--store", store.folder, "--output", output])
+        assert rows(store.match_heroes.read()) == whole + match_rows(5, "abcde", "fghij", True) + hopeless
+        assert rows(spark.read.parquet(output)) == [(6,)]
+        files.append(store.match_heroes.read().inputFiles())
+    assert files[0] == files[1]
+
+
+def test_a_run_saves_its_list_where_it_is_told(spark, frame, tmp_path):
+    frame(schemas.MATCH_HEROES, match_rows(0, "a", "b", True)).write.parquet(str(tmp_path / "match_heroes.parquet"))
+    options = ["--input", str(tmp_path), "--save-to", str(tmp_path / "list")]
+    cli.main(["run", "next_match_ids", *options])
+    assert spark.read.parquet(str(tmp_path / "list")).count() == 100_000
+    with pytest.raises(SystemExit, match="does not apply"):
+        cli.main(["run", "match_id_bounds", *options])
+
+
+def test_absurd_advantages_are_stored_and_ranked(spark, frame, tmp_path):
+    cells = {"axe": "99999999999999%", "sven": "9000000000000%", "tiny": f"-{'9' * 300}%", "zeus": "0.5%"}
+    tables = {
+        "index_pages": [(1, index_page(*cells, "lina", "pudge"))],
+        "matchup_pages": [(name, 1, matchup_page(("lina", cell))) for name, cell in cells.items()],
+        "matchups": [("axe", 1.25, "pudge")],
+        "counter_events": [(1, 1, "pudge"), (1, 2, "lina")],
+    }
+    for name, content in tables.items():
+        frame(schemas.INPUT_TABLES[name], content).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rows(prompts.update_then_counter_sessions(spark, str(tmp_path)), "seq", "pos", "name", "s_adv") == [
+        (1, 1, "axe", 1.25),
+        (2, 1, "axe", 100_000_000_000_000.25),
+        (2, 2, "sven", 9e12),
+        (2, 3, "zeus", 0.5),
+        (2, 4, "tiny", -1e17),
+    ]
 
 
 def test_a_followed_store_can_be_compacted_exported_and_asked(spark, frame, store, tmp_path, capsys):
