@@ -17,7 +17,7 @@ from draftlens.llm.frames import doc_id, doc_text, text_function
 from draftlens.llm.text import Words, chunks, fold_alphanumeric
 from draftlens.llm.weak_labels import STEM_LENGTHS, adjacent_words, label_spans, word_forms
 from draftlens.scaling.joins import Lookup
-from draftlens.scaling.workspace import materialize, task_count
+from draftlens.scaling.workspace import materialize, materialize_measured
 
 # A document with this score or more is predicted toxic.
 THRESHOLD = 0.7
@@ -85,9 +85,7 @@ def fit_toxicity_model(
     labels = labels.select(doc_id(), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     labels = labels.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     chosen = Lookup(_lowest_draws(labels, F.xxhash64("doc_id"), max_documents))
-    labelled = chosen.join_to(docs.select(doc_id(), doc_text()), "doc_id").select("text", "toxic").distinct()
-    labelled = labelled.repartition(task_count(docs.sparkSession), "text").groupBy("text")
-    labelled = materialize(labelled.agg(F.bool_or("toxic").alias("toxic")))
+    labelled = _distinct_texts(chosen.join_to(docs.select(doc_id(), doc_text()), "doc_id"))
     tagger = fit_span_tagger(label_spans(labelled), max_chains)
 
     def summaries(texts: pa.Array) -> pa.Array:
@@ -104,13 +102,13 @@ def fit_span_tagger(annotated: DataFrame, max_chains: int = MAX_CHAINS) -> Chain
 
     Words in no span are harmless. Texts are cut into chains of ``CHAIN_WORDS`` words, of which at most
     ``max_chains`` are drawn by hash: about half among those that touch a span, and half among the rest.
-    ``annotated`` is read twice.
     """
     spans = F.filter("spans", lambda span: span["toxic"].isNotNull() & (span["start"] < span["end"]))
     annotated = annotated.select(doc_text(), spans.alias("spans"), F.xxhash64("text").alias("identity"))
-    marked, characters = annotated.agg(F.sum(F.array_size("spans")), F.sum(F.length("text"))).first()
-    plain = (characters or 0) / _USUAL_WORD_CHARACTERS / CHAIN_WORDS
-    rates = np.array([max_chains / 2 / max(count or 0, 1) for count in (plain, marked)])
+    # Saving the spans also keeps their Python step apart from the next, so that a task needs only one worker.
+    plain = F.sum(F.length("text")) / _USUAL_WORD_CHARACTERS / CHAIN_WORDS
+    annotated, counts = materialize_measured(annotated, plain=plain, marked=F.sum(F.array_size("spans")))
+    rates = np.array([max_chains / 2 / max(counts[kind], 1) for kind in ("plain", "marked")])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,6 +128,14 @@ def _lowest_draws(rows: DataFrame, draw: Column, count: int) -> DataFrame:
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(count)
 
 
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """``(text, toxic)`` once per text. Only hashes are shuffled to find the repeats."""
+    numbered = {"text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()}
+    labelled = materialize(labelled.withColumns(numbered))
+    firsts = labelled.groupBy("text_hash").agg(F.min("row").alias("row"), F.bool_or("toxic").alias("toxic"))
+    return Lookup(firsts.drop("text_hash")).join_to(labelled.select("row", "text"), "row").drop("row")
+
+
 def _features(words: Words) -> np.ndarray:
     adjacent = (mix(hashes, seed) for seed, hashes in enumerate(adjacent_words(words)))
     hashes = np.vstack([np.zeros_like(words.hashes), word_forms(words), *adjacent])

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm.arrays import list_array, locate, mix, struct_array
@@ -27,14 +27,12 @@ LEAST_RATE_RATIO = 10
 # The log-likelihood ratio against equal rates that a cue must reach.
 LEAST_EVIDENCE = 10
 
-# The most cues that are used, the best attested first.
-MAX_CUES = 1_000_000
+# The most forms that are tested, the commonest in toxic documents first.
+MAX_FORMS = 1_000_000
 
 # Forms are counted in so much text at a time before Spark adds the counts up.
 COUNTED_CHUNK_BYTES = 2**19
 
-_FORM_COUNTS = "form BIGINT, in_toxic BIGINT, in_clean BIGINT, before BIGINT, after BIGINT"
-
 
 def word_forms(words: Words) -> np.ndarray:
     """Hashes with a column per word: the word, then its stems. A word's stem differs from an equal whole word."""
@@ -71,42 +69,55 @@ def label_spans(labelled: DataFrame) -> DataFrame:
 
 
 def _find_cues(labelled: DataFrame) -> np.ndarray:
-    """The sorted hashes of the cues.
+    """The sorted hashes of the cues. Only the forms that recur in toxic documents are counted in the clean ones.
 
     Near copies of one toxic document would make all its rare words look like cues. They repeat a word's
-    neighbours too, so evidence is scaled down to the number of different neighbours, counted in 64 bits.
+    neighbours too, so evidence is scaled down to the *variety* of its neighbours, counted in 64 bits.
     """
-    sums = (F.sum(name).alias(name) for name in ("in_toxic", "in_clean"))
     variety = F.least(F.bit_count(F.bit_or("before")), F.bit_count(F.bit_or("after"))).alias("variety")
-    forms = labelled.mapInArrow(_count_forms, _FORM_COUNTS).groupBy("form").agg(*sums, variety)
-    forms, totals = materialize_measured(forms, in_toxic=F.sum("in_toxic"), in_clean=F.sum("in_clean"))
-    if not all(totals.values()):
+    counted = labelled.where("toxic").mapInArrow(_count_forms, "form BIGINT, n BIGINT, before BIGINT, after BIGINT")
+    counted, measured = materialize_measured(counted.groupBy("form").agg(F.sum("n").alias("n"), variety), n=F.sum("n"))
+    recurring = counted.where(F.col("variety") > 1).orderBy(F.desc("n"), "form").limit(MAX_FORMS).toArrow()
+    forms, in_toxic, variety = (column.to_numpy() for column in recurring.sort_by("form").columns)
+    in_clean, all_clean = _occurrences(labelled.where(~F.col("toxic")), forms)
+    if not len(forms) or not all_clean:
         return np.zeros(0, np.uint64)
 
-    def rate(name: str) -> Column:
-        return F.col(name) / totals[name]
-
-    overall = (F.col("in_toxic") + F.col("in_clean")) / sum(totals.values())
-    ratio = sum(F.col(name) * F.coalesce(F.log(rate(name) / overall), F.lit(0)) for name in totals)
-    evidence = ratio * F.try_divide("variety", "in_toxic")
-    cues = forms.where((rate("in_toxic") >= LEAST_RATE_RATIO * rate("in_clean")) & (evidence >= LEAST_EVIDENCE))
-    best = cues.orderBy(evidence.desc(), "form").limit(MAX_CUES).select("form").toArrow()
-    return np.sort(best["form"].to_numpy().view(np.uint64))
+    counts, totals = np.stack([in_toxic, in_clean]), np.array([[measured["n"]], [all_clean]])
+    rates, overall = counts / totals, counts.sum(axis=0) / totals.sum()
+    evidence = (counts * np.log(np.where(counts > 0, rates / overall, 1))).sum(axis=0) * variety / in_toxic
+    return np.sort(forms[(rates[0] >= LEAST_RATE_RATIO * rates[1]) & (evidence >= LEAST_EVIDENCE)].view(np.uint64))
 
 
-def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         for chunk in chunks(batch["text"], COUNTED_CHUNK_BYTES):
-            words = Words(batch["text"][chunk], fold_alphanumeric)
-            toxic = np.repeat(batch["toxic"][chunk].to_numpy(zero_copy_only=False), np.diff(words.offsets))
-            forms = word_forms(words)
-            encoded = pc.dictionary_encode(forms.ravel().view(np.int64))
-            codes, count = encoded.indices.to_numpy().reshape(forms.shape), len(encoded.dictionary)
-            columns = {"form": encoded.dictionary}
-            for name, among in (("in_toxic", toxic), ("in_clean", ~toxic)):
-                columns[name] = np.bincount(codes[:, among].ravel(), minlength=count)
-            for name, adjacent in zip(("before", "after"), adjacent_words(words)):
-                columns[name] = np.zeros(count, np.int64)
-                bits = np.tile(1 << (adjacent[toxic] % 64).astype(np.int64), len(codes))
-                np.bitwise_or.at(columns[name], codes[:, toxic].ravel(), bits)
-            yield pa.record_batch(columns)
+            yield Words(batch["text"][chunk], fold_alphanumeric)
+
+
+def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in _chunked_words(batches):
+        forms = word_forms(words)
+        encoded = pc.dictionary_encode(forms.ravel().view(np.int64))
+        codes = encoded.indices.to_numpy()
+        columns = {"form": encoded.dictionary, "n": np.bincount(codes)}
+        for name, adjacent in zip(("before", "after"), adjacent_words(words)):
+            columns[name] = np.zeros(len(encoded.dictionary), np.int64)
+            np.bitwise_or.at(columns[name], codes, np.tile(1 << (adjacent % 64).astype(np.int64), len(forms)))
+        yield pa.record_batch(columns)
+
+
+def _occurrences(docs: DataFrame, forms: np.ndarray) -> tuple[np.ndarray, int]:
+    """How often each of the sorted ``forms`` occurs in ``docs``, and how often any form does."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(forms) + 1, np.int64)
+        for words in _chunked_words(batches):
+            seen, times = pc.value_counts(word_forms(words).ravel().view(np.int64)).flatten()
+            places, found = locate(forms, seen.to_numpy())
+            np.add.at(counts, np.where(found, places, len(forms)), times.to_numpy())
+        yield pa.record_batch({"place": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    places, sums = docs.mapInArrow(count, "place BIGINT, n BIGINT").groupBy("place").sum("n").toArrow().columns
+    counts = np.bincount(places.to_numpy(), sums.to_numpy(), len(forms) + 1)
+    return counts[:-1], int(counts.sum())
