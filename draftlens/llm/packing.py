@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from draftlens.llm.arrays import list_array, matrix_rows, mix, running_sums
 from draftlens.llm.best_fit import best_fit_decreasing
 from draftlens.llm.frames import doc_id, doc_text
-from draftlens.llm.pieces import PIECE_CHUNK_BYTES, cut_before_spaces
+from draftlens.llm.pieces import cut_before_spaces
 from draftlens.llm.text import chunks
 from draftlens.sources.folders import Folder
 from draftlens.sources.task_files import TaskFolder
@@ -48,6 +48,9 @@ SEQUENCE_LENGTH = 2_048
 # The text whose tokens one task packs, on average.
 SHARD_TEXT_BYTES = 16 * 2**20
 
+# A task tokenizes so much text at a time, for which it needs about ten times the memory.
+ENCODED_CHUNK_BYTES = 4 * 2**20
+
 # Sequences are read back in batches of about so many tokens.
 BATCH_TOKENS = 2**19
 
@@ -179,7 +182,7 @@ def _segments(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, length:
     width = vocabulary.id_type.itemsize
     seen: Counter[int] = Counter()
     for batch in batches:
-        for chunk in chunks(batch["text"], PIECE_CHUNK_BYTES):
+        for chunk in chunks(batch["text"], ENCODED_CHUNK_BYTES):
             docs, places, ids = batch[chunk], [], []
             for row, (identity, tokens) in enumerate(zip(docs["identity"].tolist(), vocabulary.encode(docs["text"]))):
                 seen[identity] += 1
@@ -217,7 +220,7 @@ def _save_shard(shard: int, arrays: dict[str, np.ndarray], uri: str) -> pa.Table
     """Write one file, and return its row of the manifest."""
     name, content = f"shard-{shard:07d}.npz", io.BytesIO()
     np.savez(content, **arrays)
-    TaskFolder(uri).write(name, content.getvalue())
+    TaskFolder(uri).write(name, content.getbuffer())
     entry = {
         "shard": np.int32(shard),
         "file": name,
