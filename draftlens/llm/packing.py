@@ -57,6 +57,9 @@ BATCH_TOKENS = 2**19
 # How the byte-level rank files split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizer's regex engine overflows on a million white-space characters in a row, so such runs are taken in parts.
+_BOUNDED_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!", r"\s{1,500000}(?!")
+
 MANIFEST = "shard INT, file STRING, sequences BIGINT, segments BIGINT, tokens BIGINT, crc32 BIGINT"
 SEQUENCES = (
     "shard INT, sequence INT, n_tokens INT, input_ids ARRAY<INT>, cu_seqlens ARRAY<INT>,"
@@ -92,8 +95,8 @@ class Vocabulary:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        separator = {_PIECE_SEPARATOR: self.end_marker}
-        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=separator)
+        special = {_PIECE_SEPARATOR: self.end_marker}
+        return tiktoken.Encoding("corpus", pat_str=_BOUNDED_PATTERN, mergeable_ranks=self.ranks, special_tokens=special)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text and the end marker, as the bytes of an array of ``id_type``."""

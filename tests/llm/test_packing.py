@@ -55,6 +55,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(texts):
     assert [ids[:-1].tolist() for ids in encoded] == [LIBRARY.encode_ordinary(text) for text in texts]
 
 
+def test_white_space_too_long_for_the_library_still_comes_back_whole():
+    text = "a" + " " * 1_200_000 + "b"
+    (ids,) = VOCABULARY.encode(pa.array([text]))
+    assert LIBRARY.decode(np.frombuffer(ids, VOCABULARY.id_type)[:-1].tolist()) == text
+
+
 def test_the_sample_documents_come_back_whole_with_little_padding(spark):
     sequences = queries.packed_sequences(spark, sample_dir("sf0.01")).collect()
     docs = [(doc["doc_id"], doc["text"]) for doc in sample_rows("documents")]
