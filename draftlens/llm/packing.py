@@ -40,6 +40,7 @@ from draftlens.llm.best_fit import best_fit_decreasing
 from draftlens.llm.frames import doc_id, doc_text
 from draftlens.llm.pieces import cut_before_spaces
 from draftlens.llm.text import chunks
+from draftlens.scaling.workspace import task_count
 from draftlens.sources.folders import Folder
 from draftlens.sources.task_files import TaskFolder
 
@@ -148,7 +149,8 @@ def write_packed(
         return _save_shard(segments["shard"][0].as_py(), _pack(segments, sequence_length, id_type, padding), uri)
 
     segments = docs.withColumn("identity", F.xxhash64("doc_id", "text")).mapInArrow(cut, _SEGMENTS)
-    dealt = segments.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    dealt = segments.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+    dealt = dealt.repartitionById(min(shards, 4 * task_count(spark)), "shard")
     dealt.groupBy("shard").applyInArrow(save, MANIFEST).hint("rebalance").write.parquet(f"{folder}/{_MANIFEST_FOLDER}")
     return spark.read.schema(MANIFEST).parquet(f"{folder}/{_MANIFEST_FOLDER}")
 
