@@ -1,11 +1,11 @@
-"""DataFrame and column helpers that the corpus operators share."""
+"""Column helpers that the corpus operators share."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from draftlens.llm.text import CHUNK_BYTES, chunks

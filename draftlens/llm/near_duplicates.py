@@ -1,6 +1,6 @@
 """Near-duplicate documents, by SuperMinHash bands, exact verification and union-find.
 
-The texts are scanned twice and stay where they are. The first scan keeps a short sketch of each document.
+The texts are scanned twice. The first scan keeps a short sketch of each document.
 Documents with equal shingle sets become one *node*, so that copies cost nothing further. The second scan
 makes the full sets of only those nodes that share a band with another.
 """

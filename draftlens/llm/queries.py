@@ -106,6 +106,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = source_targets(sizes)
     sources = (([source], size, targets[source]) for source, size in sizes.items())
     sources = _table(spark, "values ARRAY<STRING>, source_size BIGINT, target DOUBLE", sources)
+    # ``sizes`` has checked the number of sources.
     planned = mixer.plan({"source": targets}).join(F.broadcast(sources), "values")
     source = F.col("values")[0].alias("source")
     return planned.select("doc_id", "size", "source_size", "target", "taken", source, "rate", "copies")

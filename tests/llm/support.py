@@ -6,7 +6,6 @@ import random
 from collections.abc import Iterable
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

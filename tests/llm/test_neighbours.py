@@ -58,7 +58,7 @@ def test_recall_over_many_tiles_with_uneven_lengths_and_a_third_of_copies(frame,
 
 
 def test_odd_rows(frame):
-    usable = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (2, [1.0, 9.0]), (3, [-(2.0**127), 1.0])]
+    usable = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), *[(2, [2.0, 0.0])] * 2, (2, [1.0, 9.0]), (3, [-(2.0**127), 1.0])]
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [1.0, -math.inf], [5.0, 5.0, 5.0]]
     table = with_clashing_columns(frame(VECTORS, [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0])]))
     found = rows(build_index(table).search(table.where("vec_id NOT IN (1, 3) OR vec_id IS NULL"), 20))

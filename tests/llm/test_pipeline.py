@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from draftlens.llm.__main__ import main
 from draftlens.llm.tables import SCHEMAS
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, sample_rows
 from tests.llm.test_packing import expected_segments, packed_segments
@@ -19,7 +20,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
         if label["toxic"] and sample[label["doc_id"]]["lang"] == "en"
     )
     clean = [(100 + seed, prose(200, seed), "en", "abc"[seed % 3]) for seed in range(90)]
-    planted = [(50, toxic), (200, f"{clean[0][1]} again"), (51, f"{prose(99, 99)} {sample_rows('benchmark')[0]['text']}")]
+    quoted = sample_rows("benchmark")[0]["text"]
+    planted = [(50, toxic), (200, f"{clean[0][1]} again"), (51, f"{prose(99, 99)} {quoted}")]
     docs = documents(spark, ODD_DOCUMENTS + clean + planted)
     columns, kept = docs.columns, [Counter(rows(docs, "doc_id", "text"))]
 
@@ -41,3 +43,8 @@ def test_a_run_over_empty_tables(spark, tmp_path):
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_run_from_the_command_line(spark, tmp_path):
+    main(["contamination", "--input", sample_dir("sf0.001"), "--output", str(tmp_path / "leaks")])
+    assert spark.read.parquet(str(tmp_path / "leaks")).count() == len(sample_rows("documents", "sf0.001"))

@@ -54,7 +54,8 @@ def test_forward_backward_equals_summing_over_all_taggings():
 
 def test_a_tagger_learns_phrases_from_annotated_spans(spark, frame):
     def annotated(seed):
-        before, phrase = made_up_text(seed, length=5 + seed % 7), ["utter cabbage", "red cabbage", "utter joy"][seed % 3]
+        before = made_up_text(seed, length=5 + seed % 7)
+        phrase = ["utter cabbage", "red cabbage", "utter joy"][seed % 3]
         spans = [{"start": len(before) + 1, "end": len(before) + 14, "toxic": True}] if seed % 3 == 0 else None
         return f"{before} {phrase} {made_up_text(-seed, length=6)}", spans
 
