@@ -43,6 +43,10 @@ class Lookup:
     def __len__(self) -> int:
         return int(self.measured["rows"])
 
+    def hinted(self) -> DataFrame:
+        """The table, marked for a broadcast or a shuffle, for joins whose keys are known to be even."""
+        return _hinted(self.rows, self.measured)
+
     def join_to(
         self, rows: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] | None = None
     ) -> DataFrame:
