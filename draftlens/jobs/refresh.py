@@ -31,7 +31,12 @@ def load_page_files(store: Store, folder: str, fetch_seq: int = 0) -> None:
 
 def upsert_pages(store: Store, pages: DataFrame) -> None:
     """Parse ``pages`` once, quarantine their unreadable rows and upsert the others."""
-    rows = matchups.page_rows(materialize(matchups.parse_pages(pages.select("name", "fetch_seq", "html"))))
+    upsert_parsed_pages(store, materialize(matchups.parse_pages(pages.select("name", "fetch_seq", "html"))))
+
+
+def upsert_parsed_pages(store: Store, parsed: DataFrame) -> None:
+    """``upsert_pages`` for pages that are already parsed and saved."""
+    rows = matchups.page_rows(parsed.select("name", "fetch_seq", "rows"))
     store.unreadable_rows.append(rows.where(F.isnull("adv")).distinct())
     _upsert(store, rows)
 

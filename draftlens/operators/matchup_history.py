@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,20 +60,30 @@ def matchup_history(pages: DataFrame) -> DataFrame:
 
 
 def counters_as_of_request(matchups: DataFrame, pages: DataFrame, drafts: DataFrame, top: int = 5) -> DataFrame:
-    """Each draft's best counters by the advantages known at its ``requested_at``.
+    """Each draft's best counters by the advantages known at its ``requested_at``."""
+    fetches = parse_pages(pages.select("name", "fetch_seq", "html", "fetched_at"))
+    ranked = counters_as_of(matchups, fetches, drafts.withColumnRenamed("requested_at", "at"), ["draft_id"])
+    return ranked.where(F.col("pos") <= top)
+
+
+def counters_as_of(matchups: DataFrame, fetches: DataFrame, drafts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``key`` plus ``(pos, name, s_adv)``: each draft's counters by the parsed pages fetched up to its ``at``.
+
+    Rows of ``matchups`` compete with those pages as in ``upsert_matchups``.
 
     Time is counted in *ticks*, the number of pages fetched so far; ``matchups`` is tick 0. A value is
     valid for a span of ticks. The range join of drafts to spans runs as an equi-join on *epochs* of
     ticks, so a draft meets about two values per pair however long the history is. All values against one
     enemy travel as one row, and are unpacked only in the task that ranks the draft.
     """
-    timeline = _timeline(pages, drafts)
+    timeline = _timeline(fetches, drafts, key)
     readings = page_rows(timeline.where(~F.col("is_request")).select("name", "fetch_seq", "rows", "tick"))
     values = (
         readings.where(F.isnotnull("adv"))
         .groupBy(*PAIR, "tick", "fetch_seq")
         .agg(F.max_by("adv", "row_pos").alias("adv"))
-        .unionByName(matchups.select(*PAIR, "adv", F.lit(0).alias("tick")), allowMissingColumns=True)
+        .unionByName(matchups.withColumn("tick", F.lit(0)), allowMissingColumns=True)
+        .select(*PAIR, "tick", "fetch_seq", "adv")
     )
     values = slice_groups(values, PAIR, ["tick"])
     size = values.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*PAIR)), F.max("tick")).first()
@@ -85,33 +96,32 @@ def counters_as_of_request(matchups: DataFrame, pages: DataFrame, drafts: DataFr
 
     tick = F.least("tick", F.lit(last_tick))
     facing = timeline.where("is_request").select(
-        "draft_id", "enemies", "tick", floor_div(tick, epoch_ticks).alias("epoch"), F.explode("enemies").alias("other")
+        *key, "enemies", "tick", floor_div(tick, epoch_ticks).alias("epoch"), F.explode("enemies").alias("other")
     )
-    pos = F.row_number().over(Window.partitionBy("draft_id").orderBy(F.desc("score"), "name"))
+    pos = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("score"), "name"))
 
     def counts(span: Column) -> Column:
         return tick.between(span["first"], span["last"]) & ~F.array_contains("enemies", span["name"])
 
     return (
         salted_join(facing, by_opponent.toDF("other", "epoch", "spans"), ["other", "epoch"])
-        .select("draft_id", F.filter("spans", counts).alias("known"))
-        .select("draft_id", "known.name", "known.score")
-        .repartition(task_count(drafts.sparkSession), "draft_id")
-        .select("draft_id", F.inline(F.arrays_zip("name", "score")))
-        .groupBy("draft_id", "name")
+        .select(*key, F.filter("spans", counts).alias("known"))
+        .select(*key, "known.name", "known.score")
+        .repartition(task_count(drafts.sparkSession), *key)
+        .select(*key, F.inline(F.arrays_zip("name", "score")))
+        .groupBy(*key, "name")
         .agg(F.sum("score").alias("score"))
         .withColumn("pos", pos)
-        .where(F.col("pos") <= top)
-        .select("draft_id", F.col("pos").cast("long"), "name", to_points(F.col("score")).alias("s_adv"))
+        .select(*key, F.col("pos").cast("long"), "name", to_points(F.col("score")).alias("s_adv"))
     )
 
 
-def _timeline(pages: DataFrame, drafts: DataFrame) -> DataFrame:
+def _timeline(fetches: DataFrame, drafts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Parsed pages and drafts in one table, each with the number of pages fetched up to its moment."""
-    fetches = parse_pages(pages.select("name", "fetch_seq", "html", F.col("fetched_at").alias("at"))).distinct()
-    requests = drafts.select("draft_id", hero_set("enemies").alias("enemies"), F.col("requested_at").alias("at"))
+    fetches = fetches.select("name", "fetch_seq", "rows", F.col("fetched_at").alias("at")).distinct()
+    requests = drafts.select(*key, hero_set("enemies").alias("enemies"), "at")
     events = fetches.unionByName(requests, allowMissingColumns=True).withColumn("is_request", F.isnull("rows"))
-    order = ["at", "is_request", "fetch_seq", "name", "draft_id"]
+    order = ["at", "is_request", "fetch_seq", "name", *key]
     return materialize(with_running(events, [], order, {"tick": running_sum((~F.col("is_request")).cast("int"))}))
 
 

@@ -19,9 +19,9 @@ ALLY, ENEMY, NOOP, SKIP = "ally", "enemy", "noop", "skip"
 LISTS = {"enemies": ENEMY, "allies": ALLY}
 
 
-def recognise_enemies(events: DataFrame, known: DataFrame) -> DataFrame:
-    """``(session_id, seq, hero)``, where ``hero`` is the token if it is exactly one of ``known_heroes``."""
-    return events.join(known, F.col("token") == F.col("hero"), "left").select(*LINE, "hero").distinct()
+def recognise_enemies(events: DataFrame, known: DataFrame, *keep: str) -> DataFrame:
+    """``(session_id, seq, hero, *keep)``, where ``hero`` is the token if it is exactly one of ``known_heroes``."""
+    return events.join(known, F.col("token") == F.col("hero"), "left").select(*LINE, "hero", *keep).distinct()
 
 
 def enemy_rounds(lines: DataFrame, skipped_rounds: Column | None = None) -> DataFrame:

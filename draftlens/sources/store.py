@@ -81,6 +81,23 @@ class Store:
         """The ranking of every pair of pick sets that a stream has answered, per edition of the matches."""
         return self._table("pick_answers", f"edition BIGINT, digest BIGINT, {_LISTS}, {_PICK_RANKING}", "digest")
 
+    @cached_property
+    def first_matchups(self) -> Table:
+        """The advantages as they stood when the live counter prompt first started."""
+        return self._table("first_matchups", f"{schemas.MATCHUPS}, fetch_seq BIGINT")
+
+    @cached_property
+    def page_log(self) -> Table:
+        """The parsed pages that the live counter prompt has taken since."""
+        rows = "rows ARRAY<STRUCT<other: STRING, adv: DOUBLE, unreadable: STRING>>"
+        return self._table("page_log", f"name STRING, fetch_seq BIGINT, fetched_at TIMESTAMP, {rows}", "fetched_at")
+
+    @cached_property
+    def live_counters(self) -> KeyedTable:
+        """Every line of the live counter prompt, with its ranking by the advantages known when it was typed."""
+        schema = f"{_ENEMY_LINE}, typed_at TIMESTAMP, ranking ARRAY<STRUCT<name: STRING, s_adv: DOUBLE>>"
+        return self._keyed("live_counters", schema, "session_id", "seq")
+
     @cached_property
     def tallied_picks(self) -> Table:
         """The hero rows that ``hero_tallies`` has counted."""

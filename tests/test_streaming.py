@@ -11,12 +11,16 @@ from draftlens import schemas
 from draftlens.operators import prompts
 from draftlens.sources.inputs import follow
 from draftlens.streaming.deliveries import FetchHealth, HeroTallies, MatchIngest
+from draftlens.streaming.live import LiveCounters
 from draftlens.streaming.matchups import MatchupUpserts
 from draftlens.streaming.sessions import DraftStates, EnemyRounds, PickSessions
 from tests.support import match_rows, matchup_page, payload, rows
 
 NOW = 1_000_000
 
+# The columns of a typed line, in a row that holds a fetch instead.
+NO_LINE = (None,) * 4
+
 
 @pytest.fixture
 def feed(spark, frame, tmp_path):
@@ -31,6 +35,10 @@ def feed(spark, frame, tmp_path):
     return run
 
 
+def moment(second):
+    return datetime.fromtimestamp(second, timezone.utc)
+
+
 def crash(*_):
     raise OSError("made-up outage")
 
@@ -78,12 +86,9 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_replays(feed, store,
 
 
 def test_fetch_health_counts_repeats_once_and_late_rows_too_across_a_crash(feed, store, monkeypatch):
-    def at(second):
-        return datetime.fromtimestamp(second, timezone.utc)
-
-    failed = (1, 1, None, "busy", at(3_599.9))
-    first = [failed, (2, 2, payload(), None, at(61_200))]
-    second = [failed, (1, 3, None, "busy", at(5)), (3, 4, payload(), None, at(6))]
+    failed = (1, 1, None, "busy", moment(3_599.9))
+    first = [failed, (2, 2, payload(), None, moment(61_200))]
+    second = [failed, (1, 3, None, "busy", moment(5)), (3, 4, payload(), None, moment(6))]
     feed(FetchHealth(store), first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
         patch.setattr(store.fetch_health, "append", crash)
@@ -173,3 +178,12 @@ def test_a_batch_neither_moves_the_matches_nor_ranks_a_set_again(feed, frame, st
 
     on_other_matches = PickSessions(store, frame(schemas.MATCH_HEROES, match_rows(2, "ac", "bd", True)))
     assert rows(feed(on_other_matches, [(3, 1, "!a")]).rankings())[-1] == (3, "c", 1, 1, 1)
+
+
+def test_a_late_page_corrects_only_the_lines_typed_after_it(feed, frame, store):
+    store.matchups.create_if_absent(frame(schemas.MATCHUPS, [("axe", 1.0, "lina")]))
+    catalog = frame("hero STRING", [("axe",), ("lina",)])
+    feed(LiveCounters(store, catalog), [(1, 1, "lina", None), (2, 1, "lina", moment(4)), (3, 1, "lina", moment(5))])
+    job = feed(LiveCounters(store, catalog), [(*NO_LINE, "axe", 1, matchup_page(("lina", "2%")), 1, moment(5))])
+    assert rows(job.answers(), "session_id", "s_adv") == [(1, 1.0), (2, 1.0), (3, 2.0)]
+    assert rows(store.matchups.read()) == [("axe", 2.0, "lina", 1)]
