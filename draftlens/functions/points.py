@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 UNITS_PER_POINT = 1_000_000
 
+# Millions of advantages up to this size add up within a BIGINT.
+ORDINARY_POINTS = 1e6
+
 # An advantage beyond this many points counts as this many. Doubles skip whole points well before it.
 LARGEST_POINTS = 1e17
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.columns import floor_div
 from draftlens.functions.heroes import hero_set
-from draftlens.functions.points import to_points, to_wide_units
+from draftlens.functions.points import ORDINARY_POINTS, to_points, to_units, to_wide_units
 from draftlens.operators.matchups import PAIR, page_rows, parse_pages
 from draftlens.scaling.joins import salted_join
 from draftlens.scaling.running import (
@@ -86,12 +86,13 @@ def counters_as_of(matchups: DataFrame, fetches: DataFrame, drafts: DataFrame, k
         .select(*PAIR, "tick", "fetch_seq", "adv")
     )
     values = slice_groups(values, PAIR, ["tick"])
-    size = values.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*PAIR)), F.max("tick")).first()
-    value_count, pair_count, last_tick = (number or 0 for number in size)
+    size = values.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*PAIR)), F.max("tick"), F.max(F.abs("adv")))
+    value_count, pair_count, last_tick, largest = (number or 0 for number in size.first())
     # Each pair is carried into every epoch. This length makes those copies as many as the values.
     epoch_ticks = max(1, math.ceil(last_tick * pair_count / max(value_count, 1)))
     epochs = F.sequence(floor_div(F.col("first"), epoch_ticks), floor_div(F.col("last"), epoch_ticks))
-    spans = _valid_spans(values, last_tick).withColumn("epoch", F.explode(epochs))
+    score = (to_units if largest <= ORDINARY_POINTS else to_wide_units)(F.col("adv"))
+    spans = _valid_spans(values, last_tick).withColumn("score", score).withColumn("epoch", F.explode(epochs))
     by_opponent = spans.groupBy("other", "epoch").agg(F.collect_list(F.struct("name", "score", "first", "last")))
 
     tick = F.least("tick", F.lit(last_tick))
@@ -131,7 +132,7 @@ def _valid_spans(values: DataFrame, last_tick: int) -> DataFrame:
     spans = scan_slices(known, PAIR, ["tick"], {"next_tick": running_min(F.col("tick"))}, Frame.LATER)
     return spans.select(
         *PAIR,
-        to_wide_units(F.col("known.adv")).alias("score"),
+        "known.adv",
         F.col("tick").alias("first"),
         F.coalesce(F.col("next_tick") - 1, F.lit(last_tick)).alias("last"),
     )
