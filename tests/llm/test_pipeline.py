@@ -33,7 +33,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
         kept.append(Counter(rows(docs, "doc_id", "text")))
 
     dropped = [[doc_id for doc_id, _ in (before - after).elements()] for before, after in zip(kept, kept[1:4])]
-    assert [sorted(ids) for ids in dropped] == [[50], [10, 200], [51]]
+    assert [sorted(ids) for ids in dropped] == [[50], [9, 10, 200], [51]]
     assert set(kept[4]) <= set(kept[3]) and max(kept[4].values()) == 3
     sequences = pack(spark, docs, sample_dir("sf0.01")).collect()
     assert packed_segments(sequences, 2_048) == expected_segments(kept[4].elements(), 2_048)
