@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.arrays import running_sums
+from draftlens.llm.arrays import ranges, row_numbers, running_sums
 from draftlens.scaling.joins import Lookup
 from draftlens.scaling.workspace import materialize
 
@@ -33,6 +33,9 @@ BLOCK_SHINGLES = 500_000
 # A crowd is cut into up to so many blocks even if fewer would fit, so that several tasks share its work.
 SPREAD_BLOCKS = 8
 
+# A shingle that more than one in so many sets of a tile hold is cheaper to compare as a bit.
+FREQUENT_ONE_IN = 32
+
 
 def verified_links(neighbours: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Links ``(node, other)`` that connect whatever the similar pairs within each neighbourhood connect.
@@ -116,21 +119,15 @@ def _spanning_links(tile: pa.Table, min_percent: int) -> pa.Table:
     """Union-find over one tile: at most one link per loose member, to the root of its group."""
     tile = tile.sort_by("attached")
     nodes, loose = tile["node"].to_numpy(), tile.num_rows - pc.sum(tile["attached"]).as_py()
-    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
-    offsets = running_sums(sizes)
-    encoded = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode()
-    codes = encoded.indices.to_numpy().astype(np.intp)
+    overlaps = _Overlaps(tile["shingles"])
+    sizes = overlaps.sizes
 
     roots = np.arange(len(nodes))
     roots[loose:] = len(nodes) - 1
-    held = np.zeros(len(encoded.dictionary), np.int32)
     for row in range(loose):
         if roots.min() == len(nodes) - 1:
             break
-        own, later = codes[offsets[row] : offsets[row + 1]], codes[offsets[row + 1] :]
-        held[own] = 1
-        common = np.add.reduceat(held[later], offsets[row + 1 : -1] - offsets[row + 1], dtype=np.int64)
-        held[own] = 0
+        common = overlaps.with_later(row)
         partners = roots[row + 1 :][is_similar(common, sizes[row], sizes[row + 1 :], min_percent)]
         if len(partners):
             united = np.zeros(len(nodes), bool)
@@ -138,3 +135,31 @@ def _spanning_links(tile: pa.Table, min_percent: int) -> pa.Table:
             roots[united[roots]] = max(partners.max(), roots[row])
     linked = np.flatnonzero(roots[:loose] != np.arange(loose))
     return pa.table({"node": nodes[linked], "other": nodes[roots[linked]]})
+
+
+class _Overlaps:
+    """Exact intersection sizes among a tile's sets. Frequent shingles are bits, and rare ones list their holders."""
+
+    def __init__(self, sets: pa.ChunkedArray) -> None:
+        self.sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+        owners = row_numbers(running_sums(self.sizes))
+        codes = pc.list_flatten(sets).combine_chunks().dictionary_encode().indices.to_numpy()
+        counts = np.bincount(codes)
+        is_frequent = counts * FREQUENT_ONE_IN > len(sets)
+        frequent = is_frequent[codes]
+
+        bits = np.zeros((len(sets), 64 * (is_frequent.sum() // 64 + 1)), bool)
+        bits[owners[frequent], running_sums(is_frequent)[codes[frequent]]] = True
+        self._words = np.ascontiguousarray(np.packbits(bits, axis=1).view(np.uint64).T)
+
+        codes, owners = codes[~frequent], owners[~frequent]
+        self._holders = owners[np.argsort(codes)]
+        self._firsts, self._counts = running_sums(counts * ~is_frequent)[codes], counts[codes]
+        self._offsets = np.searchsorted(owners, np.arange(len(sets) + 1))
+
+    def with_later(self, row: int) -> np.ndarray:
+        """How many shingles one set shares with each of the sets after it."""
+        rare = slice(self._offsets[row], self._offsets[row + 1])
+        holders = self._holders[ranges(self._firsts[rare], self._counts[rare])]
+        frequent = np.bitwise_count(self._words[:, row + 1 :] & self._words[:, [row]]).sum(axis=0, dtype=np.int64)
+        return frequent + np.bincount(holders, minlength=len(self.sizes))[row + 1 :]
