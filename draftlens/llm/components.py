@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.scaling.joins import Lookup
 from draftlens.scaling.workspace import materialize, materialize_measured
 
+# The links shrink with every pass, and so does the number of tasks, each of which handles about so many.
+LINKS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)``: the least node reachable over the ``(node, other)`` links, for all nodes but that least one.
@@ -17,14 +22,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars both take logarithmically many. Every step is checkpointed.
     """
     forest = links.select("node", F.col("other").alias("root")).limit(0)
+    tasks = forest_tasks = None
     while True:
         ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
         open_links = links.where(F.col("node") != F.col("other")).select(*ends).distinct()
-        links, measured = materialize_measured(open_links, links=F.count("*"))
+        links, measured = materialize_measured(open_links.coalesce(tasks) if tasks else open_links, links=F.count("*"))
         if not measured["links"]:
             return forest
-        unions = _compressed(Lookup(links.groupBy("node").agg(F.min("other").alias("root"))))
-        forest = materialize(_find(forest, "root", unions).unionByName(unions.rows.select("node", "root")))
+        tasks = math.ceil(measured["links"] / LINKS_PER_TASK)
+        links, forest_tasks = links.coalesce(tasks), forest_tasks or tasks
+        unions = _compressed(Lookup(links.groupBy("node").agg(F.min("other").alias("root")).coalesce(tasks)))
+        forest = _find(forest, "root", unions).unionByName(unions.rows.select("node", "root"))
+        forest = materialize(forest.coalesce(forest_tasks))
         links = _find(_find(links, "node", unions), "other", unions)
 
 

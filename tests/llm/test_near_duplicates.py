@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from draftlens.llm import queries, statements, superminhash, verification
+from draftlens.llm import components, queries, statements, superminhash, verification
 from draftlens.llm.arrays import mix, running_sums
 from draftlens.llm.components import connected_components
 from draftlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
@@ -55,7 +55,8 @@ def test_signatures_are_unbiased_vary_less_than_minhash_and_collide_at_the_thres
     assert (whole == part).any(axis=1).all()
 
 
-def test_components_of_a_long_shuffled_chain_and_a_huge_star(frame):
+def test_components_of_a_long_shuffled_chain_and_a_huge_star(frame, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 1_000)
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in range(1_000, 5_000)), (7, 7), (-1, -1)]
     found = rows(connected_components(frame("node BIGINT, other BIGINT", links)))
