@@ -21,7 +21,7 @@ from draftlens.sources.inputs import follow
 from draftlens.sources.store import Store
 from draftlens.sources.tables import publish
 from draftlens.streaming.deliveries import FetchHealth, HeroTallies, MatchIngest
-from draftlens.streaming.live import LiveCounters
+from draftlens.streaming.live import LiveCounters, LivePicks
 from draftlens.streaming.matchups import MatchupUpserts
 from draftlens.streaming.sessions import CounterSessions, DraftStates, EnemyRounds, PickSessions
 
@@ -38,6 +38,7 @@ STATIC_INPUTS = {
     DraftStates: ["match_heroes"],
     PickSessions: ["match_heroes"],
     LiveCounters: ["catalog"],
+    LivePicks: [],
 }
 STREAMING_JOBS = {job.name: job for job in STATIC_INPUTS}
 

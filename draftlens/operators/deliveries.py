@@ -77,14 +77,14 @@ def freshness_cutoff(validated: DataFrame, direction: Direction | str) -> DataFr
     return validated.where(F.coalesce(match_id < stop if upwards else match_id > stop, F.lit(True)))
 
 
-def flatten_matches(validated: DataFrame) -> DataFrame:
-    """Ten hero rows per valid delivery, with the player's ``slot``.
+def flatten_matches(validated: DataFrame, *keep: str) -> DataFrame:
+    """Ten hero rows per valid delivery, with the player's ``slot`` and the delivery's ``keep`` columns.
 
     Sides go by name, not by slot: a name among the first five is radiant wherever else it appears.
     """
     players = validated.where(is_ok()).select("*", F.posexplode("heroes").alias("slot", "hero"))
     return players.select(
-        *DELIVERY, F.col("slot").cast("long"), "radiant_win", "hero", is_radiant().alias("radiant_team")
+        *DELIVERY, F.col("slot").cast("long"), "radiant_win", "hero", is_radiant().alias("radiant_team"), *keep
     )
 
 

@@ -15,22 +15,20 @@ from draftlens.scaling.workspace import use_all_cores
 HERO_ROW = ["match_id", "radiant_win", "hero", "radiant_team"]
 
 
-def append_matches(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def append_matches(existing: DataFrame | None, incoming: DataFrame, *keep: str) -> DataFrame:
     """The rows to append: per ``(match_id, hero)`` the first one delivered, unless the key is stored.
 
     Conflicts are settled row by row, so a redelivery with one different hero adds an eleventh row.
     Only the stored rows of the delivered ids are read; pass no ``existing`` if there can be none.
-    ``incoming`` is read more than once.
+    ``incoming`` is read more than once, and its ``keep`` columns stay with the row that wins.
     """
     key = ["match_id", "hero"]
     incoming = incoming.dropna(subset=HERO_ROW)
-    first = incoming.groupBy(*key).agg(
-        F.min_by("radiant_win", "ingest_seq").alias("radiant_win"),
-        F.min_by("radiant_team", "ingest_seq").alias("radiant_team"),
-    )
+    values = ["radiant_win", "radiant_team", *keep]
+    first = incoming.groupBy(*key).agg(*(F.min_by(value, "ingest_seq").alias(value) for value in values))
     if existing is not None:
         first = first.join(rows_near_ids(existing.select(*key), incoming, "match_id"), key, "left_anti")
-    return first.select(*HERO_ROW)
+    return first.select(*HERO_ROW, *keep)
 
 
 def match_id_bounds(match_heroes: DataFrame) -> DataFrame:

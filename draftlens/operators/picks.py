@@ -101,17 +101,17 @@ def pick_sets(drafts: DataFrame, key: Sequence[str] = ("draft_id",)) -> DataFram
     return drafts.select(*key, *(hero_set(heroes).alias(heroes) for heroes in LISTS))
 
 
-def asks(questions: DataFrame) -> DataFrame:
-    """``(question, cue, hero)`` for every pick of every question."""
+def asks(questions: DataFrame, *keep: Column) -> DataFrame:
+    """``(question, *keep, cue, hero)`` for every pick of every question."""
     by_cue = F.create_map(F.lit(AS_ENEMY), "enemies", F.lit(AS_ALLY), "allies")
-    lists = questions.select(QUESTION, F.explode(by_cue).alias("cue", "heroes"))
-    return lists.select(QUESTION, "cue", F.explode("heroes").alias("hero"))
+    lists = questions.select(QUESTION, *keep, F.explode(by_cue).alias("cue", "heroes"))
+    return lists.withColumn("hero", F.explode("heroes")).drop("heroes")
 
 
-def win_facts(match_heroes: DataFrame) -> DataFrame:
+def win_facts(match_heroes: DataFrame, *keep: Column) -> DataFrame:
     """Stored rows as facts: the ``cue`` is the role in which the hero makes its match qualify, and wins count."""
     cue = F.when(F.col("radiant_win"), AS_ENEMY).otherwise(AS_ALLY)
-    return match_heroes.select("match_id", "hero", cue.alias("cue"), F.when(is_win(), WON).alias("kind"))
+    return match_heroes.select("match_id", "hero", cue.alias("cue"), F.when(is_win(), WON).alias("kind"), *keep)
 
 
 def win_evidence(match_heroes: DataFrame, reuse: bool = False) -> Evidence:

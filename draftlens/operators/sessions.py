@@ -39,8 +39,8 @@ def enemy_rounds(lines: DataFrame, skipped_rounds: Column | None = None) -> Data
     return listed.select(*lines.columns, "round", "enemies")
 
 
-def classify_picks(events: DataFrame, known: DataFrame, minus_is_enemy: bool = False) -> DataFrame:
-    """``(session_id, seq, role, hero)`` of each pick-prompt line. Tokens are lower-cased, not trimmed.
+def classify_picks(events: DataFrame, known: DataFrame, minus_is_enemy: bool = False, *keep: str) -> DataFrame:
+    """``(session_id, seq, role, hero, *keep)`` of each pick-prompt line. Tokens are lower-cased, not trimmed.
 
     ================================  =======  ======================================
     token                             role     hero
@@ -66,10 +66,10 @@ def classify_picks(events: DataFrame, known: DataFrame, minus_is_enemy: bool = F
     )
     hero = F.when(F.col("role") == ALLY, F.col("hero")).when(F.col("role") == ENEMY, rest)
     return (
-        events.select(*LINE, F.lower("token").alias("token"))
+        events.select(*LINE, F.lower("token").alias("token"), *keep)
         .join(known, F.when(signed, rest).otherwise(token) == F.col("hero"), "left")
         .withColumn("role", role)
-        .select(*LINE, "role", hero.alias("hero"))
+        .select(*LINE, "role", hero.alias("hero"), *keep)
         .distinct()
     )
 
@@ -96,9 +96,13 @@ def draft_sets(classified: DataFrame, known: DataFrame) -> DataFrame:
 
     These sets are bounded by the hero pool, so the cost stays linear in the length of a session.
     """
+    return with_pick_sets(effective_picks(classified, known)).where(has_picks()).select(*LINE, *LISTS)
+
+
+def with_pick_sets(picks: DataFrame) -> DataFrame:
+    """Add the sets of ``enemies`` and ``allies`` so far to all ``effective_picks``."""
     sets = {name: running_set(hero_in_role(role)) for name, role in LISTS.items()}
-    states = with_running(effective_picks(classified, known), ["session_id"], ["seq"], sets)
-    return states.where(has_picks()).select(*LINE, *LISTS)
+    return with_running(picks, ["session_id"], ["seq"], sets)
 
 
 def final_drafts(classified: DataFrame) -> DataFrame:

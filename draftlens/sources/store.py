@@ -98,6 +98,17 @@ class Store:
         schema = f"{_ENEMY_LINE}, typed_at TIMESTAMP, ranking ARRAY<STRUCT<name: STRING, s_adv: DOUBLE>>"
         return self._keyed("live_counters", schema, "session_id", "seq")
 
+    @cached_property
+    def gained_rows(self) -> Table:
+        """The rows that the live pick prompt has added to ``match_heroes``, with the time of their delivery."""
+        return self._table("gained_rows", f"{schemas.MATCH_HEROES}, fetched_at TIMESTAMP", "match_id")
+
+    @cached_property
+    def live_picks(self) -> KeyedTable:
+        """Every line of the live pick prompt, skips aside, with its ranking by the matches known when it was typed."""
+        line = "session_id BIGINT, seq BIGINT, role STRING, hero STRING, typed_at TIMESTAMP"
+        return self._keyed("live_picks", f"{line}, {_LISTS}, {_PICK_RANKING}", "session_id", "seq")
+
     @cached_property
     def tallied_picks(self) -> Table:
         """The hero rows that ``hero_tallies`` has counted."""

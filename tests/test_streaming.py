@@ -11,7 +11,7 @@ from draftlens import schemas
 from draftlens.operators import prompts
 from draftlens.sources.inputs import follow
 from draftlens.streaming.deliveries import FetchHealth, HeroTallies, MatchIngest
-from draftlens.streaming.live import LiveCounters
+from draftlens.streaming.live import LiveCounters, LivePicks
 from draftlens.streaming.matchups import MatchupUpserts
 from draftlens.streaming.sessions import DraftStates, EnemyRounds, PickSessions
 from tests.support import match_rows, matchup_page, payload, rows
@@ -187,3 +187,22 @@ def test_a_late_page_corrects_only_the_lines_typed_after_it(feed, frame, store):
     job = feed(LiveCounters(store, catalog), [(*NO_LINE, "axe", 1, matchup_page(("lina", "2%")), 1, moment(5))])
     assert rows(job.answers(), "session_id", "s_adv") == [(1, 1.0), (2, 1.0), (3, 2.0)]
     assert rows(store.matchups.read()) == [("axe", 2.0, "lina", 1)]
+
+
+def test_a_late_delivery_survives_a_crash_and_corrects_the_lines_typed_after_it(feed, frame, store, monkeypatch):
+    stored = match_rows(1, "ab", "cd", True) + match_rows(2, "b", "", True)
+    store.match_heroes.create_if_absent(frame(schemas.MATCH_HEROES, stored))
+    job = LivePicks(store, lambda: NOW)
+    feed(job, [(1, 1, "!a", None), (2, 1, "!a", moment(4)), (3, 1, "!a", moment(5))])
+
+    # The delivery completes match 2, whose stored winner counts only once the enemy is known to be in it.
+    completing, failed = (2, 1, payload(), None, moment(5)), (3, 2, None, "made-up timeout", moment(1))
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException):
+        outage.setattr(store.live_picks, "versions", crash)
+        feed(job, [(*NO_LINE, *completing), (*NO_LINE, *completing), (*NO_LINE, *failed), (4, 1, "!e", moment(9))])
+    job = feed(LivePicks(store, lambda: NOW), [])
+
+    updated = [(3, 1, "b", 2, 4), (3, 1, "c", 1, 1), (3, 1, "d", 1, 2), (3, 1, "e", 1, 3)]
+    assert rows(job.answers()) == [(1, 1, "b", 1, 1), (2, 1, "b", 1, 1), *updated]
+    assert rows(store.match_heroes.read()) == match_rows(1, "ab", "cd", True) + match_rows(2, "abcde", "fghij", True)
+    assert rows(store.rejected_deliveries.read(), "match_id", "status") == [(3, "fetch_error")]
