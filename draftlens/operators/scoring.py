@@ -2,19 +2,24 @@
 
 A draft holds *cues*, such as "this hero is an enemy", and a table of *terms* says what each cue adds
 to each candidate. Joining the two directly gives a row per draft, cue and candidate. Instead, the terms
-are pivoted into blocks of sixteen candidates, so one joined row feeds sixteen sums in generated code.
+go to every task as a small matrix, and each draft is ranked as it streams past. Terms that are too many or too
+large for that are joined in blocks of sixteen candidates, so one joined row feeds sixteen sums in generated code.
 Drafts are shuffled once, by their own key, and cost the same whichever heroes they hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from draftlens.functions.columns import floor_to
-from draftlens.scaling.joins import as_lookup, measured_lookup
+from draftlens.operators import matrices
+from draftlens.scaling.joins import Lookup, as_lookup
 from draftlens.scaling.workspace import task_count
 
 # The cue that every draft may hold. Its terms make a hero a candidate whatever else is picked.
@@ -22,11 +27,17 @@ ALWAYS = "always"
 
 BLOCK = 16
 
+# The most scores, cues times candidates, that a task holds as a matrix.
+MATRIX_CELLS = 2**21
+
 _NARROW, _WIDE = "bigint", "decimal(38,0)"
 
 # Stands for "no candidate" where a null would force Spark to box an array before sorting it.
 _ABSENT = {_NARROW: str(2**63 - 1), _WIDE: str(10**38 - 1)}
 
+# Executors get the module's code with each task, and need no copy of the library.
+cloudpickle.register_pickle_by_value(matrices)
+
 
 def cue(role: str, hero: Column) -> Column:
     """The cue for one hero in a role. Where there is only one role, the hero's name itself will do."""
@@ -63,12 +74,16 @@ class ScoreSheet:
         )
         scores = [f"s{at}" for at in range(BLOCK)]
         greatest_total = F.expr(f"sum(greatest({', '.join(f'abs(double({score}))' for score in scores)}))")
-        blocks, measured = measured_lookup(blocks, candidates=F.max("number") + 1, greatest_total=greatest_total)
+        size = {"candidates": F.max("number") + 1, "cues": F.approx_count_distinct("cue")}
+        lookup = Lookup(blocks, greatest_total=greatest_total, **size)
+        blocks, measured = lookup.hinted(), lookup.measured
         self._candidates = measured["candidates"]
         self._bits = self._candidates.bit_length()
         self.score_type = _NARROW if measured["greatest_total"] < 2 ** (61 - self._bits) else _WIDE
         typed = (f"cast({score} AS {self.score_type}) AS {score}" for score in scores)
         self._blocks = blocks.selectExpr("cue", "block", "number", *typed)
+        cells = measured["cues"] * self._candidates
+        self._fits_matrix = lookup.is_small() and 0 < cells <= MATRIX_CELLS and self.score_type == _NARROW
 
     def rank(
         self,
@@ -104,11 +119,29 @@ class ScoreSheet:
         The ``keep`` columns must tell the drafts apart. Heroes in ``taken``, by default the cues
         themselves, are no candidates.
         """
+        drafts = drafts.repartition(task_count(drafts.sparkSession), *keep)
+        rank = self._rank_by_matrix if self._fits_matrix else self._rank_by_join
+        return rank(drafts, keep, asked, taken, top)
+
+    @cached_property
+    def _matrix(self) -> matrices.ScoreMatrix:
+        return matrices.ScoreMatrix(self._blocks.toArrow(), [f"s{at}" for at in range(BLOCK)], self._candidates)
+
+    def _rank_by_matrix(
+        self, drafts: DataFrame, keep: Sequence[str], asked: Column, taken: Column | None, top: int | None
+    ) -> DataFrame:
+        lists = {"asked": asked} if taken is None else {"asked": asked, "taken": taken}
+        typed = (heroes.cast("array<string>").alias(name) for name, heroes in lists.items())
+        listed = drafts.select(F.struct(*keep).alias("draft"), *typed)
+        schema = StructType([listed.schema["draft"]]).add("ranking", ArrayType(LongType()))
+        return listed.mapInArrow(partial(self._matrix.rank, top=top), schema).select("draft.*", "ranking")
+
+    def _rank_by_join(
+        self, drafts: DataFrame, keep: Sequence[str], asked: Column, taken: Column | None, top: int | None
+    ) -> DataFrame:
         all_cues = F.col("asked") if taken is None else F.concat("asked", taken)
-        listed = (
-            drafts.repartition(task_count(drafts.sparkSession), *keep)
-            .withColumn("asked", asked)
-            .select(*keep, F.size("asked").alias("asked"), F.posexplode_outer(all_cues).alias("index", "listed"))
+        listed = drafts.withColumn("asked", asked).select(
+            *keep, F.size("asked").alias("asked"), F.posexplode_outer(all_cues).alias("index", "listed")
         )
         is_asked = F.col("index") < F.col("asked")
         is_taken = F.lit(True) if taken is None else ~is_asked
