@@ -50,3 +50,14 @@ def test_a_batch_of_drafts_streams_its_tiles(frame):
     ranked = picks.rank_picks_batch(frame(schemas.MATCH_HEROES, MATCH), frame(schemas.DRAFTS, [(1, [], ["f"])]))
     assert_tiles_are_streamed(physical_plan(ranked))
     assert rows(ranked, "hero", "wins") == [(hero, 1) for hero in "ghij"]
+
+
+def test_a_larger_tile_of_dated_matches_takes_no_more_memory():
+    assert_flat_memory(bitmaps.DatedQuestions)
+
+
+def test_a_written_tile_gives_a_hero_s_counts_before_the_later_heroes_are_read():
+    entries = iter([pa.record_batch({"label": [label], "tags": [[2]]}) for label in (0, 0, 1, 2, 3)])
+    counts = bitmaps.Questions(pa.table({"question": [7], "tags": [[2]]})).count(entries)
+    assert next(counts).to_pylist() == [{"question": 7, "label": 0, "n": 2}]
+    assert len(list(entries)) == 2
