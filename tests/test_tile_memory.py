@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from draftlens import schemas
 from draftlens.operators import bitmaps, picks
+from draftlens.plans import prompts
 from tests.support import match_rows, physical_plan, rows
 
 MATCH = match_rows(1, "abcde", "fghij", False)
@@ -61,3 +62,15 @@ def test_a_written_tile_gives_a_hero_s_counts_before_the_later_heroes_are_read()
     counts = bitmaps.Questions(pa.table({"question": [7], "tags": [[2]]})).count(entries)
     assert next(counts).to_pylist() == [{"question": 7, "label": 0, "n": 2}]
     assert len(list(entries)) == 2
+
+
+def write_session(frame, folder, token):
+    frame(schemas.MATCH_HEROES, MATCH).write.parquet(f"{folder}/match_heroes.parquet")
+    frame(schemas.TYPED_LINES, [(1, 1, token)]).write.parquet(f"{folder}/pick_events.parquet")
+    return str(folder)
+
+
+def test_pick_sessions_stream_their_tiles(spark, frame, tmp_path):
+    answers = prompts.pick_sessions(spark, write_session(frame, tmp_path, "+f"))
+    assert_tiles_are_streamed(physical_plan(answers))
+    assert rows(answers, "hero", "wins") == [(hero, 1) for hero in "ghij"]
