@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from draftlens.functions.columns import floor_div
 from draftlens.functions.heroes import hero_set
-from draftlens.functions.points import ORDINARY_POINTS, to_points, to_units, to_wide_units
+from draftlens.functions.points import ORDINARY_POINTS, UNITS_PER_POINT, to_points, to_units, to_wide_units
+from draftlens.operators import matrices, snapshots
 from draftlens.operators.matchups import PAIR, page_rows, parse_pages
+from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.scaling.joins import salted_join
 from draftlens.scaling.running import (
     Frame,
@@ -22,7 +28,20 @@ from draftlens.scaling.running import (
     slice_groups,
     with_running,
 )
-from draftlens.scaling.workspace import materialize, task_count
+from draftlens.scaling.workspace import materialize, materialize_measured, task_count
+
+# The most heroes for which a task holds one advantage per pair.
+SNAPSHOT_HEROES = 1_024
+
+# The pages and drafts in one slice of time. Its rankings can then be sorted in memory.
+EVENTS_PER_SLICE = 25_000
+
+_VALUES = "slice INT, name STRING, other STRING, fetch_seq BIGINT, units BIGINT"
+_RANKING = "ranking ARRAY<STRUCT<name: STRING, s_adv: DOUBLE>>"
+
+# Executors get these modules' code with each task, and need no copy of the library.
+cloudpickle.register_pickle_by_value(matrices)
+cloudpickle.register_pickle_by_value(snapshots)
 
 
 def matchup_history(pages: DataFrame) -> DataFrame:
@@ -62,14 +81,96 @@ def matchup_history(pages: DataFrame) -> DataFrame:
 def counters_as_of_request(matchups: DataFrame, pages: DataFrame, drafts: DataFrame, top: int = 5) -> DataFrame:
     """Each draft's best counters by the advantages known at its ``requested_at``."""
     fetches = parse_pages(pages.select("name", "fetch_seq", "html", "fetched_at"))
-    ranked = counters_as_of(matchups, fetches, drafts.withColumnRenamed("requested_at", "at"), ["draft_id"])
+    ranked = counters_as_of(matchups, fetches, drafts.withColumnRenamed("requested_at", "at"), ["draft_id"], max(top, 1))
     return ranked.where(F.col("pos") <= top)
 
 
-def counters_as_of(matchups: DataFrame, fetches: DataFrame, drafts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``key`` plus ``(pos, name, s_adv)``: each draft's counters by the parsed pages fetched up to its ``at``.
+def counters_as_of(
+    matchups: DataFrame, fetches: DataFrame, drafts: DataFrame, key: Sequence[str], top: int | None = None
+) -> DataFrame:
+    """``counter_rankings_as_of`` as rows of ``key`` plus ``(pos, name, s_adv)``."""
+    drafts = drafts.select(*dict.fromkeys([*key, "enemies", "at"]))
+    return ranking_rows(counter_rankings_as_of(matchups, fetches, drafts, key, top), key)
+
+
+def counter_rankings_as_of(
+    matchups: DataFrame, fetches: DataFrame, drafts: DataFrame, key: Sequence[str], top: int | None = None
+) -> DataFrame:
+    """Add to drafts with a unique ``key`` their ``ranking`` by the parsed pages fetched up to their ``at``.
+
+    It is an array of ``(name, s_adv)``, best first, or null without any counter. Rows of ``matchups`` compete
+    with those pages as in ``upsert_matchups``. Very many heroes or huge advantages take a slower range join.
+    """
+    stored = (
+        matchups.unionByName(fetches.select("fetch_seq").limit(0), allowMissingColumns=True)
+        .groupBy("name", "fetch_seq")
+        .agg(F.sort_array(F.collect_list(F.struct("other", "adv"))).alias("rows"))
+    )
+    rows = F.arrays_zip(F.col("rows.other").alias("other"), F.col("rows.adv").alias("adv"))
+    pages = fetches.select("name", "fetch_seq", rows.alias("rows"), F.col("fetched_at").alias("at"))
+    requests = drafts.select(F.struct(*drafts.columns).alias("draft"), hero_set("enemies").alias("enemies"), "at")
+    events = pages.unionByName(stored, allowMissingColumns=True).unionByName(requests, allowMissingColumns=True)
+    largest = F.max(F.greatest(F.array_max("rows.adv"), -F.array_min("rows.adv")))
+    events, measured = materialize_measured(events, events=F.count("*"), largest=largest)
+
+    heroes = _heroes_in_play(events).orderBy("hero").limit(SNAPSHOT_HEROES + 1).collect()
+    if 0 < len(heroes) <= SNAPSHOT_HEROES and measured["largest"] <= ORDINARY_POINTS:
+        return _rank_in_slices(events, measured["events"], pa.array([hero for (hero,) in heroes]), key, top)
+    ranked = _rank_by_range_join(matchups, fetches, drafts, key)
+    rankings = collect_ranking(ranked, key, [F.col("pos"), F.struct("name", "s_adv").alias("counter")], top)
+    return drafts.join(rankings.withColumn("ranking", F.col("ranking.counter")), list(key), "left")
+
+
+def _heroes_in_play(events: DataFrame) -> DataFrame:
+    """Every ``hero`` that has a page, or is both an opponent on a page and an enemy in a draft."""
+    opponents = events.select(F.explode("rows.other").alias("hero")).distinct()
+    enemies = events.select(F.explode("enemies").alias("hero")).distinct()
+    return opponents.join(enemies, "hero").union(events.select("name").dropna()).distinct()
+
+
+def _rank_in_slices(events: DataFrame, count: int, heroes: pa.Array, key: Sequence[str], top: int | None) -> DataFrame:
+    """Cut time into slices with equally many events, and rank each slice's drafts in a task of its own.
+
+    The task starts from the advantages known until then, and applies its pages between its drafts. Drafts
+    of one moment may fall into many slices. No row per draft and hero is made, and no ranking is shuffled.
+    """
+    slices = max(math.ceil(count / EVENTS_PER_SLICE), events.sparkSession.sparkContext.defaultParallelism)
+    rows = F.transform("rows", lambda row: F.struct(row["other"].alias("other"), to_units(row["adv"]).alias("units")))
+    order = [F.asc_nulls_first("at"), "is_request"]
+    sliced = (
+        events.withColumn("is_request", F.isnotnull("draft"))
+        .repartitionByRange(slices, *order, "fetch_seq", "name", *(F.col("draft")[column] for column in key))
+        .withColumns({"slice": F.spark_partition_id(), "rows": rows})
+    )
+    sliced, measured = materialize_measured(sliced, last=F.max("slice"))
+    rank = partial(snapshots.rank_requests, heroes=heroes, top=top, units_per_point=UNITS_PER_POINT)
+    return (
+        sliced.unionByName(_carried_pages(sliced, measured["last"], heroes), allowMissingColumns=True)
+        .repartitionById(measured["last"] + 1, "slice")
+        .sortWithinPartitions(*order)
+        .mapInArrow(rank, StructType([events.schema["draft"], *StructType.fromDDL(_RANKING)]))
+        .select("draft.*", "ranking")
+    )
+
+
+def _carried_pages(sliced: DataFrame, last_slice: int, heroes: pa.Array) -> DataFrame:
+    """For each slice, undated pages with every pair's newest value in the slices before it."""
+    pages = sliced.where(~F.col("is_request") & (F.col("slice") < last_slice))
+    so_far = Window.partitionBy(*PAIR).orderBy("slice")
+    reaches = F.sequence(F.col("slice") + 1, F.lead("slice", 1, last_slice).over(so_far))
+    return (
+        pages.select("slice", "name", "fetch_seq", "rows")
+        .mapInArrow(partial(snapshots.newest_values, heroes=heroes), _VALUES)
+        .select(*PAIR, F.max(F.struct("fetch_seq", "units")).over(so_far).alias("known"), reaches.alias("reaches"))
+        .select(*PAIR, "known.*", F.explode("reaches").alias("slice"))
+        .groupBy("slice", "name", "fetch_seq")
+        .agg(F.collect_list(F.struct("other", "units")).alias("rows"))
+        .withColumn("is_request", F.lit(False))
+    )
+
 
-    Rows of ``matchups`` compete with those pages as in ``upsert_matchups``.
+def _rank_by_range_join(matchups: DataFrame, fetches: DataFrame, drafts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``key`` plus ``(pos, name, s_adv)``, for any number of heroes and advantages of any size.
 
     Time is counted in *ticks*, the number of pages fetched so far; ``matchups`` is tick 0. A value is
     valid for a span of ticks. The range join of drafts to spans runs as an equi-join on *epochs* of
