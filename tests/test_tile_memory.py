@@ -74,3 +74,9 @@ def test_pick_sessions_stream_their_tiles(spark, frame, tmp_path):
     answers = prompts.pick_sessions(spark, write_session(frame, tmp_path, "+f"))
     assert_tiles_are_streamed(physical_plan(answers))
     assert rows(answers, "hero", "wins") == [(hero, 1) for hero in "ghij"]
+
+
+def test_signed_pick_sessions_stream_their_tiles(spark, frame, tmp_path, saved_plans):
+    answers = prompts.signed_pick_sessions(spark, write_session(frame, tmp_path, "-f"))
+    assert_tiles_are_streamed(*saved_plans)
+    assert rows(answers, "hero", "games", "wins") == [(hero, 1, 0) for hero in "abcde"]
