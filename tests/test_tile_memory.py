@@ -80,3 +80,9 @@ def test_signed_pick_sessions_stream_their_tiles(spark, frame, tmp_path, saved_p
     answers = prompts.signed_pick_sessions(spark, write_session(frame, tmp_path, "-f"))
     assert_tiles_are_streamed(*saved_plans)
     assert rows(answers, "hero", "games", "wins") == [(hero, 1, 0) for hero in "abcde"]
+
+
+def test_ranking_by_side_streams_its_tiles(frame):
+    ranked = picks.rank_picks_by_side(frame(schemas.MATCH_HEROES, MATCH), frame(schemas.DRAFTS, [(1, ["a"], [])]))
+    assert_tiles_are_streamed(physical_plan(ranked))
+    assert rows(ranked, "hero", "games", "wins") == [(hero, 1, 1) for hero in "fghij"]
