@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from draftlens import schemas
 from draftlens.operators import bitmaps, picks
@@ -86,3 +87,27 @@ def test_ranking_by_side_streams_its_tiles(frame):
     ranked = picks.rank_picks_by_side(frame(schemas.MATCH_HEROES, MATCH), frame(schemas.DRAFTS, [(1, ["a"], [])]))
     assert_tiles_are_streamed(physical_plan(ranked))
     assert rows(ranked, "hero", "games", "wins") == [(hero, 1, 1) for hero in "fghij"]
+
+
+def bytes_held_per_pick(entry_tags, heroes=120):
+    """The most bytes held per pick while long questions are counted, whose counts must be right."""
+    pool = [hero * bitmaps.VARIANTS + cue for hero in range(heroes) for cue in (picks.AS_ALLY, picks.AS_ENEMY)]
+    tags = np.random.default_rng(1).permuted(np.tile(pool, (4_000, 1)), axis=1)[:, :100]
+    questions = pa.table({"question": range(len(tags)), "tags": tags.tolist()})
+    questions = pa.Table.from_batches(questions.to_batches(max_chunksize=1_500))
+    entries = pa.record_batch({"label": [0] * len(entry_tags), "tags": entry_tags})
+    tracemalloc.start()
+    try:
+        (counts,) = bitmaps.Questions(questions).count([entries])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    hits = sum(np.isin(tags, entry).any(axis=1) for entry in entry_tags)
+    assert counts.to_pylist() == [{"question": at, "label": 0, "n": n} for at, n in enumerate(hits) if n]
+    return peak / tags.size
+
+
+@pytest.mark.parametrize("heroes", [120, 128, 129])
+def test_the_picks_of_long_sessions_are_held_compactly(heroes):
+    one_outcome = [[hero * bitmaps.VARIANTS + cue] for hero in range(0, heroes, 2) for cue in (0, 1)]
+    assert bytes_held_per_pick(one_outcome, heroes) < 12
