@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from draftlens import schemas
-from draftlens.operators import bitmaps, picks
+from draftlens.operators import bitmaps, evidence, picks
 from draftlens.plans import prompts
 from tests.support import match_rows, physical_plan, rows
 
@@ -111,3 +111,37 @@ def bytes_held_per_pick(entry_tags, heroes=120):
 def test_the_picks_of_long_sessions_are_held_compactly(heroes):
     one_outcome = [[hero * bitmaps.VARIANTS + cue] for hero in range(0, heroes, 2) for cue in (0, 1)]
     assert bytes_held_per_pick(one_outcome, heroes) < 12
+
+
+BENCH = [f"hero {number}" for number in range(40)]
+WITH_BENCH = MATCH + [
+    row for at in range(0, 40, 10) for row in match_rows(2 + at, BENCH[at : at + 5], BENCH[at + 5 : at + 10], True)
+]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Tasks are meant to hold 200 picks, and fail on more than twice as many."""
+
+    class LimitedQuestions(bitmaps.Questions):
+        def __init__(self, questions):
+            if sum(map(len, questions["tags"].to_pylist())) > 400:
+                raise MemoryError("Too many picks in one task.")
+            super().__init__(questions)
+
+    monkeypatch.setattr(evidence, "PICKS_PER_TILE", 200, raising=False)
+    monkeypatch.setattr(evidence.Evidence, "_counter", LimitedQuestions)
+
+
+def records_beside_the_first(picked):
+    """``(picked, hero, games, wins)`` for the rest of the last team, once so many of the bench are allies."""
+    return [(picked, hero, 1, int(picked % 10 < 5)) for hero in BENCH[picked : picked + -picked % 5]]
+
+
+def test_a_long_signed_session_is_spread_over_tasks(spark, frame, tmp_path, small_tasks):
+    lines = [(1, seq, f"+{hero}") for seq, hero in enumerate(BENCH, 1)] + [(1, 41, "-f")]
+    frame(schemas.MATCH_HEROES, WITH_BENCH).write.parquet(f"{tmp_path}/match_heroes.parquet")
+    frame(schemas.TYPED_LINES, lines).write.parquet(f"{tmp_path}/pick_events.parquet")
+    answers = prompts.signed_pick_sessions(spark, str(tmp_path))
+    expected = [record for seq in range(1, 41) for record in records_beside_the_first(seq)]
+    assert rows(answers, "seq", "hero", "games", "wins") == expected + [(41, hero, 1, 0) for hero in "abcde"]
