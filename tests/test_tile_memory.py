@@ -145,3 +145,15 @@ def test_a_long_signed_session_is_spread_over_tasks(spark, frame, tmp_path, smal
     answers = prompts.signed_pick_sessions(spark, str(tmp_path))
     expected = [record for seq in range(1, 41) for record in records_beside_the_first(seq)]
     assert rows(answers, "seq", "hero", "games", "wins") == expected + [(41, hero, 1, 0) for hero in "abcde"]
+
+
+def test_picks_are_held_compactly_for_teams_that_answer_to_allies_and_enemies():
+    both_sides = [[picks.AS_ALLY, hero * bitmaps.VARIANTS + picks.AS_ENEMY] for hero in range(1, 60)]
+    assert bytes_held_per_pick(both_sides) < 12
+
+
+def test_long_drafts_ranked_by_side_are_spread_over_tasks(frame, small_tasks):
+    drafts = frame(schemas.DRAFTS, [(picked, [], BENCH[:picked]) for picked in range(1, 41)])
+    ranked = picks.rank_picks_by_side(frame(schemas.MATCH_HEROES, WITH_BENCH), drafts)
+    expected = [record for picked in range(1, 41) for record in records_beside_the_first(picked)]
+    assert rows(ranked, "draft_id", "hero", "games", "wins") == expected
