@@ -123,9 +123,14 @@ def counter_rankings_as_of(
 
 def _heroes_in_play(events: DataFrame) -> DataFrame:
     """Every ``hero`` that has a page, or is both an opponent on a page and an enemy in a draft."""
-    opponents = events.select(F.explode("rows.other").alias("hero")).distinct()
-    enemies = events.select(F.explode("enemies").alias("hero")).distinct()
-    return opponents.join(enemies, "hero").union(events.select("name").dropna()).distinct()
+
+    def seen_as(role: str) -> Column:
+        return F.bool_or(F.col("role") == role)
+
+    lists = events.select(F.array("name").alias("page"), F.col("rows.other").alias("opponents"), "enemies")
+    mentions = lists.unpivot([], lists.columns, "role", "heroes").select("role", F.explode("heroes").alias("hero"))
+    in_play = seen_as("page") | (seen_as("opponents") & seen_as("enemies"))
+    return mentions.dropna().groupBy("hero").agg(in_play.alias("in_play")).where("in_play").select("hero")
 
 
 def _rank_in_slices(events: DataFrame, count: int, heroes: pa.Array, key: Sequence[str], top: int | None) -> DataFrame:
