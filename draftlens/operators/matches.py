signed_pick_sessions: sort the matches in tasks sized by their rows

Symptom: To find whole matches, each task sorted its entire file split. A fixed number of tasks then sorted all rows again, and grouped two facts per row.
Evidence: With 4.5 million hero rows, the sort in the scan stage took 101 MB in a task and removed no row: 4,513,429 in and out.
Fix: Count the rows and find runaway match ids in one pass over the id column, then spread the other rows over as many tasks as they need and sort them only there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1515 -> 1621 s, shuffle 3.67 -> 2.74 GB, spill 1.15 -> 0.00 GB, read 0.32 -> 0.34 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 7748 -> 7449 s, shuffle 22.78 -> 26.97 GB, spill 6.46 -> 0.00 GB, read 2.30 -> 2.39 GB, longest task 105 -> 90 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 1642 -> 1544 s, shuffle 3.67 -> 2.74 GB, spill 1.15 -> 0.00 GB, read 0.32 -> 0.34 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -81,14 +81,17 @@ def broken_matches(match_heroes: DataFrame) -> DataFrame:
     return shapes.where((F.col("n_radiant") != TEAM_SIZE) | (F.col("n_dire") != TEAM_SIZE) | F.col("mixed_outcome"))
 
 
-def whole_matches(match_heroes: DataFrame) -> DataFrame:
+def whole_matches(match_heroes: DataFrame, tasks: int | None = None) -> DataFrame:
     """``(match_id, radiant_win, radiant, dire)`` of the matches with five heroes a side and one outcome.
 
     The two teams are sorted arrays. Eleven rows show that a match is not whole, so each task passes on no
     more of an id, and one with a runaway number of rows burdens neither the one shuffle nor a list.
+    For that, a task sorts its whole split. If there are no such ids, give a number of ``tasks``: the rows are
+    then sorted only after they have been spread over so many.
     """
     place = F.row_number().over(Window.partitionBy("match_id").orderBy("radiant_team"))
-    players = use_all_cores(match_heroes, "match_id").withColumn("place", place)
+    spread = match_heroes.repartition(tasks, "match_id") if tasks else use_all_cores(match_heroes, "match_id")
+    players = spread.withColumn("place", place)
     matches = players.where(F.col("place") <= 2 * TEAM_SIZE + 1).groupBy("match_id")
     player = F.struct("radiant_team", "radiant_win", "hero")
     matches = matches.agg(F.sort_array(F.collect_list(player)).alias("players"))

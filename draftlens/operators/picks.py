@@ -18,8 +18,8 @@ from draftlens.operators.evidence import Evidence
 from draftlens.operators.matches import teams, whole_matches
 from draftlens.operators.rankings import collect_ranking, ranking_rows
 from draftlens.operators.sessions import LISTS
-from draftlens.scaling.joins import QUESTION, answer_each_once
-from draftlens.scaling.workspace import materialize
+from draftlens.scaling.joins import QUESTION, answer_each_once, drop_large_groups
+from draftlens.scaling.workspace import materialize, tasks_to_sort
 
 AS_ALLY, AS_ENEMY = 0, 1
 LOST, WON = 0, 1
@@ -74,9 +74,12 @@ def rank_picks_by_side(match_heroes: DataFrame, drafts: DataFrame, key: Sequence
 
     Only whole matches count, and each team once. The best pick comes first.
     """
+    ordinary, stored_rows = drop_large_groups(match_heroes, "match_id")
+    # A row becomes a fact of both teams, and the facts are grouped in the partitions of the saved matches.
+    tasks = tasks_to_sort(match_heroes.sparkSession, 2 * stored_rows)
     on_team = F.col("place") < TEAM_SIZE
     facts = (
-        teams(materialize(whole_matches(match_heroes)))
+        teams(materialize(whole_matches(ordinary, tasks)))
         .select("*", F.posexplode(F.concat("heroes", "opponents")).alias("place", "hero"))
         .withColumn("cue", F.when(on_team, AS_ALLY).otherwise(AS_ENEMY))
         .withColumn("kind", F.when(on_team, F.when(F.col("won"), WON).otherwise(LOST)))

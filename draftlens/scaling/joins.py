@@ -143,6 +143,15 @@ def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
 
 
+def drop_large_groups(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The rows of groups small enough to collect into arrays, and the number of all ``rows``, from one pass."""
+    # The small groups add up under a null key, which joins to nothing.
+    large_key = F.when(F.col("count") > COLLECTED_ROWS, F.col(key)).alias(key)
+    sizes = rows.groupBy(key).count().groupBy(large_key).agg(F.sum("count").alias("count"))
+    large, measured = measured_lookup(sizes, groups=F.count(key), total=F.sum("count"))
+    return rows.join(large, key, "left_anti") if measured["groups"] else rows, int(measured["total"])
+
+
 def rows_with_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The rows of a large ``table`` whose integer ``column`` occurs in ``wanted``.
 
